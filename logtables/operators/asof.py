@@ -43,14 +43,16 @@ def point_in_time_join(
     key: str = "key",
     event_time: str = "timestamp",
     table_columns: dict[str, str] | None = None,
+    live: str = "value",
 ) -> DataFrame:
     """Join each event to the live version current at its time.
 
     ``versions`` has ``key``, ``valid_from``, ``valid_to`` and the columns named in
-    ``table_columns`` (source name -> output name). Event columns keep their names.
+    ``table_columns`` (source name -> output name); a version whose ``live`` column is null
+    is a delete. Event columns keep their names.
     """
     table_columns = table_columns or {"value": "table_value", "offset": "version_offset"}
-    v = live_versions(versions).select(
+    v = live_versions(versions, live).select(
         F.col(key).alias("_vkey"),
         F.col("valid_from").alias("_vfrom"),
         F.col("valid_to").alias("_vto"),

@@ -66,28 +66,35 @@ def latest_by_key(
 def with_effective_time(
     df: DataFrame,
     key: str = "key",
-    order: str = "offset",
+    order: str | list[str] = "offset",
     time: str = "timestamp",
     block: int = OFFSET_BLOCK,
+    block_of: Column | None = None,
 ) -> DataFrame:
     """Add ``valid_from`` (the effective time) and ``valid_to`` (the next record's).
 
     ``valid_to`` is null for a key's last record. Records must be distinct and have
-    non-null keys. Two windows over ``(key, offset block)`` and one over the per-block
-    summary, joined back on ``(key, block)``; the window's partitioning is reused by the
-    join, so the records are shuffled once.
+    non-null keys; ``order`` orders a key's records. Rows are cut into blocks, by default
+    ``floor(offset / block)``, or ``block_of``, which must not decrease along ``order``.
+    Two windows run over ``(key, block)`` and one over the per-block summary, which is
+    joined back on ``(key, block)``. The window's partitioning is reused by the join, so
+    the records are shuffled once.
     """
+    order = [order] if isinstance(order, str) else list(order)
     blk = "_blk"
-    r = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
-    w_in = Window.partitionBy(key, blk).orderBy(order)
+    if block_of is None:
+        block_of = F.floor(F.col(order[0]) / F.lit(block))
+    r = df.withColumn(blk, block_of)
+    w_in = Window.partitionBy(key, blk).orderBy(*order)
     r = r.withColumn(
         "_local_max", F.max(time).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_next_local_max", F.lead("_local_max").over(w_in))
 
     w_blk = Window.partitionBy(key).orderBy(blk)
+    first_in_block = F.min_by(F.col(time), F.struct(*[F.col(c) for c in order]))
     blocks = (
         r.groupBy(key, blk)
-        .agg(F.max(time).alias("_bmax"), F.min_by(time, order).alias("_bfirst"))
+        .agg(F.max(time).alias("_bmax"), first_in_block.alias("_bfirst"))
         .withColumn("_prior", F.max("_bmax").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_first_eff", F.greatest("_prior", "_bfirst"))
         .withColumn("_next_first_eff", F.lead("_first_eff").over(w_blk))
@@ -97,7 +104,10 @@ def with_effective_time(
         r.join(blocks, [key, blk])
         .withColumn("valid_from", F.greatest("_prior", "_local_max"))
         .withColumn(
-            "valid_to", F.coalesce(F.greatest("_prior", "_next_local_max"), F.col("_next_first_eff"))
+            "valid_to",
+            F.when(
+                F.col("_next_local_max").isNotNull(), F.greatest("_prior", "_next_local_max")
+            ).otherwise(F.col("_next_first_eff")),
         )
         .drop(blk, "_local_max", "_next_local_max", "_prior", "_next_first_eff")
     )

@@ -45,7 +45,7 @@ def movie_table(movie_log: DataFrame) -> DataFrame:
     return latest_by_key(movie_log, columns=["value", "partition", "offset", "timestamp"])
 
 
-def _decode_pairs(joined: DataFrame) -> DataFrame:
+def decode_pairs(joined: DataFrame) -> DataFrame:
     m = decode_payload("table_value", MOVIE)
     r = decode_payload("value", RATING)
     return (
@@ -61,7 +61,7 @@ def _decode_pairs(joined: DataFrame) -> DataFrame:
     )
 
 
-def _typed(decoded: DataFrame) -> DataFrame:
+def typed_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(
         F.col("partition").alias("rating_partition"),
         F.col("offset").alias("rating_offset"),
@@ -87,13 +87,13 @@ def point_in_time_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFr
     """
     versions = changelog_versions(movie_log)
     joined = point_in_time_join(rating_events(rating_log), versions)
-    return _typed(_decode_pairs(joined))
+    return typed_rows(decode_pairs(joined))
 
 
 def snapshot_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Each rating with the final movie table's row for its key, decoded."""
     joined = snapshot_join(rating_events(rating_log), movie_table(movie_log))
-    return _typed(_decode_pairs(joined))
+    return typed_rows(decode_pairs(joined))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

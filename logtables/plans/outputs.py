@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.session import new_work_dir
 
@@ -24,7 +25,8 @@ def write_with_quarantine(
     path = new_work_dir(spark, name)
     outcome = F.when(F.col(error).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
     rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
-    read = spark.read.schema(rows.schema.add("outcome", "string")).parquet(path)
+    schema = StructType([*rows.schema.fields, StructField("outcome", StringType())])
+    read = spark.read.schema(schema).parquet(path)
     ok = read.where(F.col("outcome") == ACCEPTED).drop("outcome")
     bad = read.where(F.col("outcome") == QUARANTINED).drop("outcome")
     return ok, bad, path
