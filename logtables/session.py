@@ -3,12 +3,13 @@
 Jobs that write (staged logs, streaming checkpoints, sinks, compacted logs) put their files
 under the session's checkpoint folder, ``spark.checkpoint.dir``. On a cluster that folder is
 on shared, durable storage, so a lost executor or a restarted driver finds the files again.
-The library never falls back to a machine-local temporary folder.
+A cluster session must name that folder; only a local session may run without one.
 """
 
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's working files.
 
     Reads the checkpoint folder that the cluster set, either through the
-    ``spark.checkpoint.dir`` setting or ``SparkContext.setCheckpointDir``.
+    ``spark.checkpoint.dir`` setting or ``SparkContext.setCheckpointDir``. Only a local
+    session with neither gets a fresh scratch folder; a cluster session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +32,10 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session without a checkpoint folder gets a scratch one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logtables-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         f"{CHECKPOINT_CONF} is not set: point it at a folder on shared storage "
         "(HDFS, S3, a cluster file system) before running jobs that write"
