@@ -8,7 +8,7 @@ work on whole Arrow batches; only the per-value wire walk is Python.
 Decoding follows proto3: an absent field reads as its default (0, 0.0 or ""), unknown fields
 and fields whose wire type does not match are skipped, and the last occurrence of a field
 wins. A value fails to decode when it is truncated (it ends inside a tag, varint, fixed-width
-field or length-delimited field), malformed (field number 0, an invalid or group wire type,
+field or length-delimited field), malformed (field number 0 or above 2^29 - 1, an invalid or group wire type,
 a varint longer than ten bytes, or a length of 2^31 or more), or when a string field holds
 invalid UTF-8. The decoded struct carries the reason in ``error``: ``truncated``,
 ``malformed`` or ``bad_utf8``; it is null for a value that decodes. A null value decodes to
@@ -176,7 +176,7 @@ def decode_message(
             key, pos = _read_varint(buf, pos)
             tag = key >> 3
             wire = key & 7
-            if tag == 0:
+            if tag == 0 or key > 0xFFFFFFFF:
                 raise _DecodeError(MALFORMED)
             if wire == 0:
                 raw, pos = _read_varint(buf, pos)

@@ -125,11 +125,17 @@ def enrich_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_ratings_stream_into(spark, base_dir, new_work_dir(spark, "enrich-ratings-stream"))
 
 
-def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ratings enriched as they stream in from a movie table that keeps changing, typed."""
-    root = new_work_dir(spark, "live-rating-join")
-    rows = _outcome(_live_rows(spark, base_dir).select(*en.ENRICHED_COLUMNS, "error"))
-    query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", partition_by=["outcome"])
+def live_rating_join_into(
+    spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Run the typed live join into ``root``; returns the accepted rows of its sink."""
+    rows = _outcome(_live_rows(spark, base_dir, max_files).select(*en.ENRICHED_COLUMNS, "error"))
+    query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
     query.awaitTermination()
     out = spark.read.parquet(f"{root}/sink")
     return out.where(F.col("outcome") == ACCEPTED).select(*en.ENRICHED_COLUMNS)
+
+
+def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings enriched as they stream in from a movie table that keeps changing, typed."""
+    return live_rating_join_into(spark, base_dir, new_work_dir(spark, "live-rating-join"))
