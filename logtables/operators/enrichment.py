@@ -1,7 +1,8 @@
 """The rating enrichment: rating events joined to movie versions, payloads decoded late.
 
-Payloads are joined as bytes and decoded only after a match, so a corrupt record that never
-matches never fails or slows the job. The Arrow UDFs then run over matched rows only.
+Rating payloads are decoded only after a match, so a corrupt rating that never matches
+never fails or slows the job. Movie versions are decoded once each on the (much smaller)
+table side; an undecodable version fails nothing and matters only to ratings that meet it.
 
 Every function returns rows that keep the decode ``error`` of the matched pair (null when
 both payloads decode); :func:`accepted` and :func:`quarantined` split them.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.keys import long_from_bytes
 from logtables.functions.protobuf import MOVIE, RATED_MOVIE, RATING, decode_payload, encode_payload
-from logtables.operators.asof import point_in_time_join, snapshot_join
+from logtables.operators.asof import live_versions, point_in_time_join, snapshot_join
 from logtables.operators.changelog import changelog_versions, latest_by_key
 from logtables.sources.envelope import distinct_records
 
@@ -45,23 +46,30 @@ def movie_table(movie_log: DataFrame) -> DataFrame:
     return latest_by_key(movie_log, columns=["value", "partition", "offset", "timestamp"])
 
 
+def with_movie_fields(table: DataFrame) -> DataFrame:
+    """Decode each movie version once, on the table side, into the struct ``_m``.
+
+    The table is far smaller than the rating stream and each version meets many ratings,
+    so decoding versions before the join costs one decode per version instead of one per
+    matched rating. A version that fails to decode only matters when a rating meets it:
+    the error travels through the join, and matched rows carrying it are quarantined.
+    """
+    return table.withColumn("_m", decode_payload("value", MOVIE))
+
+
 def decode_pairs(joined: DataFrame) -> DataFrame:
-    m = decode_payload("table_value", MOVIE)
-    r = decode_payload("value", RATING)
-    return (
-        joined.withColumn("_m", m)
-        .withColumn("_r", r)
-        .select(
-            "*",
-            F.coalesce(
-                F.when(F.col("_m.error").isNotNull(), F.concat(F.lit("movie:"), F.col("_m.error"))),
-                F.when(F.col("_r.error").isNotNull(), F.concat(F.lit("rating:"), F.col("_r.error"))),
-            ).alias("error"),
-        )
+    """Decode the rating payloads of matched pairs and name the first decode error."""
+    return joined.withColumn("_r", decode_payload("value", RATING)).withColumn(
+        "error",
+        F.coalesce(
+            F.when(F.col("_m.error").isNotNull(), F.concat(F.lit("movie:"), F.col("_m.error"))),
+            F.when(F.col("_r.error").isNotNull(), F.concat(F.lit("rating:"), F.col("_r.error"))),
+        ),
     )
 
 
 def typed_rows(decoded: DataFrame) -> DataFrame:
+    """Matched pairs in the enriched columns, plus ``error`` and the rating's key and value."""
     return decoded.select(
         F.col("partition").alias("rating_partition"),
         F.col("offset").alias("rating_offset"),
@@ -75,24 +83,26 @@ def typed_rows(decoded: DataFrame) -> DataFrame:
         "error",
         "key",
         "value",
-        "table_value",
     )
 
 
+TABLE_SIDE = {"_m": "_m", "offset": "version_offset"}
+
+
 def point_in_time_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Each rating with the movie version current at its time, decoded.
 
-    Columns: the enriched columns, plus ``error``, the rating's ``key`` and ``value``, and
-    the matched movie payload ``table_value``.
+    Columns: the enriched columns, plus ``error`` and the rating's ``key`` and ``value``.
     """
-    versions = changelog_versions(movie_log)
-    joined = point_in_time_join(rating_events(rating_log), versions)
+    versions = with_movie_fields(live_versions(changelog_versions(movie_log)))
+    joined = point_in_time_join(rating_events(rating_log), versions, table_columns=TABLE_SIDE)
     return typed_rows(decode_pairs(joined))
 
 
 def snapshot_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Each rating with the final movie table's row for its key, decoded."""
-    joined = snapshot_join(rating_events(rating_log), movie_table(movie_log))
+    table = with_movie_fields(movie_table(movie_log))
+    joined = snapshot_join(rating_events(rating_log), table, table_columns=TABLE_SIDE)
     return typed_rows(decode_pairs(joined))
 
 

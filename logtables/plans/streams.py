@@ -93,7 +93,11 @@ def rating_counts_windowed_stream(spark: SparkSession, base_dir: str) -> DataFra
 def _live_rows(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     use_rocksdb_state(spark)
     matches = live_join(_stream(spark, base_dir, "movie_log", max_files), _stream(spark, base_dir, "rating_log", max_files))
-    return en.typed_rows(en.decode_pairs(matches))
+    with_movie = matches.withColumn(
+        "_m",
+        F.struct("id", "title", "release_year", F.col("movie_error").alias("error")),
+    ).drop("id", "title", "release_year", "movie_error")
+    return en.typed_rows(en.decode_pairs(with_movie))
 
 
 def _outcome(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The live rating enrichment: ratings stream in and meet the movie table as it is now.
 
 Both logs are read as streams, tagged, unioned and grouped by record key. A stateful
-processor keeps, per key, the current movie version (its value, offset and the key's
-effective time) in the state store:
+processor keeps, per key, the current movie version (its decoded fields, offset and the
+key's effective time) in the state store:
 
 * a movie record newer than the stored version (larger offset) replaces it; a null value
   makes the key absent; replayed older records are ignored;
@@ -17,7 +17,8 @@ point-in-time replay of :mod:`logtables.operators.asof`.
 
 A key's records of one micro-batch are handled together in one pandas frame, so the
 micro-batch size (``maxFilesPerTrigger``, or ``maxOffsetsPerTrigger`` for a broker source)
-bounds the memory of a hot key. Payloads stay bytes here and are decoded after the join.
+bounds the memory of a hot key. Movie payloads are decoded once per record before the
+join; rating payloads stay bytes and are decoded after a match.
 """
 
 from collections.abc import Iterator
@@ -33,24 +34,30 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StructField,
+    StringType,
     StructType,
     TimestampType,
 )
 
+from logtables.functions.protobuf import MOVIE, decode_payload
 from logtables.session import ship_by_value
 from logtables.sources.envelope import RECORD_ID
 
 MOVIE_SIDE = 0
 RATING_SIDE = 1
 
-TAGGED = ["key", "side", "value", "partition", "offset", "ts_us"]
+# Decoded movie fields carried from a movie record into the state and the output.
+MOVIE_FIELDS = ["id", "title", "release_year", "movie_error"]
 
 STATE_SCHEMA = StructType(
     [
-        StructField("value", BinaryType()),
         StructField("live", BooleanType()),
         StructField("offset", LongType()),
         StructField("eff_us", LongType()),
+        StructField("id", LongType()),
+        StructField("title", StringType()),
+        StructField("release_year", IntegerType()),
+        StructField("movie_error", StringType()),
     ]
 )
 
@@ -61,8 +68,11 @@ MATCH_SCHEMA = StructType(
         StructField("partition", IntegerType()),
         StructField("offset", LongType()),
         StructField("timestamp", TimestampType()),
-        StructField("table_value", BinaryType()),
         StructField("version_offset", LongType()),
+        StructField("id", LongType()),
+        StructField("title", StringType()),
+        StructField("release_year", IntegerType()),
+        StructField("movie_error", StringType()),
     ]
 )
 
@@ -74,55 +84,75 @@ def enrich_key_batch(
 ) -> tuple[pd.DataFrame, tuple | None]:
     """Process one key's records of one micro-batch; returns matches and the new state.
 
-    ``state`` is ``(value, live, offset, eff_us)`` or None for a key not seen before.
+    ``state`` is ``(live, offset, eff_us, id, title, release_year, movie_error)`` or None
+    for a key not seen before. Plain numpy on the key's arrays: versions are already in
+    (effective time, offset) order, so each rating finds its version by binary search.
     """
-    movies = rows[rows["side"] == MOVIE_SIDE].drop_duplicates("offset").sort_values("offset")
-    ratings = rows[rows["side"] == RATING_SIDE].drop_duplicates(["partition", "offset"])
-    cur_value, cur_live, cur_offset, cur_eff = state if state is not None else (None, False, -1, _NO_TIME)
-    movies = movies[movies["offset"] > cur_offset]
-
-    if len(movies):
-        eff = np.maximum.accumulate(np.maximum(movies["ts_us"].to_numpy(dtype=np.int64), cur_eff))
-        versions = pd.DataFrame(
-            {
-                "t": eff,
-                "version_offset": movies["offset"].to_numpy(dtype=np.int64),
-                "table_value": movies["value"].to_numpy(dtype=object),
-            }
-        )
-        last = versions.iloc[-1]
-        new_state = (last["table_value"], last["table_value"] is not None, int(last["version_offset"]), int(last["t"]))
-    else:
-        versions = pd.DataFrame({"t": np.array([], dtype=np.int64), "version_offset": np.array([], dtype=np.int64), "table_value": []})
-        new_state = state
-    if state is not None:
-        prior = pd.DataFrame(
-            {"t": [_NO_TIME], "version_offset": [cur_offset], "table_value": [cur_value if cur_live else None]}
+    side = rows["side"].to_numpy()
+    offsets = rows["offset"].to_numpy(dtype=np.int64)
+    times = rows["ts_us"].to_numpy(dtype=np.int64)
+    cur_offset = state[1] if state is not None else -1
+    cur_eff = state[2] if state is not None else _NO_TIME
+
+    m_idx = np.flatnonzero((side == MOVIE_SIDE) & (offsets > cur_offset))
+    if len(m_idx):
+        m_idx = m_idx[np.argsort(offsets[m_idx], kind="stable")]
+        keep = np.ones(len(m_idx), dtype=bool)
+        keep[1:] = offsets[m_idx][1:] != offsets[m_idx][:-1]
+        m_idx = m_idx[keep]
+    values = rows["value"].to_numpy(dtype=object)
+    fields = [rows[f].to_numpy(dtype=object) for f in MOVIE_FIELDS]
+
+    v_time = [np.array([_NO_TIME], dtype=np.int64)] if state is not None else []
+    v_offset = [np.array([state[1]], dtype=np.int64)] if state is not None else []
+    v_live = [np.array([bool(state[0])])] if state is not None else []
+    v_fields = [[np.array([state[3 + i]], dtype=object)] if state is not None else [] for i in range(len(MOVIE_FIELDS))]
+    new_state = state
+    if len(m_idx):
+        eff = np.maximum.accumulate(np.maximum(times[m_idx], cur_eff))
+        live = np.array([v is not None for v in values[m_idx]], dtype=bool)
+        v_time.append(eff)
+        v_offset.append(offsets[m_idx])
+        v_live.append(live)
+        for i, f in enumerate(fields):
+            v_fields[i].append(f[m_idx])
+        last = m_idx[-1]
+        new_state = (
+            bool(live[-1]),
+            int(offsets[last]),
+            int(eff[-1]),
+            *[None if f[last] is None or f[last] != f[last] else f[last] for f in fields],
         )
-        versions = pd.concat([prior, versions], ignore_index=True)
 
-    if not len(ratings) or not len(versions):
+    r_idx = np.flatnonzero(side == RATING_SIDE)
+    if not len(r_idx) or not v_time:
         return pd.DataFrame(columns=[f.name for f in MATCH_SCHEMA.fields]), new_state
-
-    ordered = ratings.sort_values(["ts_us", "partition", "offset"]).reset_index(drop=True)
-    matched = pd.merge_asof(
-        ordered,
-        versions.sort_values(["t", "version_offset"], kind="stable"),
-        left_on="ts_us",
-        right_on="t",
-        direction="backward",
-        allow_exact_matches=True,
-    )
-    matched = matched[matched["table_value"].notna()]
+    partitions = rows["partition"].to_numpy(dtype=np.int64)
+    order = np.lexsort((offsets[r_idx], partitions[r_idx], times[r_idx]))
+    r_idx = r_idx[order]
+    ident = partitions[r_idx] * (1 << 40) + offsets[r_idx]
+    first = np.unique(ident, return_index=True)[1]
+    r_idx = r_idx[np.sort(first)]
+
+    t = np.concatenate(v_time)
+    live = np.concatenate(v_live)
+    pos = np.searchsorted(t, times[r_idx], side="right") - 1
+    hit = pos >= 0
+    hit[hit] = live[pos[hit]]
+    r_idx, pos = r_idx[hit], pos[hit]
+    cols = [np.concatenate(v) for v in v_fields]
     out = pd.DataFrame(
         {
-            "key": [key] * len(matched),
-            "value": matched["value"].to_numpy(dtype=object),
-            "partition": matched["partition"].to_numpy(dtype=np.int32),
-            "offset": matched["offset"].to_numpy(dtype=np.int64),
-            "timestamp": pd.to_datetime(matched["ts_us"].to_numpy(dtype=np.int64), unit="us", utc=True),
-            "table_value": matched["table_value"].to_numpy(dtype=object),
-            "version_offset": matched["version_offset"].to_numpy(dtype=np.int64),
+            "key": [key] * len(r_idx),
+            "value": values[r_idx],
+            "partition": partitions[r_idx].astype(np.int32),
+            "offset": offsets[r_idx],
+            "timestamp": pd.to_datetime(times[r_idx], unit="us", utc=True),
+            "version_offset": np.concatenate(v_offset)[pos],
+            "id": pd.array(cols[0][pos], dtype="Int64"),
+            "title": cols[1][pos],
+            "release_year": pd.array(cols[2][pos], dtype="Int32"),
+            "movie_error": cols[3][pos],
         }
     )
     return out, new_state
@@ -136,7 +166,8 @@ class LiveEnrichment(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True)
-        state = tuple(self.current.get()) if self.current.exists() else None
+        stored = self.current.get()
+        state = tuple(stored) if stored is not None else None
         out, new_state = enrich_key_batch(key[0], frame, state)
         if new_state is not None and new_state != state:
             self.current.update(new_state)
@@ -147,22 +178,38 @@ class LiveEnrichment(StatefulProcessor):
 
 
 def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
-    """Union both logs into one frame of tagged records that can take part in the join."""
+    """Union both logs into one frame of tagged records that can take part in the join.
+
+    Movie payloads are decoded here, once per record; rating payloads stay bytes until
+    they match.
+    """
     ts = F.unix_micros("timestamp").alias("ts_us")
-    movies = movie_log.where(F.col("key").isNotNull()).select(
-        "key", F.lit(MOVIE_SIDE).alias("side"), "value", "partition", "offset", ts
+    m = decode_payload("value", MOVIE)
+    movies = (
+        movie_log.where(F.col("key").isNotNull())
+        .withColumn("_m", m)
+        .select(
+            "key", F.lit(MOVIE_SIDE).alias("side"), "value", "partition", "offset", ts,
+            F.col("_m.id").alias("id"), F.col("_m.title").alias("title"),
+            F.col("_m.release_year").alias("release_year"), F.col("_m.error").alias("movie_error"),
+        )
     )
     ratings = (
         rating_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
         .dropDuplicates(RECORD_ID)
-        .select("key", F.lit(RATING_SIDE).alias("side"), "value", "partition", "offset", ts)
+        .select(
+            "key", F.lit(RATING_SIDE).alias("side"), "value", "partition", "offset", ts,
+            F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
+            F.lit(None).cast("int").alias("release_year"), F.lit(None).cast("string").alias("movie_error"),
+        )
     )
     return movies.unionByName(ratings)
 
 
 def live_join(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Ratings enriched with the current movie version: the rating's key, value, partition,
-    offset and timestamp, the movie payload ``table_value`` and its ``version_offset``."""
+    offset and timestamp, the version's offset and its decoded fields (``movie_error``
+    is set when the version's payload does not decode)."""
     tagged = tag_streams(movie_log, rating_log)
     return tagged.groupBy("key").transformWithStateInPandas(
         statefulProcessor=LiveEnrichment(),
