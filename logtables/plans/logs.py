@@ -18,6 +18,7 @@ from logtables.functions.text import is_valid_utf8
 from logtables.functions.time import micros_between, utc_date
 from logtables.operators.audit import prior_max, top_k_per_group
 from logtables.plans.outputs import write_with_quarantine
+from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
 from logtables.sources.envelope import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, table_path
 
@@ -26,6 +27,62 @@ KEYED_LOGS = ("movie_log", "rating_log")
 MESSAGES = {"movie_log": MOVIE, "rating_log": RATING}
 STAGE_OFFSET_BITS = 40
 
+# DuckDB reference SQL over views named after the tables.
+_ALL_LOGS = "(SELECT * FROM movie_log UNION ALL SELECT * FROM rating_log UNION ALL SELECT * FROM text_log)"
+
+READ_MOVIE_LOG_SQL = f"""
+SELECT DISTINCT key, value, partition, "offset", timestamp, {key_as_long("key")} AS movie_key FROM movie_log
+"""
+
+LONG_KEY_DECODE_SQL = f"""
+SELECT DISTINCT topic, partition, "offset", {key_as_long("key")} AS movie_key, octet_length(key) = 8 AS valid_length
+FROM (SELECT * FROM movie_log UNION ALL SELECT * FROM rating_log) WHERE key IS NOT NULL
+"""
+
+REPLAY_DUPLICATE_REMOVAL_SQL = """
+SELECT table_name, count(*) AS rows, count(DISTINCT (topic, partition, "offset")) AS records,
+       count(*) - count(DISTINCT (topic, partition, "offset")) AS replayed_copies
+FROM (SELECT 'movie_log' AS table_name, * FROM movie_log UNION ALL
+      SELECT 'rating_log', * FROM rating_log UNION ALL SELECT 'text_log', * FROM text_log)
+GROUP BY table_name
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = f"""
+SELECT topic, key, value, timestamp, count(*) AS copies,
+       arg_min(partition, (partition, "offset")) AS first_partition,
+       arg_min("offset", (partition, "offset")) AS first_offset
+FROM (SELECT DISTINCT * FROM {_ALL_LOGS})
+GROUP BY topic, key, value, timestamp HAVING count(*) >= 2
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = f"""
+SELECT topic, partition, count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") + 1 AS next_offset, min(timestamp) AS min_timestamp, max(timestamp) AS max_timestamp,
+       count(*) - count(key) AS null_keys, count(*) - count(value) AS null_values
+FROM (SELECT DISTINCT * FROM {_ALL_LOGS}) GROUP BY topic, partition
+"""
+
+OUT_OF_ORDER_RECORDS_SQL = f"""
+SELECT topic, partition, "offset", timestamp, prior_max, epoch_us(prior_max) - epoch_us(timestamp) AS lateness_us
+FROM (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM (SELECT DISTINCT topic, partition, "offset", timestamp FROM {_ALL_LOGS}))
+WHERE timestamp < prior_max
+"""
+
+KEY_SKEW_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key FROM (SELECT * FROM movie_log UNION ALL SELECT * FROM rating_log)),
+per_key AS (SELECT topic, key, count(*) AS records FROM r WHERE key IS NOT NULL GROUP BY topic, key),
+totals AS (SELECT topic, count(*) AS total FROM r GROUP BY topic),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank FROM per_key)
+SELECT ranked.topic, rank::INTEGER AS rank, key, {key_as_long("key")} AS movie_key, records, records / total AS share
+FROM ranked JOIN totals USING (topic) WHERE rank <= 10
+"""
+
+WRITE_LOG_ROUNDTRIP_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp FROM rating_log
+"""
+
 
 def log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_log(spark, table_path(base_dir, name))

@@ -14,12 +14,66 @@ from pyspark.sql import functions as F
 
 from logtables.functions.keys import long_from_bytes
 from logtables.functions.protobuf import MOVIE, decode_payload
+from logtables.functions.text import tokenize
 from logtables.operators import changelog as cl
+from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
 from logtables.sources.envelope import ENVELOPE_COLUMNS, distinct_records, read_log, read_table, table_path
 
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
+# DuckDB reference SQL over views named after the tables.
+_DISTINCT_MOVIES = "(SELECT DISTINCT * FROM movie_log WHERE key IS NOT NULL)"
+_VERSIONS = f"""(
+  SELECT *, lead(valid_from) OVER (PARTITION BY key ORDER BY "offset") AS valid_to
+  FROM (SELECT *, max(timestamp) OVER (PARTITION BY key ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS valid_from
+        FROM {_DISTINCT_MOVIES}))"""
+
+LATEST_MOVIE_TABLE_SQL = f"""
+SELECT key, value, partition, "offset", timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM {_DISTINCT_MOVIES})
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+CHANGELOG_COMPACTION_SQL = f"""
+SELECT key, value, topic, partition, "offset", timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM {_DISTINCT_MOVIES})
+WHERE rn = 1
+"""
+
+MOVIE_VERSION_HISTORY_SQL = f"""
+SELECT key, partition, "offset", value, valid_from, valid_to, value IS NULL AS is_delete FROM {_VERSIONS}
+"""
+
+MOVIE_TABLE_AS_OF_SQL = f"""
+SELECT key, value, partition, "offset", timestamp FROM {_VERSIONS}
+WHERE valid_from <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-03-16 00:00:00+00')
+  AND value IS NOT NULL
+"""
+
+CHANGELOG_BETWEEN_SNAPSHOTS_SQL = f"""
+WITH v AS {_VERSIONS},
+old AS (SELECT key, value FROM v WHERE valid_from <= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+        AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-03-09 00:00:00+00') AND value IS NOT NULL),
+new AS (SELECT key, value FROM v WHERE valid_from <= TIMESTAMPTZ '2026-03-23 00:00:00+00'
+        AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-03-23 00:00:00+00') AND value IS NOT NULL)
+SELECT coalesce(old.key, new.key) AS key,
+       CASE WHEN old.key IS NULL THEN 'inserted' WHEN new.key IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+       old.value AS old_value, new.value AS new_value
+FROM old FULL OUTER JOIN new ON old.key = new.key
+WHERE old.key IS NULL OR new.key IS NULL OR old.value <> new.value
+"""
+
+MOVIE_LIFECYCLE_SQL = f"""
+SELECT key, {key_as_long("key")} AS movie_key, min(timestamp) AS first_time, max(timestamp) AS last_time,
+       count(*) AS records, count(value) AS versions, count(*) - count(value) AS deletes,
+       count(DISTINCT value) AS distinct_values,
+       arg_max(value IS NOT NULL, "offset") AS live_at_end
+FROM {_DISTINCT_MOVIES} GROUP BY key
+"""
+
 # Instants the movie-table reports are taken at.
 TABLE_AS_OF = datetime(2026, 3, 16, tzinfo=timezone.utc)
 SNAPSHOT_OLD = datetime(2026, 3, 9, tzinfo=timezone.utc)
@@ -157,3 +211,17 @@ def catalog_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(F.col("differs") == 1, F.lit("different"))
     )
     return per_id.select("id", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def title_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A search index from title words to the movies in the final table that contain them.
+
+    Titles of decodable latest rows are lower-cased and split as the word count splits
+    lines, empty tokens dropped; ``occurrences`` counts a token within one title.
+    """
+    latest = decoded_latest_movies(spark, base_dir).where(F.col("m.error").isNull())
+    tokens = latest.select(
+        long_from_bytes("key").alias("movie_key"),
+        F.explode(tokenize(F.col("m.title"), keep_empty=False)).alias("token"),
+    ).where(F.col("movie_key").isNotNull())
+    return tokens.groupBy("token", "movie_key").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))

@@ -14,6 +14,26 @@ from logtables.operators.asof import point_in_time_join
 from logtables.operators.changelog import latest_by_key, with_effective_time
 from logtables.sources.envelope import read_table
 
+# DuckDB reference SQL over views named after the tables.
+_CHANGES = """(SELECT DISTINCT user_id, event_id, ts, value, event_type = 'error' AS deleted FROM events
+  WHERE event_type IN ('signup', 'error') AND user_id IS NOT NULL)"""
+
+LATEST_USER_STATE_SQL = f"""
+SELECT user_id, event_id, ts, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_id DESC) AS rn FROM {_CHANGES})
+WHERE rn = 1 AND NOT deleted
+"""
+
+EVENT_STATE_ASOF_JOIN_SQL = f"""
+SELECT event_id, user_id, value, version_id, table_value FROM (
+  SELECT f.event_id, f.user_id, f.value, c.event_id AS version_id, c.value AS table_value, c.deleted,
+         row_number() OVER (PARTITION BY f.fact_row ORDER BY c.ts DESC, c.event_id DESC) AS rn
+  FROM (SELECT row_number() OVER () AS fact_row, * FROM events
+        WHERE event_type = 'purchase' AND user_id IS NOT NULL) f
+  JOIN {_CHANGES} c ON f.user_id = c.user_id AND c.ts <= f.ts)
+WHERE rn = 1 AND NOT deleted
+"""
+
 
 def user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct state changes per user: upserts carry ``value``; ``deleted`` marks deletes."""

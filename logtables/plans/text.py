@@ -29,6 +29,15 @@ from logtables.sources.envelope import distinct_records, read_log, read_table, t
 
 COUNT_TOPIC = "word-counts"
 
+# DuckDB reference SQL over views named after the tables.
+EXACT_DUPLICATE_LINES_SQL = """
+SELECT value, count(*) AS copies,
+       arg_min(partition, (timestamp, partition, "offset")) AS first_partition,
+       arg_min("offset", (timestamp, partition, "offset")) AS first_offset
+FROM (SELECT DISTINCT * FROM text_log WHERE value IS NOT NULL)
+GROUP BY value HAVING count(*) >= 2
+"""
+
 
 def text_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log(spark, table_path(base_dir, "text_log"))
