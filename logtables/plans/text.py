@@ -237,8 +237,9 @@ def word_count_changelog_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest.select("key", "value")
 
 
-def text_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token counts per UTC hour of the record's timestamp and word (batch form)."""
+def hourly_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens counted per UTC hour of their record's timestamp and word, over the whole log:
+    the batch form of the windowed streaming count, for backfills and checks."""
     tokens = text_tokens(spark, base_dir, "timestamp")
     return tokens.groupBy(utc_hour("timestamp").alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("count")
