@@ -23,18 +23,23 @@ def prior_max(
 ) -> DataFrame:
     """Add the largest ``value`` among rows of the same ``keys`` at a smaller ``order``.
 
-    Null for a group's first row. Rows must have distinct ``order`` within a group. A window
+    Null for a group's first row. Rows must have distinct ``order`` within a group; rows
+    with a null key or order are left out. A window
     per ``(keys, offset block)`` gives the prior maximum inside the block; a prefix over the
     per-block maxima gives the maximum of all earlier blocks.
     """
     blk = "_blk"
     d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
+    not_null = F.col(blk).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    d = d.where(not_null)
     w_in = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local_prior", F.max(value).over(w_in))
     w_blk = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         d.groupBy(*keys, blk)
-        .agg(F.max(value).alias("_bmax"))
+        .agg(F.max(F.greatest(F.col(value), F.col("_local_prior"))).alias("_bmax"))
         .withColumn("_block_prior", F.max("_bmax").over(w_blk))
         .drop("_bmax")
     )

@@ -84,17 +84,19 @@ def with_effective_time(
     blk = "_blk"
     if block_of is None:
         block_of = F.floor(F.col(order[0]) / F.lit(block))
-    r = df.withColumn(blk, block_of)
+    r = df.withColumn(blk, block_of).where(F.col(key).isNotNull() & F.col(blk).isNotNull())
     w_in = Window.partitionBy(key, blk).orderBy(*order)
     r = r.withColumn(
         "_local_max", F.max(time).over(w_in.rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_next_local_max", F.lead("_local_max").over(w_in))
 
     w_blk = Window.partitionBy(key).orderBy(blk)
-    first_in_block = F.min_by(F.col(time), F.struct(*[F.col(c) for c in order]))
+    # Block summaries are read off the window's output (the running maximum at a block's
+    # first row is that row's time), so they reuse the window's shuffle.
+    first_in_block = F.min_by(F.col("_local_max"), F.struct(*[F.col(c) for c in order]))
     blocks = (
         r.groupBy(key, blk)
-        .agg(F.max(time).alias("_bmax"), first_in_block.alias("_bfirst"))
+        .agg(F.max("_local_max").alias("_bmax"), first_in_block.alias("_bfirst"))
         .withColumn("_prior", F.max("_bmax").over(w_blk.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("_first_eff", F.greatest("_prior", "_bfirst"))
         .withColumn("_next_first_eff", F.lead("_first_eff").over(w_blk))

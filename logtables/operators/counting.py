@@ -23,9 +23,15 @@ def with_tokens(df: DataFrame, value: str = "value", keep_empty: bool = True) ->
 
 
 def explode_tokens(df: DataFrame, tokens: str = "tokens", word: str = "word") -> DataFrame:
-    """One row per token with its position from 0; the tokens column is dropped."""
+    """One row per token with its position from 0; the tokens column is dropped.
+
+    ``posexplode_outer`` plus a filter on the position: a plain ``posexplode`` makes the
+    optimizer infer a non-empty-array filter and push the whole tokenizer down to the
+    scan, which would tokenize every line twice.
+    """
     rest = [c for c in df.columns if c != tokens]
-    return df.select(*rest, F.posexplode(tokens).alias("pos", word))
+    exploded = df.select(*rest, F.posexplode_outer(tokens).alias("pos", word))
+    return exploded.where(F.col("pos").isNotNull())
 
 
 def count_words(tokens: DataFrame, word: str = "word") -> DataFrame:
@@ -50,6 +56,9 @@ def running_totals(
     sums = sums or {}
     bucket = "_bucket"
     d = df.withColumn(bucket, floor_time(time, bucket_seconds))
+    # Rows without a key or time cannot be ordered; dropping them up front also keeps
+    # both branches below the join identical, so Spark reuses one shuffle for them.
+    d = d.where(F.col(bucket).isNotNull() & _all_not_null(keys))
     for name, expr in sums.items():
         d = d.withColumn(f"_v_{name}", expr)
     w_in = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -58,7 +67,11 @@ def running_totals(
         d = d.withColumn(f"_local_{name}", F.sum(f"_v_{name}").over(w_in))
 
     w_prior = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    aggs = [F.count(F.lit(1)).alias("_bcount")] + [F.sum(f"_v_{n}").alias(f"_bsum_{n}") for n in sums]
+    # Bucket totals are read off the window's running values (the last row of a bucket
+    # holds them), so this branch reuses the window's shuffle instead of re-reading input.
+    aggs = [F.max("_local_count").alias("_bcount")] + [
+        F.max_by(f"_local_{n}", "_local_count").alias(f"_bsum_{n}") for n in sums
+    ]
     prior = d.groupBy(*keys, bucket).agg(*aggs)
     prior = prior.select(
         *keys,
@@ -77,6 +90,13 @@ def running_totals(
     return out.drop(*drop)
 
 
+def _all_not_null(cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def adjacent_pairs(tokens: Column | str) -> Column:
     """Array of ``(first, second)`` structs for consecutive elements of an array."""
     t = F.col(tokens) if isinstance(tokens, str) else tokens

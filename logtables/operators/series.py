@@ -32,13 +32,15 @@ def sessions(
     """
     tiebreak = tiebreak or []
     order = [time, *tiebreak]
-    d = df.withColumn("_bucket", floor_time(time, bucket_seconds))
+    d = df.withColumn("_bucket", floor_time(time, bucket_seconds)).where(
+        F.col(key).isNotNull() & F.col("_bucket").isNotNull()
+    )
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     d = d.withColumn("_prev", F.lag(time).over(w))
     w_b = Window.partitionBy(key).orderBy("_bucket")
     last_before = (
         d.groupBy(key, "_bucket")
-        .agg(F.max(time).alias("_bmax"))
+        .agg(F.max(F.greatest(F.col(time), F.col("_prev"))).alias("_bmax"))
         .withColumn("_prev_bucket_max", F.lag("_bmax").over(w_b))
         .drop("_bmax")
     )
