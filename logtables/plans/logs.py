@@ -10,22 +10,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from logtables.functions.keys import long_from_bytes, long_to_bytes, valid_long_bytes
 from logtables.functions.protobuf import MOVIE, RATING, decode_payload
 from logtables.functions.text import is_valid_utf8
 from logtables.functions.time import micros_between, utc_date
 from logtables.operators.audit import prior_max, top_k_per_group
+from logtables.operators.staging import rekey, stage_by_key
 from logtables.plans.outputs import write_with_quarantine
 from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, table_path
+from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, table_path
 
 LOGS = ("movie_log", "rating_log", "text_log")
 KEYED_LOGS = ("movie_log", "rating_log")
 MESSAGES = {"movie_log": MOVIE, "rating_log": RATING}
-STAGE_OFFSET_BITS = 40
 
 # DuckDB reference SQL over views named after the tables.
 _ALL_LOGS = "(SELECT * FROM movie_log UNION ALL SELECT * FROM rating_log UNION ALL SELECT * FROM text_log)"
@@ -225,29 +224,11 @@ def write_log_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_ratings_by_key(spark: SparkSession, base_dir: str, partitions: int = 16) -> DataFrame:
     """Persist the rating log partitioned by key into a staged log and read it back.
 
-    A key's records all get partition ``hash(key) mod partitions``. A staged offset is the
-    source position packed into one long, ``source_partition << 40 | source_offset``: it
-    rises with the source position within a key and is unique per staged partition, so no
-    sort is needed. The write goes straight from the scan tasks into one folder per staged
-    partition, without a shuffle.
+    All of a key's records share one staged partition; staged offsets rise with the source
+    position within a key.
     """
     records = distinct_records(log(spark, base_dir, "rating_log").where(F.col("key").isNotNull()))
-    staged = records.select(
-        "key",
-        "value",
-        "topic",
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.shiftleft(F.col("partition").cast("long"), STAGE_OFFSET_BITS) + F.col("offset")).alias("offset"),
-        "timestamp",
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-    )
-    path = new_work_dir(spark, "ratings-by-key")
-    staged.write.partitionBy("partition").parquet(path)
-    schema = StructType(
-        [*ENVELOPE.fields, StructField("source_partition", IntegerType()), StructField("source_offset", LongType())]
-    )
-    back = spark.read.schema(schema).parquet(path)
+    back = stage_by_key(spark, records, new_work_dir(spark, "ratings-by-key"), partitions)
     return back.select(
         "key", "value", "timestamp", "source_partition", "source_offset",
         F.col("partition").alias("staged_partition"), F.col("offset").alias("staged_offset"),
@@ -263,11 +244,12 @@ def decoded_records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def rekey_ratings_by_payload_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-key every rating by the movie id in its payload; undecodable values are quarantined."""
     d = decoded_records(spark, base_dir, "rating_log").where(F.col("value").isNotNull())
-    rows = d.select(
+    rekeyed = rekey(d.withColumn("old_key", F.col("key")), long_to_bytes("m.id"))
+    rows = rekeyed.select(
         "partition",
         "offset",
-        F.col("key").alias("old_key"),
-        long_to_bytes("m.id").alias("new_key"),
+        "old_key",
+        F.col("key").alias("new_key"),
         "value",
         "timestamp",
         F.col("m.error").alias("error"),

@@ -117,12 +117,8 @@ def enrich_key_batch(
         for i, f in enumerate(fields):
             v_fields[i].append(f[m_idx])
         last = m_idx[-1]
-        new_state = (
-            bool(live[-1]),
-            int(offsets[last]),
-            int(eff[-1]),
-            *[None if f[last] is None or f[last] != f[last] else f[last] for f in fields],
-        )
+        ident, title, year, error = (f[last] for f in fields)
+        new_state = (bool(live[-1]), int(offsets[last]), int(eff[-1]), int(ident), title, int(year), error)
 
     r_idx = np.flatnonzero(side == RATING_SIDE)
     if not len(r_idx) or not v_time:
@@ -181,7 +177,9 @@ def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Union both logs into one frame of tagged records that can take part in the join.
 
     Movie payloads are decoded here, once per record; rating payloads stay bytes until
-    they match.
+    they match. Integer fields are never null here (0 where absent; a delete or a decode
+    error is told by ``value`` and ``movie_error``): pandas would turn nullable longs into
+    floats and lose large ids.
     """
     ts = F.unix_micros("timestamp").alias("ts_us")
     m = decode_payload("value", MOVIE)
@@ -190,8 +188,8 @@ def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
         .withColumn("_m", m)
         .select(
             "key", F.lit(MOVIE_SIDE).alias("side"), "value", "partition", "offset", ts,
-            F.col("_m.id").alias("id"), F.col("_m.title").alias("title"),
-            F.col("_m.release_year").alias("release_year"), F.col("_m.error").alias("movie_error"),
+            F.coalesce("_m.id", F.lit(0).cast("long")).alias("id"), F.col("_m.title").alias("title"),
+            F.coalesce("_m.release_year", F.lit(0)).alias("release_year"), F.col("_m.error").alias("movie_error"),
         )
     )
     ratings = (
@@ -199,8 +197,8 @@ def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
         .dropDuplicates(RECORD_ID)
         .select(
             "key", F.lit(RATING_SIDE).alias("side"), "value", "partition", "offset", ts,
-            F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
-            F.lit(None).cast("int").alias("release_year"), F.lit(None).cast("string").alias("movie_error"),
+            F.lit(0).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
+            F.lit(0).alias("release_year"), F.lit(None).cast("string").alias("movie_error"),
         )
     )
     return movies.unionByName(ratings)

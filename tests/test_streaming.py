@@ -87,3 +87,70 @@ def test_latest_table_stream_equals_batch(spark, scratch, odd):
     expected = movies.latest_movie_table(spark, odd)
     assert got.count() == expected.count()
     assert got.subtract(expected).count() == 0
+
+
+def _random_logs(draw_seed: int):
+    import random
+
+    from logtables.functions.protobuf import MOVIE, RATING, encode_message
+    from tests.helpers import long_key
+
+    rng = random.Random(draw_seed)
+    movie_rows, rating_rows = [], []
+    for k in range(4):
+        t = rng.randint(0, 50)
+        for i in range(rng.randint(1, 6)):
+            t += rng.choice([-20, -5, 0, 5, 15, 40])
+            value = rng.choice([None, b"", encode_message([k, f"m{k}v{i}", 1990 + i], MOVIE), bytes.fromhex("08a6")])
+            movie_rows.append((i * 10 + k, long_key(k), max(t, 0), value))
+    for j in range(40):
+        key = rng.choice([0, 1, 2, 3, 9])
+        value = rng.choice([encode_message([key, j / 2], RATING), encode_message([key, j / 2], RATING), None, b""])
+        rating_rows.append((j, long_key(key), rng.randint(0, 200), value))
+    return movie_rows, rating_rows
+
+
+def _arrival_batches(movie_rows, rating_rows, cuts):
+    """Cut both logs into batches by processing order: effective time, movies first."""
+    by_key = {}
+    for off, key, sec, value in sorted(movie_rows, key=lambda r: r[0]):
+        eff = max(sec, by_key.get(key, -1))
+        by_key[key] = eff
+    effs = {}
+    running = {}
+    for off, key, sec, value in sorted(movie_rows, key=lambda r: r[0]):
+        running[key] = max(sec, running.get(key, -1))
+        effs[off] = running[key]
+    events = [(effs[r[0]], 0, r[0], "m", r) for r in movie_rows] + [(r[2], 1, r[0], "r", r) for r in rating_rows]
+    events.sort(key=lambda e: e[:3])
+    bounds = [0, *sorted(cuts), len(events)]
+    batches = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = events[lo:hi]
+        batches.append(([e[4] for e in part if e[3] == "m"], [e[4] for e in part if e[3] == "r"]))
+    return batches
+
+
+def test_live_join_equals_replay_when_arrival_follows_time(spark, tmp_path):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    counter = iter(range(10**6))
+
+    @settings(max_examples=4, deadline=None, derandomize=True)
+    @given(st.integers(0, 10**6), st.lists(st.integers(0, 60), min_size=1, max_size=3))
+    def check(seed, cuts):
+        movie_rows, rating_rows = _random_logs(seed)
+        run = tmp_path / f"run{next(counter)}"
+        logs = f"{run}/logs"
+        for movies_part, ratings_part in _arrival_batches(movie_rows, rating_rows, cuts):
+            envelope(spark, "movies", movies_part).coalesce(1).write.mode("append").parquet(f"{logs}/movie_log.parquet")
+            envelope(spark, "ratings", ratings_part).coalesce(1).write.mode("append").parquet(f"{logs}/rating_log.parquet")
+        live = streams.live_rating_join_into(spark, logs, f"{run}/out", trigger=ONCE, max_files=1)
+        replay = accepted(point_in_time_ratings(envelope(spark, "movies", movie_rows), envelope(spark, "ratings", rating_rows)))
+        cols = ["rating_offset", "id", "title", "release_year", "rating", "version_offset"]
+        assert sorted(tuple(r) for r in live.select(*cols).collect()) == sorted(
+            tuple(r) for r in replay.select(*cols).collect()
+        )
+
+    check()
