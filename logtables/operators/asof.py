@@ -25,7 +25,7 @@ adaptive execution splits the partitions of a hot key on the event side
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,11 @@ def live_versions(versions: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def _day(c: Column) -> Column:
+    # Day number of a timestamp, without or with time zone; never decreases with time.
+    return F.unix_date(F.to_date(c))
+
+
 def point_in_time_join(
     events: DataFrame,
     versions: DataFrame,
@@ -44,12 +49,18 @@ def point_in_time_join(
     event_time: str = "timestamp",
     table_columns: dict[str, str] | None = None,
     live: str = "value",
+    by_day: bool = True,
 ) -> DataFrame:
     """Join each event to the live version current at its time.
 
     ``versions`` has ``key``, ``valid_from``, ``valid_to`` and the columns named in
     ``table_columns`` (source name -> output name); a version whose ``live`` column is null
     is a delete. Event columns keep their names.
+
+    With ``by_day`` (the default) the day is part of the join key: each version is repeated
+    for every day its interval touches (an open interval up to the last event day), and an
+    event meets only its own day's versions. A key with many versions and many events is
+    then spread over its days, and each event is tested against that day's versions only.
     """
     table_columns = table_columns or {"value": "table_value", "offset": "version_offset"}
     v = live_versions(versions, live).select(
@@ -64,7 +75,15 @@ def point_in_time_join(
         & (t >= F.col("_vfrom"))
         & (F.col("_vto").isNull() | (t < F.col("_vto")))
     )
-    return events.join(v, cond, "inner").drop("_vkey", "_vfrom", "_vto")
+    if by_day:
+        last_day = events.select(F.max(_day(t))).scalar()
+        first = _day(F.col("_vfrom"))
+        upto = F.when(F.col("_vto").isNull(), F.greatest(first, last_day)).otherwise(_day(F.col("_vto")))
+        v = v.withColumn("_vday", F.explode(F.sequence(first, upto)))
+        events = events.withColumn("_eday", _day(t))
+        cond = cond & (F.col("_eday") == F.col("_vday"))
+    joined = events.join(v, cond, "inner").drop("_vkey", "_vfrom", "_vto")
+    return joined.drop("_vday", "_eday") if by_day else joined
 
 
 def snapshot_join(

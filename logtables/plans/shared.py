@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.functions.time import MICROS_PER_DAY
 from logtables.operators.asof import point_in_time_join
 from logtables.operators.changelog import latest_by_key, with_effective_time
 from logtables.sources.envelope import read_table
@@ -64,7 +63,7 @@ def event_state_asof_join(spark: SparkSession, base_dir: str) -> DataFrame:
     change drops it. Repeated purchase rows repeat.
     """
     changes = user_changes(spark, base_dir)
-    day = F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(MICROS_PER_DAY))
+    day = F.unix_date(F.to_date("ts"))
     versions = with_effective_time(changes, key="user_id", order=["ts", "event_id"], time="ts", block_of=day)
     versions = versions.withColumn("state", F.when(~F.col("deleted"), F.struct("value")))
     facts = read_table(spark, base_dir, "events").where(

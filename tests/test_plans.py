@@ -32,6 +32,9 @@ def test_point_in_time_join_is_an_equi_join_on_the_key(spark, small):
     plan = _plan(joined)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "HashJoin" in plan or "SortMergeJoin" in plan
+    # The join key is the record key and the day.
+    join = [line for line in plan.splitlines() if "HashJoin" in line or "SortMergeJoin" in line][0]
+    assert "_eday" in join and "_vday" in join
 
 
 def test_scans_read_only_needed_columns(spark, small):
