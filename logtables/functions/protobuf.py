@@ -3,16 +3,19 @@
 Spark's ``from_protobuf`` and ``to_protobuf`` need the spark-protobuf jar and a compiled
 descriptor. These Arrow UDFs take the message schema at run time instead, as a list of
 ``(field name, tag, field type)``, for example built from a table of message fields. They
-work on whole Arrow batches; only the per-value wire walk is Python.
+work on whole Arrow batches. Where the protobuf runtime is installed, its C parser reads the
+values that parse; a small wire walker in Python names the reason for those that do not,
+and does all the work where the runtime is missing.
 
 Decoding follows proto3: an absent field reads as its default (0, 0.0 or ""), unknown fields
-and fields whose wire type does not match are skipped, and the last occurrence of a field
-wins. A value fails to decode when it is truncated (it ends inside a tag, varint, fixed-width
-field or length-delimited field), malformed (field number 0 or above 2^29 - 1, an invalid or group wire type,
-a varint longer than ten bytes, or a length of 2^31 or more), or when a string field holds
-invalid UTF-8. The decoded struct carries the reason in ``error``: ``truncated``,
-``malformed`` or ``bad_utf8``; it is null for a value that decodes. A null value decodes to
-null fields and a null error, so deletes pass through.
+and fields whose wire type does not match are skipped (groups included), and the last
+occurrence of a field wins. A value fails to decode when it is truncated (it ends inside a
+tag, varint, fixed-width field, length-delimited field or group), malformed (field number 0
+or above 2^29 - 1, an invalid wire type, an end-group tag without its start, a varint longer
+than ten bytes, or a length of 2^31 or more), or when a string field holds invalid UTF-8. The
+decoded struct carries the reason in ``error``: ``truncated``, ``malformed`` or ``bad_utf8``;
+it is null for a value that decodes. A null value decodes to null fields and a null error, so
+deletes pass through.
 
 Encoding is canonical proto3: fields in tag order, fields equal to their default omitted
 (a double is omitted only when it is +0.0, as protobuf runtimes compare bits), minimal
@@ -158,6 +161,40 @@ def _convert(field_type: str, wire: int, raw) -> object:
     return bytes(raw)
 
 
+def _skip_group(buf: bytes, pos: int, group_tag: int) -> int:
+    """Skip a (deprecated) group up to its matching end tag; returns the position after it."""
+    n = len(buf)
+    while True:
+        if pos >= n:
+            raise _DecodeError(TRUNCATED)
+        key, pos = _read_varint(buf, pos)
+        tag, wire = key >> 3, key & 7
+        if tag == 0 or key > 0xFFFFFFFF:
+            raise _DecodeError(MALFORMED)
+        if wire == 4:
+            if tag != group_tag:
+                raise _DecodeError(MALFORMED)
+            return pos
+        if wire == 0:
+            _, pos = _read_varint(buf, pos)
+        elif wire == 1:
+            pos += 8
+        elif wire == 2:
+            length, pos = _read_varint(buf, pos)
+            if length >= 1 << 31:
+                raise _DecodeError(MALFORMED)
+            pos += length
+        elif wire == 5:
+            pos += 4
+        elif wire == 3:
+            pos = _skip_group(buf, pos, tag)
+            continue
+        else:
+            raise _DecodeError(MALFORMED)
+        if pos > n:
+            raise _DecodeError(TRUNCATED)
+
+
 def _tag_index(spec: Sequence[FieldSpec]) -> dict[int, tuple[int, str, int]]:
     return {tag: (i, ftype, _TYPES[ftype][0]) for i, (_, tag, ftype) in enumerate(spec)}
 
@@ -198,6 +235,9 @@ def decode_message(
                     raise _DecodeError(TRUNCATED)
                 raw = buf[pos : pos + 4]
                 pos += 4
+            elif wire == 3:
+                pos = _skip_group(buf, pos, tag)
+                continue
             else:
                 raise _DecodeError(MALFORMED)
             known = by_tag.get(tag)
@@ -273,9 +313,41 @@ def _arrow_type(dt: DataType):
     }[type(dt)]
 
 
+_RUNTIME_TYPES = {
+    "int64": 3, "uint64": 4, "int32": 5, "fixed64": 6, "fixed32": 7, "bool": 8, "string": 9,
+    "bytes": 12, "uint32": 13, "sfixed32": 15, "sfixed64": 16, "sint32": 17, "sint64": 18,
+    "double": 1, "float": 2,
+}  # field type -> protobuf descriptor type number
+
+
+def _runtime_class(spec: tuple[FieldSpec, ...]):
+    """The protobuf runtime's message class for a spec; None when the runtime is not
+    installed or the spec has a type it does not take here. Built once per Arrow batch
+    (about a millisecond), so no class is cached in the pickled module state."""
+    try:
+        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
+        if not all(ftype in _RUNTIME_TYPES for _, _, ftype in spec):
+            return None
+        fdp = descriptor_pb2.FileDescriptorProto(name="payload.proto", package="payload", syntax="proto3")
+        message = fdp.message_type.add(name="Payload")
+        for name, tag, ftype in spec:
+            message.field.add(name=name, number=tag, type=_RUNTIME_TYPES[ftype], label=1)
+        pool = descriptor_pool.DescriptorPool()
+        pool.Add(fdp)
+        return message_factory.GetMessageClass(pool.FindMessageTypeByName("payload.Payload"))
+    except Exception:
+        return None
+
+
 def _decode_batch(values: Iterable, spec: Sequence[FieldSpec]):
+    """Decode a batch. The protobuf runtime's parser, where installed, handles values that
+    parse; the wire walker above names the reason for values that do not (the two agree
+    on which values parse, as the tests check)."""
     spec = tuple(spec)
     by_tag = _tag_index(spec)
+    names = [name for name, _, _ in spec]
+    parse = getattr(_runtime_class(spec), "FromString", None)
     columns: list[list] = [[] for _ in spec]
     errors: list = []
     for v in values:
@@ -284,7 +356,15 @@ def _decode_batch(values: Iterable, spec: Sequence[FieldSpec]):
                 col.append(None)
             errors.append(None)
             continue
-        decoded, err = decode_message(v, spec, by_tag)
+        decoded = None
+        if parse is not None:
+            try:
+                msg = parse(v)
+                decoded, err = [getattr(msg, n) for n in names], None
+            except Exception:
+                decoded = None
+        if decoded is None:
+            decoded, err = decode_message(v, spec, by_tag)
         for col, x in zip(columns, decoded):
             col.append(x)
         errors.append(err)

@@ -42,6 +42,8 @@ def test_canonical_encoding(spec, values, hexed):
         ("1205616263", "truncated"),  # length past the end
         ("00", "malformed"),  # field number 0
         ("0f", "malformed"),  # wire type 7
+        ("0c", "malformed"),  # end of a group that never started
+        ("2b0801", "truncated"),  # group without its end
         ("08ffffffffffffffffffff01", "malformed"),  # eleven-byte varint
     ],
 )
@@ -56,6 +58,8 @@ def test_defaults_unknown_fields_and_last_wins():
     assert decode_message(payload, MOVIE) == ([2, "", 0], None)
     # A known tag with the wrong wire type is skipped like an unknown field.
     assert decode_message(bytes.fromhex("0d01020304"), MOVIE) == ([0, "", 0], None)
+    # A well-formed group is skipped like any unknown field.
+    assert decode_message(bytes.fromhex("2b08012c0805"), MOVIE) == ([5, "", 0], None)
     # A Rating read as a Movie need not fail.
     assert decode_message(bytes.fromhex("08a602116666666666662040"), MOVIE) == ([294, "", 0], None)
 
@@ -77,7 +81,7 @@ def test_agrees_with_protobuf_runtime():
     pool.Add(fdp)
     movie = message_factory.GetMessageClass(pool.FindMessageTypeByName("t.Movie"))
     rng = random.Random(7)
-    for _ in range(2000):
+    for _ in range(4000):
         values = [
             rng.choice([0, 1, -1, 2**63 - 1, -(2**63), rng.randint(-(2**63), 2**63 - 1)]),
             rng.choice(["", "a", "Ünï €", "x" * 300, "你好"]),
@@ -87,6 +91,9 @@ def test_agrees_with_protobuf_runtime():
         theirs = movie(id=values[0], title=values[1], release_year=values[2]).SerializeToString(deterministic=True)
         assert ours == theirs
         damaged = bytearray(ours)
+        if rng.random() < 0.2:
+            # A group (field 9) holding one varint, placed in front.
+            damaged = bytearray(bytes.fromhex("4b08014c")) + damaged
         if damaged:
             if rng.random() < 0.5:
                 damaged = damaged[: rng.randint(0, len(damaged))]
@@ -128,3 +135,22 @@ def test_spec_from_field_rows():
         {"field": "id", "tag": 1, "field_type": "int64"},
     ]
     assert spec_from_rows(rows) == RATING
+
+
+def test_runtime_parser_and_walker_agree_on_logs(odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from logtables.functions.protobuf import _decode_batch
+
+    for name, spec in (("movie_log", MOVIE), ("rating_log", RATING)):
+        values = pq.read_table(os.path.join(odd, f"{name}.parquet"), columns=["value"]).column("value").to_pylist()
+        batch = _decode_batch(values, spec).to_pylist()
+        for v, got in zip(values, batch):
+            if v is None:
+                continue
+            fields, err = decode_message(v, spec)
+            expected = dict(zip([n for n, _, _ in spec], fields), error=err)
+            for k, x in expected.items():
+                assert got[k] == x or (x != x and got[k] != got[k]), (name, v.hex(), k)
