@@ -375,13 +375,25 @@ def _decode_batch(values: Iterable, spec: Sequence[FieldSpec]):
 
 
 def _encode_batch(rows: Iterable, spec: Sequence[FieldSpec]):
+    """Encode a batch of rows (dicts). The protobuf runtime's serializer, where installed,
+    writes the same canonical bytes as :func:`encode_message` (the tests check) and is
+    faster; the Python encoder covers the rest."""
+    spec = tuple(spec)
     names = [name for name, _, _ in spec]
+    cls = _runtime_class(spec)
     out = []
     for row in rows:
         if row is None:
             out.append(None)
-        else:
-            out.append(encode_message([row.get(n) for n in names], spec))
+            continue
+        if cls is not None:
+            try:
+                msg = cls(**{n: row[n] for n in names if row.get(n) is not None})
+                out.append(msg.SerializeToString(deterministic=True))
+                continue
+            except Exception:
+                pass
+        out.append(encode_message([row.get(n) for n in names], spec))
     return pa.array(out, type=pa.binary())
 
 

@@ -154,3 +154,27 @@ def test_runtime_parser_and_walker_agree_on_logs(odd):
             expected = dict(zip([n for n, _, _ in spec], fields), error=err)
             for k, x in expected.items():
                 assert got[k] == x or (x != x and got[k] != got[k]), (name, v.hex(), k)
+
+
+def test_runtime_serializer_and_encoder_agree():
+    from logtables.functions.protobuf import _encode_batch
+
+    rng = random.Random(11)
+    names = [n for n, _, _ in RATED_MOVIE]
+    rows = []
+    for _ in range(5000):
+        rows.append(
+            dict(
+                zip(
+                    names,
+                    [
+                        rng.choice([0, 1, -1, 2**63 - 1, -(2**63), rng.randint(-(2**63), 2**63 - 1), None]),
+                        rng.choice(["", "a", "Ünï", None, "x" * 200]),
+                        rng.choice([0, 1988, -5, 2**31 - 1, -(2**31), None]),
+                        rng.choice([0.0, -0.0, 8.2, float("nan"), float("inf"), -1.5, None, 1e-310]),
+                    ],
+                )
+            )
+        )
+    batch = _encode_batch(rows, RATED_MOVIE).to_pylist()
+    assert batch == [encode_message([r[n] for n in names], RATED_MOVIE) for r in rows]
