@@ -86,7 +86,7 @@ def rating_counts_windowed_stream(spark: SparkSession, base_dir: str) -> DataFra
     changes = read_changelog(spark, f"{root}/changelog", updates.schema)
     current = current_rows(changes, ["movie_key", "window_start"])
     return current.select(
-        "movie_key", "window_start", "ratings", (F.col("rating_sum") / F.col("scored")).alias("mean_rating")
+        "movie_key", "window_start", "ratings", F.try_divide("rating_sum", "scored").alias("mean_rating")
     )
 
 

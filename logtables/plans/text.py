@@ -275,36 +275,65 @@ def near_duplicate_lines(
 ) -> DataFrame:
     """Pairs of text lines whose sets of word triples have Jaccard similarity >= threshold.
 
-    Lines are compared by MinHash signatures with ``bands`` bands of ``rows`` rows; lines
-    sharing a band bucket are candidates, and every candidate is checked with its exact
-    similarity. A pair at 0.8 becomes a candidate with probability
-    1 - (1 - 0.8^rows)^bands, above 99.9% with the defaults.
+    Lines with identical sets are first collapsed into one set; their records pair with
+    each other at similarity 1. Distinct sets are compared by MinHash signatures with
+    ``bands`` bands of ``rows`` rows: sets sharing a band bucket are candidates, and each
+    candidate is checked with its exact similarity before its records are paired. A pair of
+    sets at 0.8 becomes a candidate with probability 1 - (1 - 0.8^rows)^bands, above 99.9%
+    with the defaults. Re-sent copies of a line thus cost one pair each, not one per band.
     """
     lines = with_tokens(text_records(spark, base_dir), keep_empty=False)
     n = F.size("tokens")
-    shingles = F.array_distinct(
+    shingles = F.array_sort(F.array_distinct(
         F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.concat_ws(" ", F.slice("tokens", i, 3)))
+    ))
+    # A set is named by two independent 64-bit hashes of its sorted shingles; joins run on
+    # these longs, never on the arrays themselves.
+    members = lines.where(n >= 3).select(
+        "partition",
+        "offset",
+        shingles.alias("canon"),
+        F.xxhash64(shingles).alias("h1"),
+        F.xxhash64(F.lit(1), shingles).alias("h2"),
     )
-    sets = lines.where(n >= 3).select("partition", "offset", shingles.alias("shingles"))
-    hashes = F.transform("shingles", lambda s: F.xxhash64(s))
-    signed = (
-        sets.withColumn("sig", minhash_signature(hashes, bands * rows))
-        .select("partition", "offset", F.explode(band_keys(F.col("sig"), bands, rows)).alias("b"))
-        .select("partition", "offset", "b.band", "b.bucket")
+    # One row per distinct set, named by its first record; records carry only that name.
+    reps = members.groupBy("h1", "h2").agg(
+        F.min(F.struct("partition", "offset")).alias("rep"), F.first("canon").alias("canon")
     )
-    a = signed.select(*[F.col(c).alias(f"a_{c}") for c in signed.columns])
-    b = signed.select(*[F.col(c).alias(f"b_{c}") for c in signed.columns])
-    earlier = (F.col("a_partition") < F.col("b_partition")) | (
-        (F.col("a_partition") == F.col("b_partition")) & (F.col("a_offset") < F.col("b_offset"))
+    named = members.join(reps.select("h1", "h2", "rep"), ["h1", "h2"]).select("partition", "offset", "rep")
+    hashes = F.transform("canon", lambda s: F.xxhash64(s))
+    banded = (
+        reps.withColumn("sig", minhash_signature(hashes, bands * rows))
+        .select("rep", F.explode(band_keys(F.col("sig"), bands, rows)).alias("b"))
+        .select("rep", "b.band", "b.bucket")
     )
+    a = banded.select(F.col("rep").alias("rep_a"), F.col("band").alias("band_a"), F.col("bucket").alias("bucket_a"))
+    b = banded.select(F.col("rep").alias("rep_b"), F.col("band").alias("band_b"), F.col("bucket").alias("bucket_b"))
     candidates = (
-        a.join(b, (F.col("a_band") == F.col("b_band")) & (F.col("a_bucket") == F.col("b_bucket")) & earlier)
-        .select("a_partition", "a_offset", "b_partition", "b_offset")
+        a.join(b, (F.col("band_a") == F.col("band_b")) & (F.col("bucket_a") == F.col("bucket_b"))
+               & (F.col("rep_a") < F.col("rep_b")))
+        .select("rep_a", "rep_b")
         .distinct()
     )
-    sa = sets.select(F.col("partition").alias("a_partition"), F.col("offset").alias("a_offset"), F.col("shingles").alias("sa"))
-    sb = sets.select(F.col("partition").alias("b_partition"), F.col("offset").alias("b_offset"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, ["a_partition", "a_offset"]).join(sb, ["b_partition", "b_offset"])
-    return scored.select(
-        "a_partition", "a_offset", "b_partition", "b_offset", jaccard(F.col("sa"), F.col("sb")).alias("similarity")
-    ).where(F.col("similarity") >= threshold)
+    ca = reps.select(F.col("rep").alias("rep_a"), F.col("canon").alias("canon_a"))
+    cb = reps.select(F.col("rep").alias("rep_b"), F.col("canon").alias("canon_b"))
+    set_pairs = (
+        candidates.join(ca, "rep_a").join(cb, "rep_b")
+        .select("rep_a", "rep_b", jaccard(F.col("canon_a"), F.col("canon_b")).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+    ma = named.select(F.col("partition").alias("p1"), F.col("offset").alias("o1"), F.col("rep").alias("rep_a"))
+    mb = named.select(F.col("partition").alias("p2"), F.col("offset").alias("o2"), F.col("rep").alias("rep_b"))
+    across = set_pairs.join(ma, "rep_a").join(mb, "rep_b").select("p1", "o1", "p2", "o2", "similarity")
+    within = ma.join(mb, (F.col("rep_a") == F.col("rep_b")) & (F.struct("p1", "o1") < F.struct("p2", "o2"))).select(
+        "p1", "o1", "p2", "o2", F.lit(1.0).alias("similarity")
+    )
+    first = F.struct("p1", "o1") < F.struct("p2", "o2")
+    pairs = across.unionByName(within)
+    return pairs.select(
+        F.when(first, F.col("p1")).otherwise(F.col("p2")).alias("a_partition"),
+        F.when(first, F.col("o1")).otherwise(F.col("o2")).alias("a_offset"),
+        F.when(first, F.col("p2")).otherwise(F.col("p1")).alias("b_partition"),
+        F.when(first, F.col("o2")).otherwise(F.col("o1")).alias("b_offset"),
+        "similarity",
+    )
\ No newline at end of file
