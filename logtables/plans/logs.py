@@ -181,6 +181,7 @@ def key_skew_report(spark: SparkSession, base_dir: str, top: int = 10) -> DataFr
     per_key = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     ranked = top_k_per_group(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc()], top, spread_by=["key"])
+    # One row per topic: a broadcast bounded by the number of logs.
     return ranked.join(F.broadcast(totals), "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),

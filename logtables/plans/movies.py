@@ -153,6 +153,7 @@ def movie_table_upsert_merge(spark: SparkSession, base_dir: str, batches: int =
     it unchanged. Returns the table after the last batch.
     """
     log = movie_log(spark, base_dir)
+    # One row per topic partition: a broadcast bounded by the partition count.
     bounds = log.groupBy("partition").agg(F.max("offset").alias("_max_offset"))
     sliced = log.join(F.broadcast(bounds), "partition").withColumn(
         "_batch", F.floor(F.col("offset") * batches / (F.col("_max_offset") + 1)).cast("int")
