@@ -21,6 +21,7 @@ from logtables.operators.enrichment import accepted, point_in_time_ratings, quar
 from logtables.plans import enrichment, movies
 from tests.helpers import distinct_records, envelope, long_key, table_rows
 
+# Made up for the test: a payload cut off inside its first varint.
 CORRUPT = bytes.fromhex("08a6")
 
 

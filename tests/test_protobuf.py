@@ -90,6 +90,7 @@ def test_agrees_with_protobuf_runtime():
         ours = encode_message(values, MOVIE)
         theirs = movie(id=values[0], title=values[1], release_year=values[2]).SerializeToString(deterministic=True)
         assert ours == theirs
+        # Made up for the test: payloads truncated or with one byte overwritten.
         damaged = bytearray(ours)
         if rng.random() < 0.2:
             # A group (field 9) holding one varint, placed in front.
@@ -123,6 +124,7 @@ def test_columns_round_trip(spark):
 
 
 def test_null_payload_passes_through(spark):
+    # Made up for the test: a delete and a truncated payload.
     df = spark.createDataFrame([(None,), (bytes.fromhex("08a6"),)], "value binary")
     out = [r.m for r in df.select(decode_payload("value", MOVIE).alias("m")).collect()]
     assert out[0].id is None and out[0].error is None

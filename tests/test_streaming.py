@@ -101,6 +101,7 @@ def _random_logs(draw_seed: int):
         t = rng.randint(0, 50)
         for i in range(rng.randint(1, 6)):
             t += rng.choice([-20, -5, 0, 5, 15, 40])
+            # Made-up movie records: deletes, empty movies, versions and a corrupt payload.
             value = rng.choice([None, b"", encode_message([k, f"m{k}v{i}", 1990 + i], MOVIE), bytes.fromhex("08a6")])
             movie_rows.append((i * 10 + k, long_key(k), max(t, 0), value))
     for j in range(40):

@@ -57,6 +57,7 @@ def test_python_tokens_agree_on_cases():
 
 
 def test_decoding_repairs_and_lowercase_is_full_mapping(spark):
+    # Made up for the test: two byte strings with invalid UTF-8, one valid line, one null.
     raw = [b"ok\xc3(", b"\xf0\x9f\x98", "İSTANBUL ΟΔΟΣ".encode(), None]
     df = spark.createDataFrame([(b,) for b in raw], "b binary")
     out = df.select(decode_utf8("b").alias("line")).select("line", lower_text("line").alias("low")).collect()
