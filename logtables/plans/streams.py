@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtables.operators import enrichment as en
 from logtables.session import new_work_dir
-from logtables.sources.envelope import read_log_stream, table_path
+from logtables.sources.envelope import RECORD_ID, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
 from logtables.streaming.enrichment import live_join
 from logtables.streaming.sinks import current_rows, read_changelog, run_append, run_changelog, use_rocksdb_state
@@ -143,3 +143,33 @@ def live_rating_join_into(
 def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings enriched as they stream in from a movie table that keeps changing, typed."""
     return live_rating_join_into(spark, base_dir, new_work_dir(spark, "live-rating-join"))
+
+
+def snapshot_rating_join_stream_into(
+    spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Run the stream-static snapshot join into ``root``; returns the accepted rows.
+
+    The movie table is read once, as a static DataFrame, when the query starts. Movie
+    versions that land after that are not seen, which is what makes this the snapshot
+    form of the join; use :func:`live_rating_join` for a table that keeps changing.
+    """
+    from logtables.operators.asof import snapshot_join
+    from logtables.plans.movies import movie_log
+
+    table = en.with_movie_fields(en.movie_table(movie_log(spark, base_dir)))
+    ratings = _stream(spark, base_dir, "rating_log", max_files)
+    events = ratings.where(F.col("key").isNotNull() & F.col("value").isNotNull()).dropDuplicates(RECORD_ID)
+    joined = snapshot_join(
+        events.select("key", "value", "partition", "offset", "timestamp"), table, table_columns=en.TABLE_SIDE
+    )
+    rows = _outcome(en.typed_rows(en.decode_pairs(joined)).select(*en.ENRICHED_COLUMNS, "error"))
+    query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
+    query.awaitTermination()
+    out = spark.read.parquet(f"{root}/sink")
+    return out.where(F.col("outcome") == ACCEPTED).select(*en.ENRICHED_COLUMNS)
+
+
+def snapshot_rating_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings read as a stream, each joined to the final movie table loaded at start."""
+    return snapshot_rating_join_stream_into(spark, base_dir, new_work_dir(spark, "snapshot-join-stream"))

@@ -155,3 +155,12 @@ def test_live_join_equals_replay_when_arrival_follows_time(spark, tmp_path):
         )
 
     check()
+
+
+def test_stream_static_snapshot_join_equals_batch(spark, scratch, odd):
+    from logtables.plans import enrichment
+
+    got = streams.snapshot_rating_join_stream_into(spark, odd, f"{scratch}/run")
+    expected = enrichment.snapshot_rating_join(spark, odd)
+    assert got.count() == expected.count()
+    assert got.subtract(expected).count() == 0
