@@ -76,16 +76,27 @@ def point_in_time_join(
         & (F.col("_vto").isNull() | (t < F.col("_vto")))
     )
     if by_day:
-        last_day = events.select(F.max(_day(t))).scalar()
-        first = _day(F.col("_vfrom"))
-        upto = F.when(F.col("_vto").isNull(), F.greatest(first, last_day)).otherwise(_day(F.col("_vto")))
-        v = v.withColumn("_vday", F.explode(F.sequence(first, upto)))
-        events = events.withColumn("_eday", _day(t))
-        cond = cond & (F.col("_eday") == F.col("_vday"))
+        events, v, cond = by_day_keys(events, v, t, cond)
     joined = events.join(v, cond, "inner").drop("_vkey", "_vfrom", "_vto")
     return joined.drop("_vday", "_eday") if by_day else joined
 
 
+def by_day_keys(events: DataFrame, spans: DataFrame, t: Column, cond: Column) -> tuple[DataFrame, DataFrame, Column]:
+    """Add the day to a join of events with spans ``[_vfrom, _vto)``.
+
+    Each span is repeated for every day it touches; a span open at the start (null
+    ``_vfrom``) begins at the first event day and one open at the end (null ``_vto``) runs to
+    the last. Event days come from a scalar subquery over the events' times.
+    """
+    days = events.select(F.min(_day(t)).alias("lo"), F.max(_day(t)).alias("hi"))
+    first_day, last_day = days.select("lo").scalar(), days.select("hi").scalar()
+    first = F.coalesce(_day(F.col("_vfrom")), first_day)
+    upto = F.coalesce(_day(F.col("_vto")), F.greatest(first, last_day))
+    spans = spans.withColumn("_vday", F.explode(F.sequence(first, F.greatest(first, upto))))
+    events = events.withColumn("_eday", _day(t))
+    return events, spans, cond & (F.col("_eday") == F.col("_vday"))
+
+
 def snapshot_join(
     events: DataFrame,
     table: DataFrame,

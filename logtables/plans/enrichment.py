@@ -14,6 +14,7 @@ from logtables.functions.keys import long_from_bytes, long_to_bytes
 from logtables.functions.protobuf import MOVIE, RATED_MOVIE, RATING, decode_payload, encode_payload
 from logtables.functions.time import utc_hour
 from logtables.operators import enrichment as en
+from logtables.operators.asof import by_day_keys
 from logtables.operators.changelog import changelog_versions
 from logtables.plans.movies import decoded_latest_movies, movie_log
 from logtables.plans.outputs import write_with_quarantine
@@ -150,7 +151,10 @@ def join_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
         & (F.col("_vfrom").isNull() | (t >= F.col("_vfrom")))
         & (F.col("_vto").isNull() | (t < F.col("_vto")))
     )
-    joined = ratings.join(s, cond, "left")
+    # Key and day form the join key, as in the point-in-time join; null-key and null-time
+    # ratings simply meet no span.
+    ratings, s, cond = by_day_keys(ratings, s, t, cond)
+    joined = ratings.join(s, cond, "left").drop("_eday", "_vday")
     decodable = (
         decode_payload(
             F.when(F.col("kind") == "live", F.col("table_value")), MOVIE
