@@ -164,3 +164,22 @@ def test_stream_static_snapshot_join_equals_batch(spark, scratch, odd):
     expected = enrichment.snapshot_rating_join(spark, odd)
     assert got.count() == expected.count()
     assert got.subtract(expected).count() == 0
+
+
+def test_windowed_streams_equal_batch(spark, odd):
+    from logtables.plans import ratings
+
+    words = streams.word_count_windowed(spark, odd)
+    batch_words = text.hourly_word_counts(spark, odd)
+    assert words.count() == batch_words.count() and words.subtract(batch_words).count() == 0
+    totals = {r.word: r.n for r in words.groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    assert totals == {r.word: r["count"] for r in text.word_count_batch(spark, odd).collect()}
+
+    stream_windows = {(r.movie_key, r.window_start): (r.ratings, r.mean_rating)
+                      for r in streams.rating_counts_windowed_stream(spark, odd).collect()}
+    batch_windows = {(r.movie_key, r.window_start): (r.ratings, r.mean_rating)
+                     for r in ratings.rating_counts_windowed(spark, odd).collect()}
+    assert stream_windows.keys() == batch_windows.keys()
+    for k, (n, mean) in batch_windows.items():
+        assert stream_windows[k][0] == n
+        assert (mean is None and stream_windows[k][1] is None) or abs(stream_windows[k][1] - mean) < 1e-9
