@@ -88,8 +88,8 @@ def by_day_keys(events: DataFrame, spans: DataFrame, t: Column, cond: Column) ->
     ``_vfrom``) begins at the first event day and one open at the end (null ``_vto``) runs to
     the last. Event days come from a scalar subquery over the events' times.
     """
-    days = events.select(F.min(_day(t)).alias("lo"), F.max(_day(t)).alias("hi"))
-    first_day, last_day = days.select("lo").scalar(), days.select("hi").scalar()
+    days = events.select(F.struct(F.min(_day(t)).alias("lo"), F.max(_day(t)).alias("hi"))).scalar()
+    first_day, last_day = days.getField("lo"), days.getField("hi")
     first = F.coalesce(_day(F.col("_vfrom")), first_day)
     upto = F.coalesce(_day(F.col("_vto")), F.greatest(first, last_day))
     spans = spans.withColumn("_vday", F.explode(F.sequence(first, F.greatest(first, upto))))
