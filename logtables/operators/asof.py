@@ -16,11 +16,13 @@ Join rules: keys match as raw bytes; events with a null key or value never match
 that is a delete matches nothing, so an event whose current version is a delete is dropped;
 only events produce output and duplicates of distinct records stay.
 
-**Plan.** Catalyst plans the key equality as the join key and the interval test as a join
-condition. Spark broadcasts the version side when its estimated or measured (AQE) size is
-under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is a sort-merge join, where
-adaptive execution splits the partitions of a hot key on the event side
-(``spark.sql.adaptive.skewJoin.enabled``) and copies only that key's few versions.
+**Plan.** The join key is the record key plus the day: each version is repeated for every
+day its interval touches, and each event meets only its own day's versions (see
+:func:`by_day_keys`). Catalyst plans (key, day) as the join key and the interval test as a
+join condition. Spark broadcasts the version side when its estimated or measured (AQE) size
+is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is a sort-merge join, where
+a hot key is already spread over its days and adaptive execution splits skewed partitions
+further (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations

@@ -183,3 +183,18 @@ def test_windowed_streams_equal_batch(spark, odd):
     for k, (n, mean) in batch_windows.items():
         assert stream_windows[k][0] == n
         assert (mean is None and stream_windows[k][1] is None) or abs(stream_windows[k][1] - mean) < 1e-9
+
+
+def test_bounded_dedup_state_gives_the_same_counts(spark, scratch, small):
+    from logtables.sources.envelope import read_log_stream
+    from logtables.streaming.aggregates import word_count_updates
+    from logtables.streaming.sinks import current_rows, run_changelog
+
+    logs = f"{scratch}/logs"
+    log = read_log(spark, table_path(small, "text_log"))
+    _write_parts(log, f"{logs}/text_log.parquet", 2)
+    updates = word_count_updates(read_log_stream(spark, f"{logs}/text_log.parquet", 1), replay_horizon="3 days")
+    run_changelog(updates, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = current_rows(read_changelog(spark, f"{scratch}/out", updates.schema), ["word"])
+    expected = text.word_count_batch(spark, small)
+    assert got.count() == expected.count() and got.subtract(expected).count() == 0
