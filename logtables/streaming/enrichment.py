@@ -169,6 +169,20 @@ class LiveEnrichment(StatefulProcessor):
             self.current.update(new_state)
         yield out
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.current.update(
+            (
+                bool(row["live"]),
+                int(row["offset"]),
+                int(row["eff_us"]),
+                int(row["id"]),
+                None if pd.isna(row["title"]) else row["title"],
+                int(row["release_year"]),
+                None if pd.isna(row["movie_error"]) else row["movie_error"],
+            )
+        )
+
     def close(self) -> None:
         pass
 
@@ -204,16 +218,45 @@ def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     return movies.unionByName(ratings)
 
 
-def live_join(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
+def initial_state(movie_log: DataFrame) -> DataFrame:
+    """Each key's current version from a stored movie changelog (batch), as seed state.
+
+    A live join started on a backlog can begin from the table as it stands instead of
+    missing ratings until the key's records are replayed. The effective time is the
+    largest timestamp of the key, so later records keep their order.
+    """
+    keyed = movie_log.where(F.col("key").isNotNull())
+    last = keyed.groupBy("key").agg(
+        F.max_by(F.struct("value", "offset"), "offset").alias("_last"),
+        F.max(F.unix_micros("timestamp")).alias("eff_us"),
+    )
+    m = decode_payload("_last.value", MOVIE)
+    return last.withColumn("_m", m).select(
+        "key",
+        F.col("_last.value").isNotNull().alias("live"),
+        F.col("_last.offset").alias("offset"),
+        "eff_us",
+        F.coalesce("_m.id", F.lit(0).cast("long")).alias("id"),
+        F.col("_m.title").alias("title"),
+        F.coalesce("_m.release_year", F.lit(0)).alias("release_year"),
+        F.col("_m.error").alias("movie_error"),
+    )
+
+
+def live_join(movie_log: DataFrame, rating_log: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Ratings enriched with the current movie version: the rating's key, value, partition,
     offset and timestamp, the version's offset and its decoded fields (``movie_error``
-    is set when the version's payload does not decode)."""
+    is set when the version's payload does not decode).
+
+    ``seed`` (from :func:`initial_state`) starts each key's state from a stored table.
+    """
     tagged = tag_streams(movie_log, rating_log)
     return tagged.groupBy("key").transformWithStateInPandas(
         statefulProcessor=LiveEnrichment(),
         outputStructType=MATCH_SCHEMA,
         outputMode="Append",
         timeMode="None",
+        initialState=seed.groupBy("key") if seed is not None else None,
     )
 
 

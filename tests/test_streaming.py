@@ -198,3 +198,31 @@ def test_bounded_dedup_state_gives_the_same_counts(spark, scratch, small):
     got = current_rows(read_changelog(spark, f"{scratch}/out", updates.schema), ["word"])
     expected = text.word_count_batch(spark, small)
     assert got.count() == expected.count() and got.subtract(expected).count() == 0
+
+
+def test_seeded_live_join_sees_the_stored_table(spark, scratch, odd):
+    """With the state seeded from the stored movie table and no movie records streaming,
+    each rating meets the table's final row: the snapshot join."""
+    from logtables.operators import enrichment as en
+    from logtables.sources.envelope import read_log_stream
+    from logtables.streaming.enrichment import initial_state, live_join
+    from logtables.streaming.sinks import run_append, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    logs = f"{scratch}/logs"
+    movies = read_log(spark, table_path(odd, "movie_log"))
+    movies.limit(0).write.parquet(f"{logs}/movie_log.parquet")
+    matches = live_join(
+        read_log_stream(spark, f"{logs}/movie_log.parquet"),
+        read_log_stream(spark, table_path(odd, "rating_log")),
+        seed=initial_state(movies),
+    )
+    typed = en.typed_rows(en.decode_pairs(matches.withColumn(
+        "_m", F.struct("id", "title", "release_year", F.col("movie_error").alias("error"))
+    ))).where(F.col("error").isNull()).select(*en.ENRICHED_COLUMNS)
+    run_append(typed, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/sink").select("rating_partition", "rating_offset", "version_offset")
+    from logtables.plans import enrichment
+
+    expected = enrichment.snapshot_rating_join(spark, odd).select("rating_partition", "rating_offset", "version_offset")
+    assert got.count() == expected.count() and got.subtract(expected).count() == 0
