@@ -27,14 +27,20 @@ BURST_END = datetime(2026, 3, 30, tzinfo=timezone.utc)
 SAMPLE_SEED = 42
 
 
-def valid_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+def valid_ratings(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
     """Distinct decodable rating records with a long key: partition, offset, timestamp,
-    movie_key, payload_id and rating."""
-    records = distinct_records(
+    movie_key, payload_id and rating.
+
+    ``distinct=False`` keeps replayed copies, for statistics that copies cannot change
+    (distinct counts, maxima), which then need no dedupe shuffle.
+    """
+    records = (
         rating_log(spark, base_dir)
         .where(valid_long_bytes("key") & F.col("value").isNotNull())
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )
+    if distinct:
+        records = distinct_records(records)
     d = records.withColumn("m", decode_payload("value", RATING)).where(F.col("m.error").isNull())
     return d.select(
         "partition",
@@ -129,8 +135,11 @@ def approx_rating_quantiles(
 
 
 def approx_distinct_movies_per_hour(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct rated movies per UTC hour, by HyperLogLog++."""
-    ratings = valid_ratings(spark, base_dir)
+    """Estimated distinct rated movies per UTC hour, by HyperLogLog++.
+
+    Replayed copies repeat a movie already counted, so the ratings are not deduplicated.
+    """
+    ratings = valid_ratings(spark, base_dir, distinct=False)
     return ratings.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.approx_count_distinct("movie_key", rsd).cast("double").alias("estimate")
     )

@@ -248,8 +248,13 @@ def hourly_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct tokens (the empty one included), by HyperLogLog++ in one
-    pass with a fixed-size sketch per task."""
-    tokens = text_tokens(spark, base_dir)
+    pass with a fixed-size sketch per task.
+
+    A replayed copy adds only tokens the sketch has already seen, so no dedupe shuffle is
+    needed: the log is scanned, tokenized and sketched in one pass.
+    """
+    lines = with_tokens(text_log(spark, base_dir).where(F.col("value").isNotNull()).select("value"))
+    tokens = explode_tokens(lines.select("tokens"))
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("double").alias("estimate"))
 
 
