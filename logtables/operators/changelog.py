@@ -204,3 +204,30 @@ def merge_changelog_batch(
     incoming = non_null_keys(batch, key).select(*columns)
     merged = incoming if table is None else table.select(*columns).unionByName(incoming)
     return latest_by_key(merged, key=key, columns=columns[1:], value=value)
+
+
+def with_previous(
+    df: DataFrame, key: str = "key", order: str = "offset", value: str = "value", block: int = OFFSET_BLOCK
+) -> DataFrame:
+    """Add ``previous``: a struct holding the key's previous record's ``value``, or null for a
+    key's first record. A null value inside the struct is a previous delete.
+
+    The previous row is found inside the offset block by a window; a block's first row
+    takes the last row of the key's previous block from a small per-block summary.
+    """
+    blk = "_blk"
+    d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block))).where(F.col(key).isNotNull())
+    w = Window.partitionBy(key, blk).orderBy(order)
+    d = d.withColumn("_local_prev", F.lag(F.struct(F.col(value).alias("value"))).over(w))
+    w_blk = Window.partitionBy(key).orderBy(blk)
+    last_of_block = (
+        d.groupBy(key, blk)
+        .agg(F.max_by(F.struct(F.col(value).alias("value")), F.col(order)).alias("_last"))
+        .withColumn("_block_prev", F.lag("_last").over(w_blk))
+        .select(key, blk, "_block_prev")
+    )
+    return (
+        d.join(last_of_block, [key, blk])
+        .withColumn("previous", F.coalesce("_local_prev", "_block_prev"))
+        .drop(blk, "_local_prev", "_block_prev")
+    )

@@ -226,3 +226,46 @@ def title_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
         F.explode(tokenize(F.col("m.title"), keep_empty=False)).alias("token"),
     ).where(F.col("movie_key").isNotNull())
     return tokens.groupBy("token", "movie_key").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
+
+
+def movie_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every movie record with what it changed against the key's previous record.
+
+    ``change`` is 'insert' (first record, or after a delete), 'delete', 'update' (decoded
+    fields differ) or 'repeat' (same fields again). For updates, ``title_changed``,
+    ``year_changed`` and ``id_changed`` name the fields, and ``cosmetic_title`` is true when
+    the titles differ only in case or outer spaces. When either payload does not decode,
+    the bytes decide between 'update' and 'repeat' and the field flags are null.
+    """
+    records = distinct_records(cl.non_null_keys(movie_log(spark, base_dir))).select(
+        "key", "partition", "offset", "timestamp", "value"
+    )
+    paired = cl.with_previous(records).withColumn("m", decode_payload("value", MOVIE)).withColumn(
+        "p", decode_payload("previous.value", MOVIE)
+    )
+    had_row = F.col("previous").isNotNull() & F.col("previous.value").isNotNull()
+    title_changed = F.col("m.title") != F.col("p.title")
+    year_changed = F.col("m.release_year") != F.col("p.release_year")
+    id_changed = F.col("m.id") != F.col("p.id")
+    undecodable = F.col("m.error").isNotNull() | F.col("p.error").isNotNull()
+    change = (
+        F.when(F.col("value").isNull(), F.lit("delete"))
+        .when(~had_row, F.lit("insert"))
+        .when(undecodable, F.when(F.col("value") == F.col("previous.value"), F.lit("repeat")).otherwise(F.lit("update")))
+        .when(title_changed | year_changed | id_changed, F.lit("update"))
+        .otherwise(F.lit("repeat"))
+    )
+    updated = (change == F.lit("update")) & ~undecodable
+    cosmetic = title_changed & (F.lower(F.trim("m.title")) == F.lower(F.trim("p.title")))
+    return paired.select(
+        "key",
+        long_from_bytes("key").alias("movie_key"),
+        "partition",
+        "offset",
+        "timestamp",
+        change.alias("change"),
+        F.when(updated, title_changed).alias("title_changed"),
+        F.when(updated, year_changed).alias("year_changed"),
+        F.when(updated, id_changed).alias("id_changed"),
+        F.when(updated, cosmetic).alias("cosmetic_title"),
+    )

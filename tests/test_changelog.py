@@ -228,3 +228,54 @@ def test_latest_and_as_of_match_brute_force(spark, odd):
         if best is not None and best["value"] is not None:
             as_of[k] = best["offset"]
     assert {bytes(r.key): r.offset for r in movies.movie_table_as_of(spark, odd).collect()} == as_of
+
+
+def test_previous_record_does_not_depend_on_blocks(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(5):
+        for off in range(rng.randint(1, 30)):
+            rows.append((off * 5 + k, long_key(k), off, rng.choice([None, b"", b"x", b"y"])))
+    log = envelope(spark, "movies", rows)
+    cols = ["key", "offset", "previous"]
+    big = sorted(tuple(r) for r in cl.with_previous(log, block=1 << 40).select(*cols).collect())
+    tiny = sorted(tuple(r) for r in cl.with_previous(log, block=3).select(*cols).collect())
+    assert big == tiny
+    by_key = defaultdict(list)
+    for off, key, _, value in rows:
+        by_key[key].append((off, value))
+    expected = []
+    for key, recs in by_key.items():
+        recs.sort()
+        for i, (off, _) in enumerate(recs):
+            expected.append((key, off, None if i == 0 else (recs[i - 1][1],)))
+    got = [(k, o, None if p is None else (p.value,)) for k, o, p in big]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_version_changes_match_brute_force(spark, odd):
+    by_key = defaultdict(list)
+    for r in _records(os.path.join(odd, "movie_log.parquet")):
+        if r["key"] is not None:
+            by_key[r["key"]].append(r)
+    expected = {}
+    for key, recs in by_key.items():
+        recs.sort(key=lambda r: r["offset"])
+        prev = None
+        for i, r in enumerate(recs):
+            if r["value"] is None:
+                change = "delete"
+            elif i == 0 or prev is None:
+                change = "insert"
+            else:
+                a, err_a = decode_message(r["value"], MOVIE)
+                b, err_b = decode_message(prev, MOVIE)
+                if err_a or err_b:
+                    change = "repeat" if r["value"] == prev else "update"
+                else:
+                    change = "update" if a != b else "repeat"
+            expected[(r["partition"], r["offset"])] = change
+            prev = r["value"]
+    got = {(r.partition, r.offset): r.change for r in movies.movie_version_changes(spark, odd).collect()}
+    assert got.keys() == expected.keys()
+    assert got == expected
