@@ -34,19 +34,25 @@ WHERE rn = 1 AND NOT deleted
 """
 
 
-def user_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct state changes per user: upserts carry ``value``; ``deleted`` marks deletes."""
+def user_changes(spark: SparkSession, base_dir: str, distinct: bool = True) -> DataFrame:
+    """State changes per user: upserts carry ``value``; ``deleted`` marks deletes.
+
+    Identical repeated rows are one change; ``distinct=False`` keeps them, for uses that
+    repeated rows cannot change (the latest change per user), which then need no shuffle
+    to remove them.
+    """
     events = read_table(spark, base_dir, "events")
     changes = events.where(F.col("event_type").isin("signup", "error") & F.col("user_id").isNotNull())
-    return changes.select(
+    changes = changes.select(
         "user_id", "event_id", "ts", "value", (F.col("event_type") == "error").alias("deleted")
-    ).distinct()
+    )
+    return changes.distinct() if distinct else changes
 
 
 def latest_user_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's latest state: the change with the largest event_id, unless a delete."""
     latest = latest_by_key(
-        user_changes(spark, base_dir),
+        user_changes(spark, base_dir, distinct=False),
         key="user_id",
         order="event_id",
         columns=["event_id", "ts", "value", "deleted"],
