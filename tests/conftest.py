@@ -19,6 +19,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("logtables-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
