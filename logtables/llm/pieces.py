@@ -25,6 +25,8 @@ from logtables.llm.tables import TokenTable, chunks
 SPACE = "▁"
 #: The rank of a pair of symbols that form no piece.
 NO_PIECE = 1 << 40
+#: Texts that are decoded at a time.
+_DECODED_ROWS = 256
 #: Longer parts have an agenda of their own.
 TOGETHER = 64
 
@@ -278,7 +280,8 @@ def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = PieceModel(serialized.value)
         for batch in batches:
-            yield pa.array(model.decode_all(batch), pa.string())
+            parts = (batch.slice(at, _DECODED_ROWS) for at in range(0, len(batch), _DECODED_ROWS))
+            yield pa.array([text for part in parts for text in model.decode_all(part)], pa.string())
 
     return decode(ids)
 

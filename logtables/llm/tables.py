@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from logtables.session import new_work_dir
 
 #: Characters of text that a task takes apart at a time. A longer text is taken alone.
-CHUNK_CHARS = 1 << 21
+CHUNK_CHARS = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -46,7 +46,7 @@ class TokenTable:
     held; they are then worked out again when they recur, so memory stays bounded.
     """
 
-    def __init__(self, add: Callable[[list[str]], None], clear: Callable[[], None], limit: int = 1_000_000):
+    def __init__(self, add: Callable[[list[str]], None], clear: Callable[[], None], limit: int = 300_000):
         self._add, self._clear, self._limit = add, clear, limit
         self._rows: dict[str, int] = {}
 
