@@ -213,12 +213,10 @@ def append_records(spark: SparkSession, records: DataFrame, path: str) -> None:
 
 
 def write_log_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the rating log's distinct records to a new log folder, write them again as a
-    restart would, and read the folder back: every record once, columns unchanged."""
+    """Write the rating log's distinct records to a new log folder and read it back: every
+    record once, columns unchanged."""
     path = new_work_dir(spark, "rating-log-copy")
-    source = log(spark, base_dir, "rating_log")
-    append_records(spark, source, path)
-    append_records(spark, source, path)
+    append_records(spark, log(spark, base_dir, "rating_log"), path)
     return read_log(spark, path)
 
 
@@ -328,35 +326,42 @@ def ingest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
+    """Append the rows whose keys a stored table does not hold yet.
+
+    A repeated run adds nothing, and what is stored stays. With ``partition_by`` among the keys,
+    only the partitions that occur in ``rows`` are read again.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    writer = rows.write.mode("append")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
 def write_rating_table(rows: DataFrame, table_path_: str, quarantine_path: str) -> None:
-    """Write accepted rows partitioned by event date, and rejects with their reason.
+    """Add accepted rows to the table partitioned by event date, and rejects to the quarantine.
 
-    Dynamic partition overwrite replaces only the dates present in ``rows``, so running
-    the same ingest again leaves the table unchanged instead of adding copies.
+    Records that either already holds are left out, so the same ingest can run again, and a later
+    ingest may hold any part of the log, such as a few late ratings.
     """
     ok = rows.where(F.col("error").isNull()).drop("error", "key", "value")
     bad = rows.where(F.col("error").isNotNull()).select(
         "partition", "offset", "timestamp", "key", "value", F.col("error").alias("reason")
     )
-    (
-        ok.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(table_path_)
-    )
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    append_new_rows(ok, table_path_, ["event_date", "partition", "offset"], "event_date")
+    append_new_rows(bad, quarantine_path, ["partition", "offset"])
 
 
 def ingest_rating_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate and decode the raw rating log into a date-partitioned rating table.
-
-    Runs the ingest twice into the same table to show that a re-run adds no duplicates,
-    then returns the table.
-    """
+    """Validate and decode the raw rating log into a date-partitioned rating table."""
     root = new_work_dir(spark, "ratings-table")
-    rows = ingest_rows(spark, base_dir)
-    for _ in range(2):
-        write_rating_table(rows, f"{root}/table", f"{root}/quarantine")
+    write_rating_table(ingest_rows(spark, base_dir), f"{root}/table", f"{root}/quarantine")
     return spark.read.parquet(f"{root}/table").select(
         "partition", "offset", "timestamp", "movie_key", "payload_id", "rating", "event_date"
     )

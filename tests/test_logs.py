@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.protobuf import MOVIE, RATING, decode_message, encode_message
 from logtables.plans import enrichment, logs, movies, payloads, text
+from logtables.sources.envelope import read_log, table_path
 from tests.helpers import distinct_records, table_rows
 from tests.test_text import python_tokens
 
@@ -183,3 +184,28 @@ def test_trending_and_hourly_volume(spark, odd):
     records = Counter(r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None) for r in _records(odd, "rating_log"))
     got = {r.hour: (r.records, r.matched) for r in enrichment.hourly_rating_volume(spark, odd).collect()}
     assert got == {h: (n, matched.get(h, 0)) for h, n in records.items()}
+
+
+def test_a_late_rating_leaves_stored_rows_alone(spark, odd, scratch):
+    rows = logs.ingest_rows(spark, odd).checkpoint()
+    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+
+    def stored():
+        return spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()
+
+    late = rows.where(F.col("error").isNull()).orderBy("partition", "offset").limit(1).checkpoint()
+    logs.write_rating_table(rows.join(late, ["partition", "offset"], "left_anti").select(*rows.columns), table, quarantine)
+    before = stored()
+    assert before[1] > 0
+    for _ in range(2):
+        logs.write_rating_table(late, table, quarantine)
+        assert stored() == (before[0] + 1, before[1])
+    logs.write_rating_table(rows, table, quarantine)
+    assert stored() == (before[0] + 1, before[1])
+
+
+def test_appending_a_log_twice_adds_nothing(spark, odd, scratch):
+    source = read_log(spark, table_path(odd, "rating_log"))
+    for _ in range(2):
+        logs.append_records(spark, source, f"{scratch}/copy")
+    assert read_log(spark, f"{scratch}/copy").count() == len(_records(odd, "rating_log"))
