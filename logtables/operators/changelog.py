@@ -196,14 +196,14 @@ def merge_changelog_batch(
 ) -> DataFrame:
     """Upsert one batch of changelog records into a stored latest-value table.
 
-    The table holds live rows only. A batch record replaces a key's row when its offset is
-    larger; a null value deletes the key; null keys are skipped. Applying the same batch
-    twice gives the same table, because an equal offset carries an equal record.
+    A batch record replaces a key's row when its offset is larger, and null keys are skipped.
+    A delete is stored too, as a row with a null value, and readers leave such rows out. So any
+    earlier batch can be applied again without bringing a deleted key back.
     """
     columns = [key, value, "partition", "offset", "timestamp"]
     incoming = non_null_keys(batch, key).select(*columns)
     merged = incoming if table is None else table.select(*columns).unionByName(incoming)
-    return latest_by_key(merged, key=key, columns=columns[1:], value=value)
+    return latest_by_key(merged, key=key, columns=columns[1:], value=value, keep_deletes=True)
 
 
 def with_previous(

@@ -150,7 +150,7 @@ def movie_table_upsert_merge(spark: SparkSession, base_dir: str, batches: int =
 
     The log is cut into ``batches`` consecutive offset ranges per partition, applied in
     order; each merge writes a new version of the table, and re-applying a batch leaves
-    it unchanged. Returns the table after the last batch.
+    it unchanged. Returns the live rows after the last batch.
     """
     log = movie_log(spark, base_dir)
     # One row per topic partition: a broadcast bounded by the partition count.
@@ -166,7 +166,7 @@ def movie_table_upsert_merge(spark: SparkSession, base_dir: str, batches: int =
         path = f"{root}/version={i}"
         merged.write.mode("overwrite").parquet(path)
         table = spark.read.parquet(path)
-    return table.select(*TABLE_COLUMNS)
+    return table.where(F.col("value").isNotNull()).select(*TABLE_COLUMNS)
 
 
 def decoded_latest_movies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -279,3 +279,13 @@ def test_version_changes_match_brute_force(spark, odd):
     got = {(r.partition, r.offset): r.change for r in movies.movie_version_changes(spark, odd).collect()}
     assert got.keys() == expected.keys()
     assert got == expected
+
+
+def test_applying_an_old_batch_again_brings_no_deleted_key_back(spark):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    batches = [spark.createDataFrame([(b"k", value, 0, at, None)], schema) for at, value in enumerate([b"v", None])]
+    table = None
+    for batch in [*batches, batches[0]]:
+        table = cl.merge_changelog_batch(table, batch)
+        assert table.count() == 1
+    assert table.first()["value"] is None
