@@ -1,61 +1,21 @@
-"""Bounded-memory summaries: frequent items, and near-duplicate candidates by MinHash.
-
-**Frequent items** use the Misra-Gries summary with ``k`` counters (Misra and Gries 1982;
-mergeable as shown by Agarwal et al., *Mergeable Summaries*, PODS 2012). Each task folds
-its items batch by batch into at most ``k`` counters, so its memory is bounded by ``k``
-plus one Arrow batch. The per-task summaries are merged by adding counts per item and
-subtracting the ``(k+1)``-th largest sum. Every estimate is at most the true count and at
-least the true count minus ``N / (k + 1)``, where ``N`` is the number of items.
-
-**Near duplicates** use MinHash signatures over a set of shingle hashes (Broder 1997) and
-banding (locality-sensitive hashing): two sets become candidates when all rows of at least
-one band agree. Candidates are checked with their exact Jaccard similarity.
+"""Near-duplicate candidates by MinHash.
+
+MinHash signatures are taken over a set of shingle hashes (Broder 1997). Two sets become
+candidates when all rows of at least one band agree (locality-sensitive hashing), and candidates
+are checked with their exact Jaccard similarity.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from logtables.session import ship_by_value
 
 
-def _prune(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {item: c - cut for item, c in counts.items() if c > cut}
-
-
-def misra_gries_partitions(items: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
-    """Fold one task's items into at most ``k`` counters and emit them."""
-    counts: dict = {}
-    for batch in items:
-        for item, c in batch[column].value_counts(sort=False).items():
-            counts[item] = counts.get(item, 0) + int(c)
-        counts = _prune(counts, k)
-    yield pd.DataFrame({"item": list(counts.keys()), "count": list(counts.values())}, columns=["item", "count"])
-
-
-def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
-    """A Misra-Gries summary of ``column``: at most ``k`` rows of ``(item, estimate)``.
-
-    ``column`` must be a string column. The merge runs on the per-task summaries only,
-    at most ``k`` rows per task.
-    """
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return misra_gries_partitions(batches, column, k)
-
-    partial = df.select(column).mapInPandas(fold, "item string, count long")
-    summed = partial.groupBy("item").agg(F.sum("count").alias("count"))
-    cut = summed.orderBy(F.col("count").desc()).offset(k).limit(1).select("count")
-    threshold = F.coalesce(cut.select(F.max("count")).scalar(), F.lit(0))
-    return summed.select("item", (F.col("count") - threshold).alias("estimate")).where(F.col("estimate") > 0)
-
-
 def _mix64(x: np.ndarray) -> np.ndarray:
     # The splitmix64 finalizer: a bijective, well-mixing map on 64-bit words.
     x = x ^ (x >> np.uint64(30))

@@ -8,6 +8,8 @@ and aggregates; no row passes through Python.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from logtables.operators.counting import (
     with_tokens,
     without_empty,
 )
-from logtables.operators.sketches import band_keys, frequent_items, jaccard, minhash_signature
+from logtables.operators.sketches import band_keys, jaccard, minhash_signature
 from logtables.session import new_work_dir
 from logtables.sources.envelope import distinct_records, read_log, read_table, table_path
 
@@ -259,20 +261,19 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 
 
 def approx_word_heavy_hitters(
-    spark: SparkSession, base_dir: str, report_share: float = 0.0045, counters: int = 4000
+    spark: SparkSession, base_dir: str, report_share: float = 0.0045, tracked: int = 10_000
 ) -> DataFrame:
-    """Frequent non-empty words with approximate counts, from a Misra-Gries summary.
+    """Frequent non-empty words with approximate counts, in one pass.
 
-    With ``counters`` = k, every estimate is within N / (k + 1) below the true count, N
-    being the number of tokens. Words whose estimate reaches ``report_share`` of N are
+    Spark's frequent-items sketch follows ``tracked`` words, which keeps every estimate within
+    3.5 / ``tracked`` of N, the number of tokens, of the true count. Words whose estimate reaches ``report_share`` of N are
     reported, which includes every word at 0.5% of N and no word below 0.4%.
     """
     tokens = text_tokens(spark, base_dir, keep_empty=False)
-    n = tokens.select(F.count(F.lit(1))).scalar()
-    summary = frequent_items(tokens, "word", counters)
-    return summary.where(F.col("estimate") >= n * F.lit(report_share)).select(
-        F.col("item").alias("word"), "estimate"
-    )
+    most = math.ceil(1 / report_share)  # so many words can reach the share at most
+    summary = tokens.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    words = summary.select("n", F.inline("top").alias("word", "estimate"))
+    return words.where(F.col("estimate") >= F.col("n") * report_share).select("word", "estimate")
 
 
 def near_duplicate_lines(
