@@ -398,14 +398,18 @@ def _encode_batch(rows: Iterable, spec: Sequence[FieldSpec]):
 
 
 def decode_payload(c: Column | str, spec: Sequence[FieldSpec]) -> Column:
-    """Decode a binary payload column into a struct of the message's fields plus ``error``."""
+    """Decode a binary payload column into a struct of the message's fields plus ``error``.
+
+    The function is marked as not repeatable, so that a filter on a decoded field stays above
+    the decoding and no payload is decoded twice.
+    """
     spec = tuple(spec)
     return_type = message_struct(spec)
 
     def decode(values: pa.Array) -> pa.Array:
         return _decode_batch(values.to_pylist(), spec)
 
-    udf = F.arrow_udf(decode, return_type)
+    udf = F.arrow_udf(decode, return_type).asNondeterministic()
     return udf(F.col(c) if isinstance(c, str) else c)
 
 

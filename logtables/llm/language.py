@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.llm.tables import TokenTable, chunks
@@ -200,10 +200,11 @@ class _Labeller:
 
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, limit: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """At most ``limit`` labelled documents of up to ``max_chars`` characters, spread by a hash of the id."""
+    """At most ``limit`` labelled documents of up to ``max_chars`` characters, chosen by a hash of the id."""
     usable = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars))
-    chosen = usable.orderBy(F.xxhash64(id_col), id_col).select(text_col, label_col).limit(limit).collect()
-    return [row[0] for row in chosen], [row[1] for row in chosen]
+    share = max(1, -(-usable.count() * 10 // (9 * limit)))
+    chosen = usable.where(F.pmod(F.xxhash64(id_col), F.lit(share)) == 0).select(text_col, label_col).limit(limit).toArrow()
+    return chosen[0].to_pylist(), chosen[1].to_pylist()
 
 
 def fit_languages(
@@ -214,13 +215,13 @@ def fit_languages(
     return train(*training_sample(docs, id_col, text_col, label_col, limit, max_chars))
 
 
-def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, lang_pred, score)`` for every document, from its whole text alone.
+def language_of(spark: SparkSession, text: Column, network: Network) -> Column:
+    """``struct<lang_pred, score>`` of a text column, from whole texts alone.
 
     ``score`` is the mean probability of the predicted language over the text's letters. Null
     texts and texts without a letter get ``und`` and 0; of equal languages the first in order wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(network)
+    shared = spark.sparkContext.broadcast(network)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -235,4 +236,10 @@ def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id"
                 [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0), pa.float64())], ["lang_pred", "score"]
             )
 
-    return docs.select(id_col, identify(F.col(text_col).cast("string")).alias("found")).select(id_col, "found.*")
+    return identify(text.cast("string"))
+
+
+def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, lang_pred, score)`` for every document; see ``language_of``."""
+    found = language_of(docs.sparkSession, F.col(text_col), network)
+    return docs.select(id_col, found.alias("found")).select(id_col, "found.*")

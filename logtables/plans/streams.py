@@ -16,7 +16,7 @@ from logtables.session import new_work_dir
 from logtables.sources.envelope import RECORD_ID, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
 from logtables.streaming.enrichment import live_join
-from logtables.streaming.sinks import current_rows, read_changelog, run_append, run_changelog, use_rocksdb_state
+from logtables.streaming.sinks import current_rows, read_changelog, run_append, run_changelog
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -91,7 +91,6 @@ def rating_counts_windowed_stream(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def _live_rows(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    use_rocksdb_state(spark)
     matches = live_join(_stream(spark, base_dir, "movie_log", max_files), _stream(spark, base_dir, "rating_log", max_files))
     with_movie = matches.withColumn(
         "_m",

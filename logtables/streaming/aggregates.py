@@ -7,8 +7,7 @@ table directly.
 
 Replayed copies are dropped by record id (``dropDuplicates`` on topic, partition and
 offset). Without a watermark that keeps one id per record in the state store; counts
-promise no lateness bound, so neither the dedup state nor the aggregates expire. Where
-copies are known to arrive close together, ``replay_horizon`` bounds the dedup state.
+promise no lateness bound, so neither the dedup state nor the aggregates expire.
 """
 
 from __future__ import annotations
@@ -23,24 +22,14 @@ from logtables.operators.counting import explode_tokens, with_tokens
 from logtables.sources.envelope import RECORD_ID
 
 
-def distinct_stream(log: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    """Drop replayed copies: keep the first arrival of each record id.
-
-    By default every record id stays in the state store, which is exact whatever the gap
-    between copies. With ``replay_horizon`` (for example ``"2 days"``), copies are taken to
-    arrive within that much event time of each other; ids are then dropped from state once
-    the watermark passes them (``dropDuplicatesWithinWatermark``), bounding the state. The
-    price: a record arriving more than the horizon behind the latest event time seen is
-    dropped as late, so use it only where the source bounds lateness.
-    """
-    if replay_horizon:
-        return log.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
+def distinct_stream(log: DataFrame) -> DataFrame:
+    """Drop replayed copies: keep the first arrival of each record id, however late a copy comes."""
     return log.dropDuplicates(RECORD_ID)
 
 
-def word_count_updates(text_log: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def word_count_updates(text_log: DataFrame) -> DataFrame:
     """Running count per word over a text log."""
-    records = distinct_stream(text_log.where(F.col("value").isNotNull()), replay_horizon)
+    records = distinct_stream(text_log.where(F.col("value").isNotNull()))
     tokens = explode_tokens(with_tokens(records.select(*RECORD_ID, "value")).select("tokens"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 

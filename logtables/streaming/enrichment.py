@@ -187,7 +187,7 @@ class LiveEnrichment(StatefulProcessor):
         pass
 
 
-def tag_streams(movie_log: DataFrame, rating_log: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Union both logs into one frame of tagged records that can take part in the join.
 
     Movie payloads are decoded here, once per record; rating payloads stay bytes until
@@ -208,7 +208,7 @@ def tag_streams(movie_log: DataFrame, rating_log: DataFrame, replay_horizon: str
     )
     events = rating_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     ratings = (
-        distinct_stream(events, replay_horizon)
+        distinct_stream(events)
         .select(
             "key", F.lit(RATING_SIDE).alias("side"), "value", "partition", "offset", ts,
             F.lit(0).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
@@ -247,17 +247,14 @@ def live_join(
     movie_log: DataFrame,
     rating_log: DataFrame,
     seed: DataFrame | None = None,
-    replay_horizon: str | None = None,
 ) -> DataFrame:
     """Ratings enriched with the current movie version: the rating's key, value, partition,
     offset and timestamp, the version's offset and its decoded fields (``movie_error``
     is set when the version's payload does not decode).
 
     ``seed`` (from :func:`initial_state`) starts each key's state from a stored table.
-    ``replay_horizon`` bounds the state that drops replayed ratings (see
-    :func:`logtables.streaming.aggregates.distinct_stream`); by default it is exact.
     """
-    tagged = tag_streams(movie_log, rating_log, replay_horizon)
+    tagged = tag_streams(movie_log, rating_log)
     return tagged.groupBy("key").transformWithStateInPandas(
         statefulProcessor=LiveEnrichment(),
         outputStructType=MATCH_SCHEMA,

@@ -73,6 +73,7 @@ def run_changelog(
 ) -> StreamingQuery:
     """Start a streaming aggregate in update mode, publishing into a changelog sink."""
     trigger = trigger or {"availableNow": True}
+    use_rocksdb_state(updates.sparkSession)
     return (
         updates.writeStream.outputMode("update")
         .foreachBatch(changelog_writer(sink))
@@ -91,6 +92,7 @@ def run_append(
 ) -> StreamingQuery:
     """Start an append-mode query into an exactly-once Parquet folder."""
     trigger = trigger or {"availableNow": True}
+    use_rocksdb_state(rows.sparkSession)
     writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -185,7 +185,7 @@ def test_windowed_streams_equal_batch(spark, odd):
         assert (mean is None and stream_windows[k][1] is None) or abs(stream_windows[k][1] - mean) < 1e-9
 
 
-def test_bounded_dedup_state_gives_the_same_counts(spark, scratch, small):
+def test_word_counts_over_several_batches_equal_the_batch_counts(spark, scratch, small):
     from logtables.sources.envelope import read_log_stream
     from logtables.streaming.aggregates import word_count_updates
     from logtables.streaming.sinks import current_rows, run_changelog
@@ -193,7 +193,7 @@ def test_bounded_dedup_state_gives_the_same_counts(spark, scratch, small):
     logs = f"{scratch}/logs"
     log = read_log(spark, table_path(small, "text_log"))
     _write_parts(log, f"{logs}/text_log.parquet", 2)
-    updates = word_count_updates(read_log_stream(spark, f"{logs}/text_log.parquet", 1), replay_horizon="3 days")
+    updates = word_count_updates(read_log_stream(spark, f"{logs}/text_log.parquet", 1))
     run_changelog(updates, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = current_rows(read_changelog(spark, f"{scratch}/out", updates.schema), ["word"])
     expected = text.word_count_batch(spark, small)
@@ -206,9 +206,8 @@ def test_seeded_live_join_sees_the_stored_table(spark, scratch, odd):
     from logtables.operators import enrichment as en
     from logtables.sources.envelope import read_log_stream
     from logtables.streaming.enrichment import initial_state, live_join
-    from logtables.streaming.sinks import run_append, use_rocksdb_state
+    from logtables.streaming.sinks import run_append
 
-    use_rocksdb_state(spark)
     logs = f"{scratch}/logs"
     movies = read_log(spark, table_path(odd, "movie_log"))
     movies.limit(0).write.parquet(f"{logs}/movie_log.parquet")
