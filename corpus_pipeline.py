@@ -17,8 +17,8 @@ from logtables.sources.envelope import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter; all others are in one of the languages learned."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    return _keep(docs, found.where(F.col("lang_pred") != language.UNDETERMINED))
+    found = language.language_of(spark, F.col("text"), language.fit_languages(docs))
+    return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +37,9 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(stored(kept.select("doc_id"), "kept"), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose ids are kept. The list grows with the table, so it is never broadcast."""
+    ids = kept.select("doc_id").hint("shuffle_hash")
+    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
 
 
 STAGES = [
