@@ -24,7 +24,7 @@ field is encoded as its default; a null struct gives a null value.
 """
 
 import struct
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 
@@ -199,6 +199,37 @@ def _tag_index(spec: Sequence[FieldSpec]) -> dict[int, tuple[int, str, int]]:
     return {tag: (i, ftype, _TYPES[ftype][0]) for i, (_, tag, ftype) in enumerate(spec)}
 
 
+def _fields(buf: bytes) -> Iterator[tuple[int, int, int | bytes]]:
+    """``(tag, wire type, raw value)`` of each field at the top level; groups are passed over."""
+    pos = 0
+    n = len(buf)
+    while pos < n:
+        key, pos = _read_varint(buf, pos)
+        tag = key >> 3
+        wire = key & 7
+        if tag == 0 or key > 0xFFFFFFFF:
+            raise _DecodeError(MALFORMED)
+        if wire == 0:
+            raw, pos = _read_varint(buf, pos)
+            yield tag, wire, raw
+            continue
+        if wire == 3:
+            pos = _skip_group(buf, pos, tag)
+            continue
+        if wire == 2:
+            length, pos = _read_varint(buf, pos)
+            if length >= 1 << 31:
+                raise _DecodeError(MALFORMED)
+        elif wire in (1, 5):
+            length = 8 if wire == 1 else 4
+        else:
+            raise _DecodeError(MALFORMED)
+        if pos + length > n:
+            raise _DecodeError(TRUNCATED)
+        yield tag, wire, buf[pos : pos + length]
+        pos += length
+
+
 def decode_message(
     buf: bytes, spec: Sequence[FieldSpec], by_tag: dict | None = None
 ) -> tuple[list, str | None]:
@@ -206,40 +237,8 @@ def decode_message(
     if by_tag is None:
         by_tag = _tag_index(spec)
     values = [_default(ftype) for _, _, ftype in spec]
-    pos = 0
-    n = len(buf)
     try:
-        while pos < n:
-            key, pos = _read_varint(buf, pos)
-            tag = key >> 3
-            wire = key & 7
-            if tag == 0 or key > 0xFFFFFFFF:
-                raise _DecodeError(MALFORMED)
-            if wire == 0:
-                raw, pos = _read_varint(buf, pos)
-            elif wire == 1:
-                if pos + 8 > n:
-                    raise _DecodeError(TRUNCATED)
-                raw = buf[pos : pos + 8]
-                pos += 8
-            elif wire == 2:
-                length, pos = _read_varint(buf, pos)
-                if length >= 1 << 31:
-                    raise _DecodeError(MALFORMED)
-                if pos + length > n:
-                    raise _DecodeError(TRUNCATED)
-                raw = buf[pos : pos + length]
-                pos += length
-            elif wire == 5:
-                if pos + 4 > n:
-                    raise _DecodeError(TRUNCATED)
-                raw = buf[pos : pos + 4]
-                pos += 4
-            elif wire == 3:
-                pos = _skip_group(buf, pos, tag)
-                continue
-            else:
-                raise _DecodeError(MALFORMED)
+        for tag, wire, raw in _fields(buf):
             known = by_tag.get(tag)
             if known is not None and known[2] == wire:
                 values[known[0]] = _convert(known[1], wire, raw)
@@ -248,6 +247,24 @@ def decode_message(
     return values, None
 
 
+def wire_type(field_type: Column) -> Column:
+    """The wire type of a declared field type."""
+    return F.create_map(*[F.lit(x) for name, (wire, _) in _TYPES.items() for x in (name, wire)])[field_type]
+
+
+def payload_fields(c: Column | str) -> Column:
+    """The different ``(tag, wire_type)`` pairs at the top level of a decodable payload."""
+
+    def fields(values: pa.Array) -> pa.Array:
+        found = [None if v is None else sorted({(tag, wire) for tag, wire, _ in _fields(v)}) for v in values.to_pylist()]
+        pairs = pa.struct([("tag", pa.int32()), ("wire_type", pa.int32())])
+        return pa.array(
+            [None if f is None else [{"tag": tag, "wire_type": wire} for tag, wire in f] for f in found], pa.list_(pairs)
+        )
+
+    return F.arrow_udf(fields, "array<struct<tag int, wire_type int>>")(F.col(c) if isinstance(c, str) else c)
+
+
 def _varint(v: int) -> bytes:
     v &= _MASK64
     out = bytearray()
@@ -336,7 +353,7 @@ def _runtime_class(spec: tuple[FieldSpec, ...]):
         pool = descriptor_pool.DescriptorPool()
         pool.Add(fdp)
         return message_factory.GetMessageClass(pool.FindMessageTypeByName("payload.Payload"))
-    except Exception:
+    except ImportError:
         return None
 
 
@@ -401,13 +418,14 @@ def decode_payload(c: Column | str, spec: Sequence[FieldSpec]) -> Column:
     """Decode a binary payload column into a struct of the message's fields plus ``error``.
 
     The function is marked as not repeatable, so that a filter on a decoded field stays above
-    the decoding and no payload is decoded twice.
+    the decoding and no payload is decoded twice. Equal payloads of a batch are decoded once.
     """
     spec = tuple(spec)
     return_type = message_struct(spec)
 
     def decode(values: pa.Array) -> pa.Array:
-        return _decode_batch(values.to_pylist(), spec)
+        coded = values.dictionary_encode(null_encoding="encode")
+        return _decode_batch(coded.dictionary.to_pylist(), spec).take(coded.indices)
 
     udf = F.arrow_udf(decode, return_type).asNondeterministic()
     return udf(F.col(c) if isinstance(c, str) else c)

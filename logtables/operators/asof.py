@@ -16,20 +16,23 @@ Join rules: keys match as raw bytes; events with a null key or value never match
 that is a delete matches nothing, so an event whose current version is a delete is dropped;
 only events produce output and duplicates of distinct records stay.
 
-**Plan.** The join key is the record key plus the day: each version is repeated for every
-day its interval touches, and each event meets only its own day's versions (see
-:func:`by_day_keys`). Catalyst plans (key, day) as the join key and the interval test as a
-join condition. Spark broadcasts the version side when its estimated or measured (AQE) size
-is under ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is a sort-merge join, where
-a hot key is already spread over its days and adaptive execution splits skewed partitions
-further (``spark.sql.adaptive.skewJoin.enabled``).
+**Plan.** The join key is the record key plus the day: each event meets the versions that
+begin on its own day and the one version carried into that day (see :func:`by_day_keys`).
+Catalyst plans (key, day) as the join key and the interval test as a join condition. Spark
+broadcasts the version side when its estimated or measured (AQE) size is under
+``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is a sort-merge join, where a hot key
+is already spread over its days and adaptive execution splits skewed partitions further
+(``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The day number of a span without a start: before every day of a timestamp.
+_BEFORE_ALL_DAYS = -(1 << 30)
+
 
 def live_versions(versions: DataFrame, value: str = "value") -> DataFrame:
     """Versions that can match: not deletes, and with a non-empty validity interval."""
@@ -51,18 +54,13 @@ def point_in_time_join(
     event_time: str = "timestamp",
     table_columns: dict[str, str] | None = None,
     live: str = "value",
-    by_day: bool = True,
+    times: DataFrame | None = None,
 ) -> DataFrame:
     """Join each event to the live version current at its time.
 
     ``versions`` has ``key``, ``valid_from``, ``valid_to`` and the columns named in
     ``table_columns`` (source name -> output name); a version whose ``live`` column is null
-    is a delete. Event columns keep their names.
-
-    With ``by_day`` (the default) the day is part of the join key: each version is repeated
-    for every day its interval touches (an open interval up to the last event day), and an
-    event meets only its own day's versions. A key with many versions and many events is
-    then spread over its days, and each event is tested against that day's versions only.
+    is a delete. Event columns keep their names. ``times`` is passed to :func:`by_day_keys`.
     """
     table_columns = table_columns or {"value": "table_value", "offset": "version_offset"}
     v = live_versions(versions, live).select(
@@ -72,31 +70,44 @@ def point_in_time_join(
         *[F.col(src).alias(dst) for src, dst in table_columns.items()],
     )
     t = F.col(event_time)
-    cond = (
-        (F.col(key) == F.col("_vkey"))
-        & (t >= F.col("_vfrom"))
-        & (F.col("_vto").isNull() | (t < F.col("_vto")))
-    )
-    if by_day:
-        events, v, cond = by_day_keys(events, v, t, cond)
-    joined = events.join(v, cond, "inner").drop("_vkey", "_vfrom", "_vto")
-    return joined.drop("_vday", "_eday") if by_day else joined
+    events, v, same_day = by_day_keys(events, v, key, event_time, times)
+    inside = (t >= F.col("_vfrom")) & (F.col("_vto").isNull() | (t < F.col("_vto")))
+    return events.join(v, same_day & inside, "inner").drop("_vkey", "_vfrom", "_vto", "_vday", "_eday")
+
 
+def by_day_keys(
+    events: DataFrame, spans: DataFrame, key: str, time: str, times: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Make (key, day) the join key of events and the spans ``[_vfrom, _vto)`` of ``_vkey``.
 
-def by_day_keys(events: DataFrame, spans: DataFrame, t: Column, cond: Column) -> tuple[DataFrame, DataFrame, Column]:
-    """Add the day to a join of events with spans ``[_vfrom, _vto)``.
+    A key's spans must not overlap. Each span belongs to the day it begins on (a null
+    ``_vfrom`` is before all days). A span that lasts longer is repeated only for days on which
+    its key has events: of the spans begun before such a day, only the last can reach into it.
+    So the span side has at most one row per span and one per (key, day) with events, however
+    long a span lasts. The last span is carried from day to day over per-day summaries.
 
-    Each span is repeated for every day it touches; a span open at the start (null
-    ``_vfrom``) begins at the first event day and one open at the end (null ``_vto``) runs to
-    the last. Event days come from a scalar subquery over the events' times.
+    ``times`` holds the events' ``key`` and ``time`` where a cheaper table than ``events`` has
+    them, such as the log before its replayed copies were removed.
     """
-    days = events.select(F.struct(F.min(_day(t)).alias("lo"), F.max(_day(t)).alias("hi"))).scalar()
-    first_day, last_day = days.getField("lo"), days.getField("hi")
-    first = F.coalesce(_day(F.col("_vfrom")), first_day)
-    upto = F.coalesce(_day(F.col("_vto")), F.greatest(first, last_day))
-    spans = spans.withColumn("_vday", F.explode(F.sequence(first, F.greatest(first, upto))))
-    events = events.withColumn("_eday", _day(t))
-    return events, spans, cond & (F.col("_eday") == F.col("_vday"))
+    columns = spans.columns
+    begun = spans.withColumn("_vday", F.coalesce(_day(F.col("_vfrom")), F.lit(_BEFORE_ALL_DAYS)))
+    last = begun.groupBy("_vkey", "_vday").agg(
+        F.max_by(F.struct(*columns), F.struct("_vfrom")).alias("_last")
+    )
+    asked = (times if times is not None else events).select(
+        F.col(key).alias("_vkey"), _day(F.col(time)).alias("_vday")
+    )
+    asked = asked.where("_vkey IS NOT NULL AND _vday IS NOT NULL").distinct().withColumn("_asked", F.lit(True))
+    earlier = Window.partitionBy("_vkey").orderBy("_vday").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        last.unionByName(asked, allowMissingColumns=True)
+        .withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier))
+        .where(F.col("_asked") & (F.col("_carried._vto").isNull() | (_day(F.col("_carried._vto")) >= F.col("_vday"))))
+        .where(F.col("_carried").isNotNull())
+        .select("_carried.*", "_vday")
+    )
+    same_day = (F.col(key) == F.col("_vkey")) & (F.col("_eday") == F.col("_vday"))
+    return events.withColumn("_eday", _day(F.col(time))), begun.unionByName(carried), same_day
 
 
 def snapshot_join(

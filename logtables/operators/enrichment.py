@@ -1,8 +1,8 @@
 """The rating enrichment: rating events joined to movie versions, payloads decoded late.
 
-Rating payloads are decoded only after a match, so a corrupt rating that never matches
-never fails or slows the job. Movie versions are decoded once each on the (much smaller)
-table side; an undecodable version fails nothing and matters only to ratings that meet it.
+Payloads of both sides are decoded only after a match, so a corrupt record that never
+matches never fails or slows the job. A version that many ratings meet is decoded once per
+Arrow batch, not once per rating.
 
 Every function returns rows that keep the decode ``error`` of the matched pair (null when
 both payloads decode); :func:`accepted` and :func:`quarantined` split them.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.keys import long_from_bytes
 from logtables.functions.protobuf import MOVIE, RATED_MOVIE, RATING, decode_payload, encode_payload
-from logtables.operators.asof import live_versions, point_in_time_join, snapshot_join
+from logtables.operators.asof import point_in_time_join, snapshot_join
 from logtables.operators.changelog import changelog_versions, latest_by_key
 from logtables.sources.envelope import distinct_records
 
@@ -46,20 +46,10 @@ def movie_table(movie_log: DataFrame) -> DataFrame:
     return latest_by_key(movie_log, columns=["value", "partition", "offset", "timestamp"])
 
 
-def with_movie_fields(table: DataFrame) -> DataFrame:
-    """Decode each movie version once, on the table side, into the struct ``_m``.
-
-    The table is far smaller than the rating stream and each version meets many ratings,
-    so decoding versions before the join costs one decode per version instead of one per
-    matched rating. A version that fails to decode only matters when a rating meets it:
-    the error travels through the join, and matched rows carrying it are quarantined.
-    """
-    return table.withColumn("_m", decode_payload("value", MOVIE))
-
-
 def decode_pairs(joined: DataFrame) -> DataFrame:
-    """Decode the rating payloads of matched pairs and name the first decode error."""
-    return joined.withColumn("_r", decode_payload("value", RATING)).withColumn(
+    """Decode both payloads of matched pairs and name the first decode error."""
+    decoded = joined.withColumn("_m", decode_payload("movie_value", MOVIE)).withColumn("_r", decode_payload("value", RATING))
+    return decoded.withColumn(
         "error",
         F.coalesce(
             F.when(F.col("_m.error").isNotNull(), F.concat(F.lit("movie:"), F.col("_m.error"))),
@@ -69,7 +59,7 @@ def decode_pairs(joined: DataFrame) -> DataFrame:
 
 
 def typed_rows(decoded: DataFrame) -> DataFrame:
-    """Matched pairs in the enriched columns, plus ``error`` and the rating's key and value."""
+    """Matched pairs in the enriched columns, plus ``error``, the rating's key and both payloads."""
     return decoded.select(
         F.col("partition").alias("rating_partition"),
         F.col("offset").alias("rating_offset"),
@@ -83,29 +73,37 @@ def typed_rows(decoded: DataFrame) -> DataFrame:
         "error",
         "key",
         "value",
+        "movie_value",
     )
 
 
-TABLE_SIDE = {"_m": "_m", "offset": "version_offset"}
+TABLE_SIDE = {"value": "movie_value", "offset": "version_offset"}
 
 
 def point_in_time_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Each rating with the movie version current at its time, decoded.
 
-    Columns: the enriched columns, plus ``error`` and the rating's ``key`` and ``value``.
+    Columns: the enriched columns, plus ``error``, the rating's ``key`` and ``value`` and the
+    version's ``movie_value``.
     """
-    versions = with_movie_fields(live_versions(changelog_versions(movie_log)))
-    joined = point_in_time_join(rating_events(rating_log), versions, table_columns=TABLE_SIDE)
+    versions = changelog_versions(movie_log)
+    events = rating_events(rating_log)
+    joined = point_in_time_join(events, versions, table_columns=TABLE_SIDE, times=rating_log)
     return typed_rows(decode_pairs(joined))
 
 
 def snapshot_ratings(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
     """Each rating with the final movie table's row for its key, decoded."""
-    table = with_movie_fields(movie_table(movie_log))
-    joined = snapshot_join(rating_events(rating_log), table, table_columns=TABLE_SIDE)
+    joined = snapshot_join(rating_events(rating_log), movie_table(movie_log), table_columns=TABLE_SIDE)
     return typed_rows(decode_pairs(joined))
 
 
+def with_rejected_bytes(rows: DataFrame) -> DataFrame:
+    """The enriched columns and ``error``; only rows with an error keep their key and payloads."""
+    kept = [F.when(F.col("error").isNotNull(), F.col(c)).alias(c) for c in ("key", "value", "movie_value")]
+    return rows.select(*ENRICHED_COLUMNS, "error", *kept)
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """Rows whose matched payloads both decode."""
     return rows.where(F.col("error").isNull())
@@ -119,14 +117,16 @@ def quarantined(rows: DataFrame) -> DataFrame:
 def rated_movie_records(typed: DataFrame) -> DataFrame:
     """Encode enriched rows as the rated-movie log: the rating's key, a RatedMovie value.
 
-    The decode ``error`` of the pair is kept, so quarantined rows can be split off.
+    A pair that does not decode keeps its ``error``, the rating's own bytes as ``value`` and
+    the movie version's as ``movie_value``, so that it can be set aside and repaired.
     """
-    value = encode_payload(F.struct("id", "title", "release_year", "rating"), RATED_MOVIE)
-    return typed.select(
+    encoded = encode_payload(F.struct("id", "title", "release_year", "rating"), RATED_MOVIE)
+    return typed.withColumn("_encoded", encoded).select(
         "key",
-        value.alias("value"),
+        F.when(F.col("error").isNull(), F.col("_encoded")).otherwise(F.col("value")).alias("value"),
         F.col("rating_time").alias("timestamp"),
         "rating_partition",
         "rating_offset",
         "error",
+        F.when(F.col("error").isNotNull(), F.col("movie_value")).alias("movie_value"),
     )

@@ -16,8 +16,10 @@ from logtables.functions.time import utc_hour
 from logtables.operators import enrichment as en
 from logtables.operators.asof import by_day_keys
 from logtables.operators.changelog import changelog_versions
+from logtables.plans.logs import stage_ratings_by_key
 from logtables.plans.movies import decoded_latest_movies, movie_log
 from logtables.plans.outputs import write_with_quarantine
+from logtables.session import new_work_dir
 from logtables.sources.envelope import distinct_records, read_log, table_path
 
 RATED_TOPIC = "rated-movies"
@@ -37,20 +39,22 @@ def pit_accepted(spark: SparkSession, base_dir: str) -> DataFrame:
     return en.accepted(pit_rows(spark, base_dir)).select(*en.ENRICHED_COLUMNS)
 
 
-def point_in_time_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
+def point_in_time_rating_join(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Every rating joined to the movie version current when it happened, as typed columns.
 
-    Matched pairs with an undecodable payload are written to a quarantine folder.
+    Matched pairs with an undecodable payload are set aside: ``read_quarantined(spark, out)``.
     """
-    ok, _, _ = write_with_quarantine(spark, pit_rows(spark, base_dir), "point-in-time-join")
-    return ok.select(*en.ENRICHED_COLUMNS)
+    rows = en.with_rejected_bytes(pit_rows(spark, base_dir))
+    return write_with_quarantine(spark, rows, "point-in-time-join", out).select(*en.ENRICHED_COLUMNS)
 
 
-def snapshot_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rating joined to the final movie table, ignoring when versions arrived."""
+def snapshot_rating_join(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every rating joined to the final movie table, ignoring when versions arrived.
+
+    Matched pairs with an undecodable payload are set aside: ``read_quarantined(spark, out)``.
+    """
     rows = en.snapshot_ratings(movie_log(spark, base_dir), rating_log(spark, base_dir))
-    ok, _, _ = write_with_quarantine(spark, rows, "snapshot-join")
-    return ok.select(*en.ENRICHED_COLUMNS)
+    return write_with_quarantine(spark, en.with_rejected_bytes(rows), "snapshot-join", out).select(*en.ENRICHED_COLUMNS)
 
 
 def enrich_ratings_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,28 +64,81 @@ def enrich_ratings_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def enrich_ratings_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+def enrich_ratings_replay(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Replay the whole rating log against the movie changelog and write the rated-movie log.
 
     The log is written in the envelope schema; each record keeps its rating's key, time,
-    partition and offset, so the output stays partitioned like the input. Matched pairs
-    with an undecodable payload go to the quarantine folder instead.
+    partition and offset, so the output stays partitioned like the input. Matched pairs with an
+    undecodable payload keep both payloads' own bytes: ``read_quarantined(spark, out)``.
+    """
+    return write_rated_log(spark, pit_rows(spark, base_dir), out)
+
+
+def enrich_staged_ratings(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """The replay's rated-movie log, made from ratings staged by key.
+
+    Staging gives the ratings new partitions and offsets; the result names their source ones, so
+    it equals the replay's and shows that staging loses and changes nothing.
     """
-    rows = pit_rows(spark, base_dir)
+    staged = stage_ratings_by_key(spark, base_dir).select(
+        "key", "value", F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "timestamp"
+    )
+    return write_rated_log(spark, en.point_in_time_ratings(movie_log(spark, base_dir), staged), out)
+
+
+def write_rated_log(spark: SparkSession, rows: DataFrame, out: str | None = None) -> DataFrame:
+    """Write enriched rows as the rated-movie log, undecodable pairs aside; returns its records."""
     rated = en.rated_movie_records(rows).select(
         "key",
-        F.when(F.col("error").isNull(), F.col("value")).alias("value"),
+        "value",
         F.lit(RATED_TOPIC).alias("topic"),
         F.col("rating_partition").alias("partition"),
         F.col("rating_offset").alias("offset"),
         "timestamp",
         "error",
+        "movie_value",
+    )
+    return rated_log_view(write_with_quarantine(spark, rated, "rated-movie-log", out))
+
+
+def restate_rated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrections to the published rated-movie log under the final movie table.
+
+    Published records carry the movie version of their time. A rating is ``added`` when only the
+    final table has a movie for it, ``withdrawn`` (a null value) when only the version of its time
+    did, and ``updated`` when the movie's fields differ. The corrections are written as a log whose
+    partition and offset are the rating's.
+    """
+    movies, ratings = movie_log(spark, base_dir), rating_log(spark, base_dir)
+    position = ["rating_partition", "rating_offset"]
+    movie = F.struct("id", "title", "release_year")
+    published = en.accepted(en.point_in_time_ratings(movies, ratings)).select(
+        *position, F.struct("key", "rating_time").alias("old"), movie.alias("old_movie")
+    )
+    current = en.accepted(en.snapshot_ratings(movies, ratings)).select(
+        *position, F.struct("key", "rating_time").alias("new"), movie.alias("new_movie"), "rating"
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn")
+        .when(F.col("old_movie") != F.col("new_movie"), "updated")
     )
-    ok, _, _ = write_with_quarantine(spark, rated, "rated-movie-log")
-    return rated_log_view(ok)
+    changed = published.join(current, position, "full").withColumn("change", change).where("change IS NOT NULL")
+    value = encode_payload(F.struct("new_movie.*", "rating"), RATED_MOVIE)
+    log = changed.select(
+        F.coalesce("new.key", "old.key").alias("key"),
+        F.when(F.col("new").isNotNull(), value).alias("value"),
+        F.lit(RATED_TOPIC).alias("topic"),
+        F.col("rating_partition").alias("partition"),
+        F.col("rating_offset").alias("offset"),
+        F.coalesce("new.rating_time", "old.rating_time").alias("timestamp"),
+        "change",
+    )
+    path = new_work_dir(spark, "rated-movie-corrections")
+    log.write.parquet(path)
+    return rated_log_view(spark.read.schema(log.schema).parquet(path), "change")
 
 
-def rated_log_view(log: DataFrame) -> DataFrame:
+def rated_log_view(log: DataFrame, *more: str) -> DataFrame:
     """The rated-movie log's records in the enrichment's output columns."""
     return log.select(
         "key",
@@ -89,6 +146,7 @@ def rated_log_view(log: DataFrame) -> DataFrame:
         "timestamp",
         F.col("partition").alias("rating_partition"),
         F.col("offset").alias("rating_offset"),
+        *more,
     )
 
 
@@ -146,15 +204,11 @@ def join_miss_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "kind", "table_value",
     )
     t = F.col("timestamp")
-    cond = (
-        (F.col("key") == F.col("_vkey"))
-        & (F.col("_vfrom").isNull() | (t >= F.col("_vfrom")))
-        & (F.col("_vto").isNull() | (t < F.col("_vto")))
-    )
+    inside = (F.col("_vfrom").isNull() | (t >= F.col("_vfrom"))) & (F.col("_vto").isNull() | (t < F.col("_vto")))
     # Key and day form the join key, as in the point-in-time join; null-key and null-time
     # ratings simply meet no span.
-    ratings, s, cond = by_day_keys(ratings, s, t, cond)
-    joined = ratings.join(s, cond, "left").drop("_eday", "_vday")
+    ratings, s, same_day = by_day_keys(ratings, s, "key", "timestamp", rating_log(spark, base_dir))
+    joined = ratings.join(s, same_day & inside, "left").drop("_eday", "_vday")
     decodable = (
         decode_payload(
             F.when(F.col("kind") == "live", F.col("table_value")), MOVIE

@@ -226,8 +226,7 @@ def stage_ratings_by_key(spark: SparkSession, base_dir: str, partitions: int = 1
     All of a key's records share one staged partition; staged offsets rise with the source
     position within a key.
     """
-    records = distinct_records(log(spark, base_dir, "rating_log").where(F.col("key").isNotNull()))
-    back = stage_by_key(spark, records, new_work_dir(spark, "ratings-by-key"), partitions)
+    back = stage_by_key(spark, log(spark, base_dir, "rating_log"), new_work_dir(spark, "ratings-by-key"), partitions)
     return back.select(
         "key", "value", "timestamp", "source_partition", "source_offset",
         F.col("partition").alias("staged_partition"), F.col("offset").alias("staged_offset"),
@@ -240,8 +239,11 @@ def decoded_records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return records.withColumn("m", decode_payload("value", MESSAGES[name]))
 
 
-def rekey_ratings_by_payload_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-key every rating by the movie id in its payload; undecodable values are quarantined."""
+def rekey_ratings_by_payload_id(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Re-key every rating by the movie id in its payload.
+
+    Undecodable values are set aside: ``read_quarantined(spark, out)``.
+    """
     d = decoded_records(spark, base_dir, "rating_log").where(F.col("value").isNotNull())
     rekeyed = rekey(d.withColumn("old_key", F.col("key")), long_to_bytes("m.id"))
     rows = rekeyed.select(
@@ -253,8 +255,7 @@ def rekey_ratings_by_payload_id(spark: SparkSession, base_dir: str) -> DataFrame
         "timestamp",
         F.col("m.error").alias("error"),
     )
-    ok, _, _ = write_with_quarantine(spark, rows, "ratings-by-payload-id")
-    return ok.drop("error")
+    return write_with_quarantine(spark, rows, "ratings-by-payload-id", out).drop("error")
 
 
 def corrupt_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,8 +341,10 @@ def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition_by: s
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    writer = rows.write.mode("append")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    if partition_by:  # few files per folder, and no task with all of a large one
+        rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
 
 
 def write_rating_table(rows: DataFrame, table_path_: str, quarantine_path: str) -> None:

@@ -12,10 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.functions.keys import long_from_bytes
-from logtables.functions.protobuf import MOVIE, decode_payload
+from logtables.functions.keys import long_from_bytes, long_to_bytes
+from logtables.functions.protobuf import MOVIE, decode_payload, encode_payload
 from logtables.functions.text import tokenize
 from logtables.operators import changelog as cl
+from logtables.operators.staging import as_log
 from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
 from logtables.sources.envelope import ENVELOPE_COLUMNS, distinct_records, read_log, read_table, table_path
@@ -174,6 +175,29 @@ def decoded_latest_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_movie_table(spark, base_dir).withColumn("m", decode_payload("value", MOVIE))
 
 
+def publish_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the upserts and deletes that bring the movie changelog in line with the catalog.
+
+    A catalog movie is sent when its key is not live, or the live payload does not decode or
+    decodes to other fields. A live key that no catalog movie has is deleted. The records are
+    written as a log that starts behind the changelog's last offset. Appended to it, they make its latest table equal the catalog, so
+    another run sends nothing.
+    """
+    fields = F.struct("id", F.coalesce("title", F.lit("")).alias("title"), F.coalesce("release_year", F.lit(0)).alias("release_year"))
+    catalog = (
+        read_table(spark, base_dir, "movie_catalog").where(F.col("id").isNotNull())
+        .select(long_to_bytes("id").alias("key"), fields.alias("wanted")).distinct()
+    )
+    live = decoded_latest_movies(spark, base_dir).select("key", "m")
+    same = F.col("m.error").isNull() & (F.struct("m.id", "m.title", "m.release_year") == F.col("wanted"))
+    changed = live.join(catalog, "key", "full").where(F.col("m").isNull() | F.col("wanted").isNull() | ~same)
+    upsert = F.when(F.col("wanted").isNotNull(), encode_payload("wanted", MOVIE))
+    end = movie_log(spark, base_dir).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).scalar()
+    path = new_work_dir(spark, "catalog-changes")
+    as_log(changed.select("key", upsert.alias("value")), "movies", 8, end).write.parquet(path)
+    return read_log(spark, path).select("key", "value")
+
+
 def catalog_log_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids where the typed catalog export and the final movie table disagree."""
     table = (

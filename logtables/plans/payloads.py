@@ -6,11 +6,13 @@ the job fail at the first undecodable value instead, as a compiled deserializer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.functions.keys import long_to_bytes
-from logtables.functions.protobuf import MOVIE, RATING, FieldSpec, decode_payload, encode_payload, spec_from_rows
+from logtables.functions.protobuf import MOVIE, RATING, FieldSpec, decode_payload, encode_payload, payload_fields, spec_from_rows, wire_type
+from logtables.operators.staging import as_log
+from logtables.plans.logs import decoded_records
 from logtables.session import new_work_dir
 from logtables.sources.envelope import distinct_records, read_log, read_table, table_path
 
@@ -63,7 +65,7 @@ def encode_movie_catalog(spark: SparkSession, base_dir: str, partitions: int = 8
     """Publish the typed catalog as a keyed log: the id as an 8-byte key, a Movie value.
 
     The log is written in the envelope schema, keys hash-partitioned into ``partitions``;
-    offsets number each partition's records. Returns every catalog row with its encoding.
+    offsets are unique. Returns every catalog row with its encoding.
     """
     catalog = read_table(spark, base_dir, "movie_catalog").select("id", "title", "release_year")
     encoded = catalog.select(
@@ -73,18 +75,7 @@ def encode_movie_catalog(spark: SparkSession, base_dir: str, partitions: int = 8
         long_to_bytes("id").alias("key"),
         encode_payload(F.struct("id", "title", "release_year"), MOVIE).alias("value"),
     )
-    log = encoded.select(
-        "key",
-        "value",
-        F.lit(CATALOG_TOPIC).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.current_timestamp().alias("timestamp"),
-    ).withColumn(
-        "offset",
-        (F.row_number().over(Window.partitionBy("partition").orderBy("key", "value")) - 1).cast("long"),
-    )
-    path = new_work_dir(spark, "movie-catalog-log")
-    log.select("key", "value", "topic", "partition", "offset", "timestamp").write.parquet(path)
+    as_log(encoded, CATALOG_TOPIC, partitions).write.parquet(new_work_dir(spark, "movie-catalog-log"))
     return encoded
 
 
@@ -92,3 +83,34 @@ def encode_rating_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed ratings encoded back into Rating payloads, the inverse of decoding the log."""
     rows = decode_rating_log(spark, base_dir).where(~F.col("corrupt") & F.col("id").isNotNull())
     return rows.select("partition", "offset", encode_payload(F.struct("id", "rating"), RATING).alias("value"))
+
+
+def payload_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields that producers really send, next to the declared message schemas.
+
+    One row per message, field number and wire type in use. ``undeclared`` fields are not in the
+    field table and ``retyped`` ones are sent with another wire type than declared. Payloads that
+    do not decode are left out.
+    """
+    used = []
+    for message, name in {"Movie": "movie_log", "Rating": "rating_log"}.items():
+        records = decoded_records(spark, base_dir, name).where(F.col("value").isNotNull() & F.col("m.error").isNull())
+        fields = records.select("timestamp", F.inline(payload_fields("value")))
+        used.append(
+            fields.groupBy(F.lit(message).alias("message"), "tag", "wire_type").agg(
+                F.count(F.lit(1)).alias("records"),
+                F.min("timestamp").alias("first_time"),
+                F.max("timestamp").alias("last_time"),
+            )
+        )
+    declared = read_table(spark, base_dir, "message_fields").select(
+        "message", "tag", "field", wire_type(F.col("field_type")).alias("declared_type")
+    )
+    status = (
+        F.when(F.col("field").isNull(), "undeclared")
+        .when(F.col("declared_type") != F.col("wire_type"), "retyped")
+        .otherwise("declared")
+    )
+    return used[0].union(used[1]).join(declared, ["message", "tag"], "left").select(
+        "message", "tag", "wire_type", "field", status.alias("status"), "records", "first_time", "last_time"
+    )

@@ -4,22 +4,30 @@ with a checkpoint, and returns a batch read of what its sink holds.
 A job's checkpoint and sink live in a fresh folder under the work root; running a job
 function again on the same folder (see the ``*_into`` functions) resumes from the
 checkpoint instead of starting over.
+
+To keep a stream running, use :func:`start_word_count` or :func:`start_rating_enrichment`. They
+take any streaming DataFrames with the log columns and return the running query at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from logtables.functions.time import floor_time, utc_date
 from logtables.operators import enrichment as en
+from logtables.operators.changelog import changelog_versions, with_effective_time
+from logtables.plans.outputs import ACCEPTED, QUARANTINED
 from logtables.session import new_work_dir
-from logtables.sources.envelope import RECORD_ID, read_log_stream, table_path
+from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
 from logtables.streaming.enrichment import live_join
 from logtables.streaming.sinks import current_rows, read_changelog, run_append, run_changelog
 
-ACCEPTED = "accepted"
-QUARANTINED = "quarantined"
+
+TO_THE_END = {"availableNow": True}
+CONTINUOUS = {"processingTime": "0 seconds"}
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -51,13 +59,35 @@ def latest_movie_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def start_word_count(text_log: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start counting the words of a streaming text log into ``root/changelog``.
+
+    Without a trigger, micro-batches follow each other until the query is stopped. Started again
+    on the same ``root``, it goes on where it stopped.
+    """
+    updates = agg.word_count_updates(text_log)
+    return run_changelog(updates, f"{root}/changelog", f"{root}/checkpoint", trigger or CONTINUOUS)
+
+
+def start_rating_enrichment(
+    movie_log: DataFrame, rating_log: DataFrame, root: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start enriching streaming ratings with the movie table as it changes, into ``root/sink``.
+
+    Without a trigger, micro-batches follow each other until the query is stopped. Matched pairs
+    that do not decode are set aside: ``read_quarantined(spark, f"{root}/sink")``.
+    """
+    rows = _outcome(en.rated_movie_records(_live_rows(movie_log, rating_log)))
+    return run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger or CONTINUOUS, partition_by=["outcome"])
+
+
 def word_count_stream_into(
     spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the streaming word count into ``root``; returns each word's last published count."""
-    updates = agg.word_count_updates(_stream(spark, base_dir, "text_log", max_files))
-    _run_changelog_job(updates, root, trigger)
-    changes = read_changelog(spark, f"{root}/changelog", updates.schema)
+    lines = _stream(spark, base_dir, "text_log", max_files)
+    start_word_count(lines, root, trigger or TO_THE_END).awaitTermination()
+    changes = read_changelog(spark, f"{root}/changelog", agg.word_count_updates(lines).schema)
     return current_rows(changes, ["word"])
 
 
@@ -90,13 +120,8 @@ def rating_counts_windowed_stream(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
-def _live_rows(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    matches = live_join(_stream(spark, base_dir, "movie_log", max_files), _stream(spark, base_dir, "rating_log", max_files))
-    with_movie = matches.withColumn(
-        "_m",
-        F.struct("id", "title", "release_year", F.col("movie_error").alias("error")),
-    ).drop("id", "title", "release_year", "movie_error")
-    return en.typed_rows(en.decode_pairs(with_movie))
+def _live_rows(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
+    return en.typed_rows(en.decode_pairs(live_join(movie_log, rating_log)))
 
 
 def _outcome(rows: DataFrame) -> DataFrame:
@@ -114,9 +139,8 @@ def enrich_ratings_stream_into(
     the sink. The file sink and checkpoint make every row appear exactly once across
     micro-batches and restarts.
     """
-    rows = en.rated_movie_records(_live_rows(spark, base_dir, max_files))
-    query = run_append(_outcome(rows), f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
-    query.awaitTermination()
+    movies, ratings = [_stream(spark, base_dir, name, max_files) for name in ("movie_log", "rating_log")]
+    start_rating_enrichment(movies, ratings, root, trigger or TO_THE_END).awaitTermination()
     out = spark.read.parquet(f"{root}/sink")
     return out.where(F.col("outcome") == ACCEPTED).select(
         "key", "value", "timestamp", "rating_partition", "rating_offset"
@@ -132,16 +156,64 @@ def live_rating_join_into(
     spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Run the typed live join into ``root``; returns the accepted rows of its sink."""
-    rows = _outcome(_live_rows(spark, base_dir, max_files).select(*en.ENRICHED_COLUMNS, "error"))
+    movies, ratings = [_stream(spark, base_dir, name, max_files) for name in ("movie_log", "rating_log")]
+    rows = _outcome(en.with_rejected_bytes(_live_rows(movies, ratings)))
     query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
     query.awaitTermination()
     out = spark.read.parquet(f"{root}/sink")
     return out.where(F.col("outcome") == ACCEPTED).select(*en.ENRICHED_COLUMNS)
 
 
+def live_join_by_slice(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame, root: str) -> DataFrame:
+    """Run the live join into ``root``, one micro-batch per value of the logs' ``slice`` column.
+
+    Slices arrive in ascending order, so a micro-batch never holds more than one slice of each log.
+    The driver handles only the slice values, which are dates.
+    """
+    staged = {}
+    for name, log in {"movie_log": movie_log, "rating_log": rating_log}.items():
+        log.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{root}/staged/{name}")
+        staged[name] = spark.read.schema(log.schema).parquet(f"{root}/staged/{name}")
+        log.limit(0).select(*ENVELOPE_COLUMNS).write.parquet(table_path(f"{root}/arrived", name))
+    slices = staged["movie_log"].select("slice").union(staged["rating_log"].select("slice")).distinct()
+    for (current,) in slices.where("slice IS NOT NULL").orderBy("slice").collect():
+        for name, log in staged.items():
+            arriving = log.where(F.col("slice") == current).select(*ENVELOPE_COLUMNS)
+            arriving.write.mode("append").parquet(table_path(f"{root}/arrived", name))
+        live_rating_join_into(spark, f"{root}/arrived", root)
+    return live_rating_join_into(spark, f"{root}/arrived", root)
+
+
 def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ratings enriched as they stream in from a movie table that keeps changing, typed."""
-    return live_rating_join_into(spark, base_dir, new_work_dir(spark, "live-rating-join"))
+    """Ratings enriched as they stream in from a movie table that keeps changing, typed.
+
+    The logs are fed week by week, movie records by their effective time, so the result equals the
+    point-in-time join and no micro-batch holds more than a week.
+    """
+    movies = changelog_versions(read_log(spark, table_path(base_dir, "movie_log"))).withColumn("slice", _week("valid_from"))
+    ratings = read_log(spark, table_path(base_dir, "rating_log")).withColumn("slice", _week("timestamp"))
+    movies = movies.select(*ENVELOPE_COLUMNS, "slice")
+    return live_join_by_slice(spark, movies, ratings, new_work_dir(spark, "live-rating-join"))
+
+
+def live_rating_join_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings enriched live in daily batches, in the order in which records arrive.
+
+    A record arrives on the day of the latest record before it in its partition. So a late rating
+    meets the movie table as it stands on arrival, and a backdated movie record changes nothing for
+    ratings of earlier days.
+    """
+    movies, ratings = [_by_arrival_day(read_log(spark, table_path(base_dir, n))) for n in ("movie_log", "rating_log")]
+    return live_join_by_slice(spark, movies, ratings, new_work_dir(spark, "live-join-by-arrival"))
+
+
+def _week(time: str) -> Column:
+    return utc_date(floor_time(time, 7 * 24 * 3600))
+
+
+def _by_arrival_day(log: DataFrame) -> DataFrame:
+    running = with_effective_time(distinct_records(log), key="partition")
+    return running.select(*ENVELOPE_COLUMNS, utc_date("valid_from").alias("slice"))
 
 
 def snapshot_rating_join_stream_into(
@@ -156,13 +228,13 @@ def snapshot_rating_join_stream_into(
     from logtables.operators.asof import snapshot_join
     from logtables.plans.movies import movie_log
 
-    table = en.with_movie_fields(en.movie_table(movie_log(spark, base_dir)))
+    table = en.movie_table(movie_log(spark, base_dir))
     ratings = _stream(spark, base_dir, "rating_log", max_files)
     events = ratings.where(F.col("key").isNotNull() & F.col("value").isNotNull()).dropDuplicates(RECORD_ID)
     joined = snapshot_join(
         events.select("key", "value", "partition", "offset", "timestamp"), table, table_columns=en.TABLE_SIDE
     )
-    rows = _outcome(en.typed_rows(en.decode_pairs(joined)).select(*en.ENRICHED_COLUMNS, "error"))
+    rows = _outcome(en.with_rejected_bytes(en.typed_rows(en.decode_pairs(joined))))
     query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
     query.awaitTermination()
     out = spark.read.parquet(f"{root}/sink")

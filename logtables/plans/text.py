@@ -26,6 +26,7 @@ from logtables.operators.counting import (
     without_empty,
 )
 from logtables.operators.sketches import band_keys, jaccard, minhash_signature
+from logtables.operators.staging import as_log
 from logtables.session import new_work_dir
 from logtables.sources.envelope import distinct_records, read_log, read_table, table_path
 
@@ -214,21 +215,10 @@ def count_log_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_count_changelog(spark: SparkSession, counts: DataFrame, partitions: int = 8) -> str:
     """Write word counts as a changelog log in the envelope schema; returns its folder.
 
-    Records are hash-partitioned by key into ``partitions`` log partitions; offsets number
-    each partition's records in key order.
+    Records are hash-partitioned by key into ``partitions`` log partitions.
     """
-    records = count_log_records(counts).select(
-        "key",
-        "value",
-        F.lit(COUNT_TOPIC).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        F.current_timestamp().alias("timestamp"),
-    )
-    numbered = records.withColumn(
-        "offset", (F.row_number().over(Window.partitionBy("partition").orderBy("key")) - 1).cast("long")
-    )
     path = new_work_dir(spark, "word-count-log")
-    numbered.select("key", "value", "topic", "partition", "offset", "timestamp").write.parquet(path)
+    as_log(count_log_records(counts), COUNT_TOPIC, partitions).write.parquet(path)
     return path
 
 

@@ -1,8 +1,8 @@
 """The live rating enrichment: ratings stream in and meet the movie table as it is now.
 
 Both logs are read as streams, tagged, unioned and grouped by record key. A stateful
-processor keeps, per key, the current movie version (its decoded fields, offset and the
-key's effective time) in the state store:
+processor keeps, per key, the current movie version (its payload, offset and the key's
+effective time) in the state store:
 
 * a movie record newer than the stored version (larger offset) replaces it; a null value
   makes the key absent; replayed older records are ignored;
@@ -17,8 +17,7 @@ point-in-time replay of :mod:`logtables.operators.asof`.
 
 A key's records of one micro-batch are handled together in one pandas frame, so the
 micro-batch size (``maxFilesPerTrigger``, or ``maxOffsetsPerTrigger`` for a broker source)
-bounds the memory of a hot key. Movie payloads are decoded once per record before the
-join; rating payloads stay bytes and are decoded after a match.
+bounds the memory of a hot key. Payloads stay bytes here and are decoded after a match.
 """
 
 from collections.abc import Iterator
@@ -28,52 +27,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    IntegerType,
-    LongType,
-    StructField,
-    StringType,
-    StructType,
-    TimestampType,
-)
 
-from logtables.functions.protobuf import MOVIE, decode_payload
 from logtables.session import ship_by_value
 from logtables.streaming.aggregates import distinct_stream
 
 MOVIE_SIDE = 0
 RATING_SIDE = 1
 
-# Decoded movie fields carried from a movie record into the state and the output.
-MOVIE_FIELDS = ["id", "title", "release_year", "movie_error"]
-
-STATE_SCHEMA = StructType(
-    [
-        StructField("live", BooleanType()),
-        StructField("offset", LongType()),
-        StructField("eff_us", LongType()),
-        StructField("id", LongType()),
-        StructField("title", StringType()),
-        StructField("release_year", IntegerType()),
-        StructField("movie_error", StringType()),
-    ]
-)
-
-MATCH_SCHEMA = StructType(
-    [
-        StructField("key", BinaryType()),
-        StructField("value", BinaryType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("timestamp", TimestampType()),
-        StructField("version_offset", LongType()),
-        StructField("id", LongType()),
-        StructField("title", StringType()),
-        StructField("release_year", IntegerType()),
-        StructField("movie_error", StringType()),
-    ]
+# A null value is a deleted movie.
+STATE_SCHEMA = "offset bigint, eff_us bigint, value binary"
+MATCH_SCHEMA = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    "version_offset bigint, movie_value binary"
 )
 
 _NO_TIME = np.iinfo(np.int64).min
@@ -84,76 +49,59 @@ def enrich_key_batch(
 ) -> tuple[pd.DataFrame, tuple | None]:
     """Process one key's records of one micro-batch; returns matches and the new state.
 
-    ``state`` is ``(live, offset, eff_us, id, title, release_year, movie_error)`` or None
-    for a key not seen before. Plain numpy on the key's arrays: versions are already in
-    (effective time, offset) order, so each rating finds its version by binary search.
+    ``state`` is ``(offset, eff_us, value)`` or None for a key not seen before. Plain numpy on
+    the key's arrays: versions are in (effective time, offset) order, so each rating finds its
+    version by binary search.
     """
     side = rows["side"].to_numpy()
     offsets = rows["offset"].to_numpy(dtype=np.int64)
     times = rows["ts_us"].to_numpy(dtype=np.int64)
-    cur_offset = state[1] if state is not None else -1
-    cur_eff = state[2] if state is not None else _NO_TIME
-
-    m_idx = np.flatnonzero((side == MOVIE_SIDE) & (offsets > cur_offset))
-    if len(m_idx):
-        m_idx = m_idx[np.argsort(offsets[m_idx], kind="stable")]
-        keep = np.ones(len(m_idx), dtype=bool)
-        keep[1:] = offsets[m_idx][1:] != offsets[m_idx][:-1]
-        m_idx = m_idx[keep]
+    partitions = rows["partition"].to_numpy(dtype=np.int32)
     values = rows["value"].to_numpy(dtype=object)
-    fields = [rows[f].to_numpy(dtype=object) for f in MOVIE_FIELDS]
-
-    v_time = [np.array([_NO_TIME], dtype=np.int64)] if state is not None else []
-    v_offset = [np.array([state[1]], dtype=np.int64)] if state is not None else []
-    v_live = [np.array([bool(state[0])])] if state is not None else []
-    v_fields = [[np.array([state[3 + i]], dtype=object)] if state is not None else [] for i in range(len(MOVIE_FIELDS))]
-    new_state = state
-    if len(m_idx):
-        eff = np.maximum.accumulate(np.maximum(times[m_idx], cur_eff))
-        live = np.array([v is not None for v in values[m_idx]], dtype=bool)
-        v_time.append(eff)
-        v_offset.append(offsets[m_idx])
-        v_live.append(live)
-        for i, f in enumerate(fields):
-            v_fields[i].append(f[m_idx])
-        last = m_idx[-1]
-        ident, title, year, error = (f[last] for f in fields)
-        new_state = (bool(live[-1]), int(offsets[last]), int(eff[-1]), int(ident), title, int(year), error)
-
-    r_idx = np.flatnonzero(side == RATING_SIDE)
-    if not len(r_idx) or not v_time:
-        return pd.DataFrame(columns=[f.name for f in MATCH_SCHEMA.fields]), new_state
-    partitions = rows["partition"].to_numpy(dtype=np.int64)
-    order = np.lexsort((offsets[r_idx], partitions[r_idx], times[r_idx]))
-    r_idx = r_idx[order]
-    ident = partitions[r_idx] * (1 << 40) + offsets[r_idx]
-    first = np.unique(ident, return_index=True)[1]
-    r_idx = r_idx[np.sort(first)]
-
-    t = np.concatenate(v_time)
-    live = np.concatenate(v_live)
-    pos = np.searchsorted(t, times[r_idx], side="right") - 1
-    hit = pos >= 0
-    hit[hit] = live[pos[hit]]
-    r_idx, pos = r_idx[hit], pos[hit]
-    cols = [np.concatenate(v) for v in v_fields]
+    known_offset, known_time = state[:2] if state is not None else (-1, _NO_TIME)
+
+    m = np.flatnonzero((side == MOVIE_SIDE) & (offsets > known_offset))
+    m = m[np.unique(offsets[m], return_index=True)[1]]  # by offset, replayed copies once
+    v_time = np.maximum.accumulate(np.maximum(times[m], known_time))
+    v_offset, v_value = offsets[m], values[m]
+    if len(m):
+        new_state = (int(v_offset[-1]), int(v_time[-1]), v_value[-1])
+    else:
+        new_state = state
+    if state is not None:
+        v_time = np.append(_NO_TIME, v_time)
+        v_offset = np.append(known_offset, v_offset)
+        v_value = np.append(np.array([state[2]], dtype=object), v_value)
+
+    r = np.flatnonzero(side == RATING_SIDE)
+    r = r[np.lexsort((offsets[r], partitions[r], times[r]))]
+    again = np.zeros(len(r), dtype=bool)  # copies of a record have its time, so they are neighbours
+    again[1:] = (offsets[r][1:] == offsets[r][:-1]) & (partitions[r][1:] == partitions[r][:-1])
+    r = r[~again]
+    at = np.searchsorted(v_time, times[r], side="right") - 1
+    live = np.array([value is not None for value in v_value], dtype=bool)
+    hit = at >= 0
+    hit[hit] = live[at[hit]]
+    r, at = r[hit], at[hit]
     out = pd.DataFrame(
         {
-            "key": [key] * len(r_idx),
-            "value": values[r_idx],
-            "partition": partitions[r_idx].astype(np.int32),
-            "offset": offsets[r_idx],
-            "timestamp": pd.to_datetime(times[r_idx], unit="us", utc=True),
-            "version_offset": np.concatenate(v_offset)[pos],
-            "id": pd.array(cols[0][pos], dtype="Int64"),
-            "title": cols[1][pos],
-            "release_year": pd.array(cols[2][pos], dtype="Int32"),
-            "movie_error": cols[3][pos],
+            "key": [key] * len(r),
+            "value": values[r],
+            "partition": partitions[r],
+            "offset": offsets[r],
+            "timestamp": pd.to_datetime(times[r], unit="us", utc=True),
+            "version_offset": v_offset[at],
+            "movie_value": v_value[at],
         }
     )
     return out, new_state
 
 
+def _state(row) -> tuple:
+    offset, eff_us, value = row
+    return int(offset), int(eff_us), None if value is None else bytes(value)
+
+
 class LiveEnrichment(StatefulProcessor):
     """Keeps each key's current movie version and enriches the key's ratings with it."""
 
@@ -163,7 +111,7 @@ class LiveEnrichment(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frame = pd.concat(list(rows), ignore_index=True)
         stored = self.current.get()
-        state = tuple(stored) if stored is not None else None
+        state = _state(stored) if stored is not None else None
         out, new_state = enrich_key_batch(key[0], frame, state)
         if new_state is not None and new_state != state:
             self.current.update(new_state)
@@ -171,50 +119,20 @@ class LiveEnrichment(StatefulProcessor):
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         row = initialState.iloc[0]
-        self.current.update(
-            (
-                bool(row["live"]),
-                int(row["offset"]),
-                int(row["eff_us"]),
-                int(row["id"]),
-                None if pd.isna(row["title"]) else row["title"],
-                int(row["release_year"]),
-                None if pd.isna(row["movie_error"]) else row["movie_error"],
-            )
-        )
+        self.current.update(_state((row["offset"], row["eff_us"], row["value"])))
 
     def close(self) -> None:
         pass
 
 
 def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
-    """Union both logs into one frame of tagged records that can take part in the join.
-
-    Movie payloads are decoded here, once per record; rating payloads stay bytes until
-    they match. Integer fields are never null here (0 where absent; a delete or a decode
-    error is told by ``value`` and ``movie_error``): pandas would turn nullable longs into
-    floats and lose large ids.
-    """
-    ts = F.unix_micros("timestamp").alias("ts_us")
-    m = decode_payload("value", MOVIE)
-    movies = (
-        movie_log.where(F.col("key").isNotNull())
-        .withColumn("_m", m)
-        .select(
-            "key", F.lit(MOVIE_SIDE).alias("side"), "value", "partition", "offset", ts,
-            F.coalesce("_m.id", F.lit(0).cast("long")).alias("id"), F.col("_m.title").alias("title"),
-            F.coalesce("_m.release_year", F.lit(0)).alias("release_year"), F.col("_m.error").alias("movie_error"),
-        )
-    )
-    events = rating_log.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    ratings = (
-        distinct_stream(events)
-        .select(
-            "key", F.lit(RATING_SIDE).alias("side"), "value", "partition", "offset", ts,
-            F.lit(0).cast("long").alias("id"), F.lit(None).cast("string").alias("title"),
-            F.lit(0).alias("release_year"), F.lit(None).cast("string").alias("movie_error"),
-        )
-    )
+    """Union both logs into one frame of tagged records that can take part in the join."""
+    events = distinct_stream(rating_log.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
+    sides = [(movie_log.where(F.col("key").isNotNull()), MOVIE_SIDE), (events, RATING_SIDE)]
+    movies, ratings = [
+        log.select("key", F.lit(side).alias("side"), "value", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
+        for log, side in sides
+    ]
     return movies.unionByName(ratings)
 
 
@@ -230,17 +148,7 @@ def initial_state(movie_log: DataFrame) -> DataFrame:
         F.max_by(F.struct("value", "offset"), "offset").alias("_last"),
         F.max(F.unix_micros("timestamp")).alias("eff_us"),
     )
-    m = decode_payload("_last.value", MOVIE)
-    return last.withColumn("_m", m).select(
-        "key",
-        F.col("_last.value").isNotNull().alias("live"),
-        F.col("_last.offset").alias("offset"),
-        "eff_us",
-        F.coalesce("_m.id", F.lit(0).cast("long")).alias("id"),
-        F.col("_m.title").alias("title"),
-        F.coalesce("_m.release_year", F.lit(0)).alias("release_year"),
-        F.col("_m.error").alias("movie_error"),
-    )
+    return last.select("key", "_last.offset", "eff_us", "_last.value")
 
 
 def live_join(
@@ -249,8 +157,7 @@ def live_join(
     seed: DataFrame | None = None,
 ) -> DataFrame:
     """Ratings enriched with the current movie version: the rating's key, value, partition,
-    offset and timestamp, the version's offset and its decoded fields (``movie_error``
-    is set when the version's payload does not decode).
+    offset and timestamp, and the version's offset and payload.
 
     ``seed`` (from :func:`initial_state`) starts each key's state from a stored table.
     """

@@ -216,12 +216,67 @@ def test_seeded_live_join_sees_the_stored_table(spark, scratch, odd):
         read_log_stream(spark, table_path(odd, "rating_log")),
         seed=initial_state(movies),
     )
-    typed = en.typed_rows(en.decode_pairs(matches.withColumn(
-        "_m", F.struct("id", "title", "release_year", F.col("movie_error").alias("error"))
-    ))).where(F.col("error").isNull()).select(*en.ENRICHED_COLUMNS)
+    typed = en.typed_rows(en.decode_pairs(matches)).where(F.col("error").isNull()).select(*en.ENRICHED_COLUMNS)
     run_append(typed, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
     got = spark.read.parquet(f"{scratch}/sink").select("rating_partition", "rating_offset", "version_offset")
     from logtables.plans import enrichment
 
     expected = enrichment.snapshot_rating_join(spark, odd).select("rating_partition", "rating_offset", "version_offset")
     assert got.count() == expected.count() and got.subtract(expected).count() == 0
+
+
+def test_live_join_in_slices_equals_replay_after_a_crash(spark, scratch):
+    """State is carried over three weekly slices, and the last micro-batch runs twice."""
+    from logtables.sources.envelope import ENVELOPE_COLUMNS
+
+    week = 7 * 24 * 3600
+    movie_rows, rating_rows = _random_logs(5)
+    spread = [[(o, k, sec * week // 80, v) for o, k, sec, v in rows] for rows in (movie_rows, rating_rows)]
+    movies, ratings = envelope(spark, "movies", spread[0]), envelope(spark, "ratings", spread[1])
+    movies.write.parquet(f"{scratch}/movie_log.parquet")
+    ratings.write.parquet(f"{scratch}/rating_log.parquet")
+    effective = streams.changelog_versions(movies).withColumn("slice", streams._week("valid_from"))
+    root = f"{scratch}/run"
+    args = effective.select(*ENVELOPE_COLUMNS, "slice"), ratings.withColumn("slice", streams._week("timestamp"))
+    assert args[1].select("slice").distinct().count() >= 3
+    columns = ["rating_offset", "version_offset", "title", "rating"]
+    expected = sorted(map(tuple, accepted(point_in_time_ratings(movies, ratings)).select(*columns).collect()))
+    got = streams.live_join_by_slice(spark, *args, root)
+    assert sorted(map(tuple, got.select(*columns).collect())) == expected
+    _undo_last_commit(f"{root}/checkpoint")
+    again = streams.live_rating_join_into(spark, f"{root}/arrived", root)
+    assert sorted(map(tuple, again.select(*columns).collect())) == expected
+
+
+def test_late_rating_meets_the_table_as_it_stands_on_arrival(spark, scratch):
+    from logtables.functions.protobuf import MOVIE, RATING, encode_message
+    from tests.helpers import long_key
+
+    day = 24 * 3600
+    old, new = [encode_message([1, title, 2000], MOVIE) for title in ("old", "new")]
+    score = encode_message([1, 5.0], RATING)
+    envelope(spark, "movies", [(0, long_key(1), 10, old), (1, long_key(1), day + 10, new)]).write.parquet(f"{scratch}/movie_log.parquet")
+    times = [5, 20, 2 * day, 30]  # the last one is late: it arrives after a record of the third day
+    rows = [(offset, long_key(1), sec, score) for offset, sec in enumerate(times)]
+    envelope(spark, "ratings", rows).write.parquet(f"{scratch}/rating_log.parquet")
+    got = streams.live_rating_join_by_arrival(spark, scratch).collect()
+    assert {r.rating_offset: r.title for r in got} == {1: "old", 2: "new", 3: "new"}
+
+
+def test_word_count_runs_until_stopped_and_goes_on_later(spark, scratch):
+    from logtables.sources.envelope import read_log_stream
+    from logtables.streaming.sinks import current_rows
+
+    lines = ["hello kafka streams", "all streams lead to join kafka summit"]
+    folder = f"{scratch}/lines"
+    for n, line in enumerate(lines):
+        envelope(spark, "lines", [(n, None, n, line.encode())]).coalesce(1).write.mode("append").parquet(folder)
+        query = streams.start_word_count(read_log_stream(spark, folder), f"{scratch}/run")
+        assert query.isActive
+        query.processAllAvailable()
+        query.stop()
+    counts = current_rows(read_changelog(spark, f"{scratch}/run/changelog", streams.agg.word_count_updates(
+        read_log_stream(spark, folder)).schema), ["word"])
+    assert {r.word: r["count"] for r in counts.collect()} == {
+        "hello": 1, "kafka": 2, "streams": 2, "all": 1, "lead": 1, "to": 1, "join": 1, "summit": 1,
+    }
