@@ -28,7 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents whose fingerprints are linked, keep the one with the smallest id."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    return _keep(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +37,12 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are kept. The list grows with the table, so it is never broadcast."""
-    ids = kept.select("doc_id").hint("shuffle_hash")
-    return docs.join(ids, "doc_id", "left_semi").select(docs.columns)
+    """The documents whose ids are kept. The list grows with the table, so it is never broadcast.
+
+    Rows with the same id stay or go together, and so do all rows without one.
+    """
+    ids = kept.select(F.col("doc_id").alias("kept_id")).hint("shuffle_hash")
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 STAGES = [

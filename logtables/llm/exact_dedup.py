@@ -27,22 +27,27 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("rows").alias("rows")).where("rows > 1")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, keep_id, group_size, kept)`` for every document.
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: dict[str, Column] | None = None
+) -> DataFrame:
+    """``(id_col, keep_id, group_size, kept)`` for every row, and the columns to ``carry`` along by name.
 
     Of equal texts, the row with the most code points in its original text stays, then the one
-    with the smallest id. Null counts as empty, and all empty texts are equal. Ids must be unique.
+    with the smallest id. Null counts as empty, and all empty texts are equal. A null id comes after
+    all others. Rows are told apart by id alone: those that share one, or have none, are all ``kept``
+    if one of them is the row that stays.
 
     The first pass reads lengths and hashed beginnings. Only rows that share both have their whole
     text hashed, where it lies: the list of shared pairs is sent to the texts. Should that list be
     too long to send, every text is hashed instead, with the same result. Texts are never shuffled.
     """
     text = normalised(F.col(text_col))
+    carried = {name: f"carried{i}" for i, name in enumerate(carry or {})}
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.length(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("points"),
-        text.alias("text"),
-    ).select("id", "points", "text", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("start"))
+        text.alias("text"), *(carry[name].alias(held) for name, held in carried.items()),
+    ).select("*", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("start"))
     begun = stored(sized.groupBy("size", "start").agg(F.count("*").alias("rows")), "beginnings")
     lengths = _shared(begun, "size").select("size")
     groups = _shared(begun.join(lengths, "size", "left_semi"), "size", "start").select("size", "start")
@@ -52,10 +57,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         whole = F.when(F.col("shared"), whole)
     else:
         marked = sized
-    hashed = stored(marked.select("id", "points", whole.alias("content")), "contents")
+    hashed = stored(marked.select("id", "points", whole.alias("content"), *carried.values()), "contents")
     best = F.max_by("id", F.struct("points", -F.col("id")))
     kept = hashed.where("content IS NOT NULL").groupBy("content").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = hashed.where("content IS NOT NULL").join(kept, "content").select("id", "keep_id", "group_size")
-    alone = hashed.where("content IS NULL").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
-    result = grouped.union(alone)
-    return result.select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"))
+    grouped = hashed.where("content IS NOT NULL").join(kept, "content").select("id", "keep_id", "group_size", *carried.values())
+    one = F.lit(1).cast("bigint")
+    alone = hashed.where("content IS NULL").select("id", F.col("id").alias("keep_id"), one.alias("group_size"), *carried.values())
+    return grouped.union(alone).select(
+        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        *(F.col(held).alias(name) for name, held in carried.items()),
+    )

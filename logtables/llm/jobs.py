@@ -77,8 +77,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "source": sharding.category(F.col("source")), "lang": sharding.category(F.col("lang")),
         "length": sharding.magnitude(F.col("points")),
     }
-    sharded = sharding.with_slots(sharding.kd_shards(docs, SHARDS, "doc_id", "size", dimensions))
-    return sharded.join(docs.select("doc_id", "text_crc32"), "doc_id").select(
+    return sharding.with_slots(sharding.kd_shards(docs, SHARDS, "doc_id", "size", dimensions, ("text_crc32",))).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
@@ -107,9 +106,8 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each group of equal texts, with a digest of the compared text."""
-    docs = _table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
+    return exact_dedup.exact_duplicates(_table(spark, folder, "documents"), carry={"text_sha256": digest})
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

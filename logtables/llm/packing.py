@@ -1,7 +1,7 @@
 """Packing documents into training sequences by conflict-constrained best fit.
 
 A bin is one training sequence. It takes no two documents of one source and no two of one group of
-duplicates. Documents are dealt into groups of bounded size by a hash of their id, which spreads
+duplicates. Documents are dealt into groups of bounded size by a hash of their row, which spreads
 hot sources and large groups of copies, and every group is packed by one task.
 """
 
@@ -110,7 +110,7 @@ def pack_documents(
     A document larger than ``capacity`` is cut: its full pieces fill bins of their own, and the rest
     is packed like a small document. Nothing is dropped; a document of size 0 or null gets one
     piece of size 0. Null sources and clusters conflict with nothing. ``bin_id`` is a string, as
-    bins are numbered within each group. Repeated rows are packed each.
+    bins are numbered within each group. Repeated rows are packed each, and so are rows without an id.
     """
     size = F.greatest(F.coalesce(F.col(size_col), F.lit(0)).cast("bigint"), F.lit(0).cast("bigint"))
     rows = docs.select(
@@ -118,7 +118,7 @@ def pack_documents(
         F.col(source_col).cast("string").alias("source"), F.col(cluster_col).cast("string").alias("cluster"),
     )
     groups = -(-max(docs.count(), 1) // GROUP_ROWS)
-    dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id", F.lit("pack")), F.lit(groups)))
+    dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id", "size", "cluster", F.lit("pack")), F.lit(groups)))
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(group: pa.Table) -> pa.Table:

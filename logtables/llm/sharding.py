@@ -33,17 +33,21 @@ def magnitude(value: Column) -> Column:
     return F.least(F.floor(scaled), F.lit((1 << VALUE_BITS) - 1))
 
 
-def kd_shards(docs: DataFrame, shards: int, id_col: str, size_col: str, dimensions: dict[str, Column]) -> DataFrame:
-    """``(id_col, size_col, shard)`` with shards 0 to ``shards - 1`` of nearly equal bytes.
+def kd_shards(
+    docs: DataFrame, shards: int, id_col: str, size_col: str, dimensions: dict[str, Column], carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(id_col, size_col, shard)`` and the ``carry`` columns, in shards 0 to ``shards - 1`` of nearly equal bytes.
 
     ``dimensions`` are built with ``category`` and ``magnitude``. Documents that agree in a
     dimension can still be cut there, by a hash of their id. A size of null counts as 0. Repeated
-    rows share a shard, and an empty table gives no rows.
+    rows share a shard, rows without an id are cut by value alone, and an empty table gives no rows.
     """
     names = list(dimensions)
+    carried = [f"carried{i}" for i in range(len(carry))]
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(size_col), F.lit(0)).cast("bigint").alias("size"),
         *(value.cast("bigint").alias(f"at{i}") for i, value in enumerate(dimensions.values())),
+        *(F.col(name).alias(held) for name, held in zip(carry, carried)),
         F.lit(0).alias("first"), F.lit(shards).alias("due"),
     )
     rows = stored(rows, "shards")
@@ -52,12 +56,13 @@ def kd_shards(docs: DataFrame, shards: int, id_col: str, size_col: str, dimensio
         low = F.floor(F.col("due") / 2)
         beyond = F.coalesce(_coordinate(F.col("dimension"), len(names)) >= F.col("cut"), F.lit(False))
         rows = rows.join(cuts, "first", "left").select(
-            "id", "size", *(f"at{i}" for i in range(len(names))),
+            "id", "size", *(f"at{i}" for i in range(len(names))), *carried,
             F.when(beyond, F.col("first") + low).otherwise(F.col("first")).cast("int").alias("first"),
             F.when(F.col("due") < 2, F.col("due")).when(beyond, F.col("due") - low).otherwise(low).cast("int").alias("due"),
         )
         rows = stored(rows, "shards")
-    return rows.select(F.col("id").alias(id_col), F.col("size").alias(size_col), F.col("first").alias("shard"))
+    kept = (F.col(held).alias(name) for name, held in zip(carry, carried))
+    return rows.select(F.col("id").alias(id_col), F.col("size").alias(size_col), F.col("first").alias("shard"), *kept)
 
 
 def _coordinate(dimension: Column, count: int) -> Column:

@@ -165,7 +165,8 @@ def near_duplicates(
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id reachable over links. Equal fingerprints are one node of
     the graph, so a large group of copies costs no more than one document. Null and empty texts
-    have fingerprint 0 and are linked like any others; ids must be unique and not null.
+    have fingerprint 0 and are linked like any others. Repeated ids are one document's. A row without
+    an id joins the rows of its own fingerprint; where none of them has an id, ``component_id`` is null.
     """
     prints = stored(with_fingerprints(docs, id_col, text_col, words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")), "nodes")

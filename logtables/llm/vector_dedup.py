@@ -127,14 +127,16 @@ def near_duplicate_vectors(
     Rows are linked when their cosine, in double precision, reaches ``threshold``. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest id reachable, and only
     the row of that id is ``kept``. Vectors that are null, all zero or hold null or non-finite
-    components link with nothing. Ids are whole numbers; they must be unique and not null.
+    components link with nothing, and neither do rows without an id; those are all ``kept``. Ids are
+    whole numbers. They should be unique: rows that share one may share their links.
 
     Equal vectors are compared once. Pairs are never written out: each leaf gives one row per
     vector, with its number of links and the smallest id it is tied to.
     """
     value = F.col(vector_col)
     whole = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
-    usable = rows.where(F.coalesce(whole, F.lit(False)))
+    whole = F.coalesce(whole, F.lit(False)) & F.col(id_col).isNotNull()
+    usable = rows.where(whole)
     keyed = stored(usable.select(F.col(id_col).cast("bigint").alias("id"), value.alias("vector"), F.xxhash64(value).alias("hash")), "vectors")
     nodes = stored(keyed.groupBy("hash", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "nodes")
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
@@ -187,7 +189,7 @@ def near_duplicate_vectors(
     )
     linked = keyed.join(judged, ["hash", "vector"]).select("id", "n_links", "component_id")
     own = F.col(id_col).cast("bigint")
-    rest = rows.where(~F.coalesce(whole, F.lit(False))).select(own, F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
+    rest = rows.where(~whole).select(own, F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
     component = F.coalesce("component_id", "id")
     return linked.union(rest).select(
         F.col("id").alias(id_col), "n_links", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")

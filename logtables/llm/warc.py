@@ -238,7 +238,8 @@ def page_records(
     """One record per page. Of equal payloads of at least ``least_bytes``, one is stored.
 
     The page with the largest id is the response, and the others are revisits that refer to it and
-    carry no payload. Smaller payloads are all stored. Null is an empty payload.
+    carry no payload. Smaller payloads are all stored, and so are those of pages without an id. Null is
+    an empty payload.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     sized = pages.select(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logtables.llm import packing, sharding, url_filter, vector_dedup, warc
+from logtables.llm import exact_dedup, packing, sharding, simhash, url_filter, vector_dedup, warc
 from logtables.llm.components import connected_components
 
 
@@ -162,3 +162,27 @@ def test_pipeline_keeps_one_document_of_each_group(spark, data_dir, tables):
     assert len(left) > 150
     packed = corpus_pipeline.run(spark, folder)
     assert {row[0] for row in packed.select("doc_id").collect()} == left
+
+
+def test_rows_without_an_id_are_kept(spark):
+    texts = ["one two", "one  two", "longer text here", "longer text  here", None, "alone in the world"]
+    ids = [1, None, 2, 2, None, None]
+    rows = [(i, t, "xa", "s", 1, [float(n), 1.0]) for n, (i, t) in enumerate(zip(ids, texts))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, vector array<double>")
+    copies = exact_dedup.exact_duplicates(docs, carry={"points": F.length("text")}).toPandas()
+    assert sorted(copies["group_size"]) == [1, 1, 2, 2, 2, 2]
+    assert sorted(copies["points"].dropna()) == sorted(len(t) for t in texts if t)
+    assert copies["kept"].sum() == 5  # only the shorter "one two" goes; rows with the same id share a fate
+    found = simhash.near_duplicates(docs).toPandas()
+    assert len(found) == 6 and found["component_id"].isna().sum() == 2
+    vectors = vector_dedup.near_duplicate_vectors(docs, "doc_id", "vector").toPandas()
+    assert len(vectors) == 6 and vectors.loc[vectors["doc_id"].isna(), "kept"].all()
+    sized = docs.withColumn("size", F.length("text")).withColumn("cluster", F.lit(None).cast("string"))
+    assert packing.pack_documents(sized, 100).count() == 6
+    sharded = sharding.kd_shards(sized, 2, "doc_id", "size", {"size": sharding.magnitude(F.col("size"))}, ("text",))
+    assert sorted(row["text"] or "" for row in sharding.with_slots(sharded).collect()) == sorted(t or "" for t in texts)
+    assert warc.page_records(docs, "doc_id", "source", "text", 5).where("record_type = 'response'").count() >= 5
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    left = {row["text"] for row in docs.collect()}
+    assert {"one  two", "longer text  here", "alone in the world"} <= left
