@@ -196,8 +196,9 @@ def append_records(spark: SparkSession, records: DataFrame, path: str) -> None:
     """Append records to a log folder, skipping records already there.
 
     A re-run after a crash, or the same batch sent twice, adds no copies: records whose
-    ``(topic, partition, offset)`` is already in the folder are left out. Files become
-    visible only when the write job commits.
+    ``(topic, partition, offset)`` is already in the folder are left out. Only the stored ids in
+    the offset range of ``records`` are read, so a new batch skips the files of older ones.
+    Files become visible only when the write job commits.
     """
     from pyspark.errors import AnalysisException
 
@@ -208,7 +209,8 @@ def append_records(spark: SparkSession, records: DataFrame, path: str) -> None:
         existing = None
     new = distinct_records(records.select(*ENVELOPE_COLUMNS))
     if existing is not None:
-        new = new.join(existing, RECORD_ID, "left_anti")
+        first, last = records.agg(F.min("offset"), F.max("offset")).first()
+        new = new.join(existing.where(F.col("offset").between(first, last)), RECORD_ID, "left_anti")
     new.write.mode("append").parquet(path)
 
 

@@ -16,10 +16,13 @@ from logtables.functions.keys import long_from_bytes, long_to_bytes
 from logtables.functions.protobuf import MOVIE, decode_payload, encode_payload
 from logtables.functions.text import tokenize
 from logtables.operators import changelog as cl
+from logtables.operators.counting import with_tokens
+from logtables.operators.phrases import phrase_mentions, phrase_text
 from logtables.operators.staging import as_log
 from logtables.plans.sql_fragments import key_as_long
+from logtables.plans.text import text_records
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE_COLUMNS, distinct_records, read_log, read_table, table_path
+from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_table, table_path
 
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
@@ -252,6 +255,27 @@ def title_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.groupBy("token", "movie_key").agg(F.count(F.lit(1)).cast("int").alias("occurrences"))
 
 
+def movie_mentions_in_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which movies people write about: how often every movie's title stands in the text log.
+
+    A line mentions a movie where the title's words stand in it side by side and in order, whatever
+    their case, punctuation and spacing. Movies with the same title each get the full counts.
+    """
+    latest = decoded_latest_movies(spark, base_dir).where(F.col("m.error").isNull())
+    movies = latest.select(
+        long_from_bytes("key").alias("movie_key"), F.col("m.title").alias("title"), tokenize("m.title", keep_empty=False).alias("tokens")
+    ).where(F.col("movie_key").isNotNull())
+    lines = with_tokens(text_records(spark, base_dir, "timestamp"), keep_empty=False)
+    per_line = phrase_mentions(lines, movies, [*RECORD_ID, "timestamp"])
+    counts = per_line.groupBy("phrase").agg(
+        F.count("*").alias("lines"), F.sum("mentions").alias("mentions"),
+        F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"),
+    )
+    return movies.withColumn("phrase", phrase_text("tokens")).join(counts, "phrase").select(
+        "movie_key", "title", "lines", "mentions", "first_time", "last_time"
+    )
+
+
 def movie_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every movie record with what it changed against the key's previous record.
 

@@ -11,7 +11,8 @@ import regex
 from pyspark.sql import functions as F
 
 from logtables.functions.text import decode_utf8, lower_text, tokenize
-from logtables.plans import text
+from logtables.operators.phrases import phrase_mentions
+from logtables.plans import movies, text
 from tests.helpers import distinct_records, table_rows
 
 TOKEN_CASES = [
@@ -163,3 +164,43 @@ def test_count_log_round_trip(spark, odd):
     assert {r.word: r.decoded_count for r in rows} == counts
     log = {bytes(r.key): bytes(r.value) for r in text.word_count_changelog_log(spark, odd).collect()}
     assert log == {w.encode(): c.to_bytes(8, "big", signed=True) for w, c in counts.items()}
+
+
+def places(words: list[str], phrase: list[str]) -> int:
+    return sum(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
+def test_phrases_are_found_wherever_their_words_stand_in_order(spark):
+    phrases = [["a"], ["a", "b"], ["a", "b", "a"], list("abab"), list("aaaaa"), list("abcabca"), list("abcdefgh"), []]
+    lines = [list("ababab"), list("aaaaaaa"), list("abcabcabca"), list("abcdefgh"), list("abcxdefgh"), [], ["b"]]
+    found = phrase_mentions(
+        spark.createDataFrame(list(enumerate(lines)), "line int, tokens array<string>"),
+        spark.createDataFrame([(p,) for p in phrases * 2], "tokens array<string>"),
+        ["line"],
+    )
+    expected = {(" ".join(p), i, n) for p in phrases if p for i, words in enumerate(lines) if (n := places(words, p))}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_movie_mentions_equal_plain_search(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    lines = []
+    for row in distinct_records(table_rows(f"{folder}/text_log.parquet")):
+        if row["value"] is not None:
+            lines.append((" " + " ".join(t for t in python_tokens(row["value"].decode("utf-8", "replace")) if t) + " ", row["timestamp"]))
+    titles = movies.decoded_latest_movies(spark, folder).where("m.error IS NULL AND length(key) = 8").select("key", "m.title").collect()
+    expected = {}
+    for key, title in titles:
+        phrase = [t for t in python_tokens(title) if t]
+        joined = f" {' '.join(phrase)} "
+        held = [(places(line.split(), phrase), time) for line, time in lines if joined in line] if phrase else []
+        if held:
+            times = [time for _, time in held]
+            expected[int.from_bytes(key, "big", signed=True)] = (title, len(held), sum(n for n, _ in held), min(times), max(times))
+    found = movies.movie_mentions_in_text(spark, folder).select(
+        "movie_key", "title", "lines", "mentions", F.unix_micros("first_time"), F.unix_micros("last_time")
+    ).collect()
+    micros = lambda time: round(time.timestamp() * 1_000_000)
+    assert {row[0]: tuple(row)[1:] for row in found} == {k: (*v[:3], micros(v[3]), micros(v[4])) for k, v in expected.items()}
+    assert len(found) == len(expected)
