@@ -42,7 +42,7 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
     Rows with the same id stay or go together, and so do all rows without one.
     """
     ids = kept.select(F.col("doc_id").alias("kept_id")).hint("shuffle_hash")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 STAGES = [

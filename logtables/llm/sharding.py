@@ -116,11 +116,15 @@ def with_slots(rows: DataFrame, shard_col: str = "shard", id_col: str = "doc_id"
     Rows are numbered within blocks by a hash of the id, and each block starts where the one
     before it ends, so that a shard of any size is numbered by many tasks.
     """
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(1 + rows.count() // SLOT_ROWS)))
-    sizes = rows.groupBy(shard_col, "block").agg(F.count("*").alias("rows"))
-    before = Window.partitionBy(shard_col).orderBy("block")
-    starts = sizes.select(shard_col, "block", (F.sum("rows").over(before) - F.col("rows")).alias("start"))
-    own = F.row_number().over(Window.partitionBy(shard_col, "block").orderBy(id_col))
-    return rows.withColumn("own", own - 1).join(starts, [shard_col, "block"]).select(
-        *(c for c in rows.columns if c != "block"), (F.col("start") + F.col("own")).alias(slot_col)
+    blocks = F.lit(1 + rows.count() // SLOT_ROWS)
+    held = rows.select(
+        F.struct("*").alias("row"), F.col(shard_col).alias("shard"), F.col(id_col).alias("id"),
+        F.pmod(F.xxhash64(id_col), blocks).alias("block"),
+    )
+    sizes = held.groupBy("shard", "block").agg(F.count("*").alias("rows"))
+    before = Window.partitionBy("shard").orderBy("block")
+    starts = sizes.select("shard", "block", (F.sum("rows").over(before) - F.col("rows")).alias("start"))
+    own = F.row_number().over(Window.partitionBy("shard", "block").orderBy("id"))
+    return held.withColumn("own", own - 1).join(starts, ["shard", "block"]).select(
+        "row.*", (F.col("start") + F.col("own")).alias(slot_col)
     )

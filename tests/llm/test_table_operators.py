@@ -186,3 +186,19 @@ def test_rows_without_an_id_are_kept(spark):
         docs = stage(spark, docs, "")
     left = {row["text"] for row in docs.collect()}
     assert {"one  two", "longer text  here", "alone in the world"} <= left
+
+
+def test_extra_columns_may_have_any_name(spark):
+    clashing = ["id", "row", "block", "own", "start", "slot_", "kept_id", "keep_id", "kept", "component_id", "fingerprint", "size"]
+    docs = spark.range(12).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("some words of document "), F.col("id")).alias("text"),
+        F.lit("xa").alias("lang"), F.lit("s").alias("source"), *(F.col("id").alias(name) for name in clashing if name != "id"), "id",
+    )
+    columns, kept = docs.columns, docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, "")
+        assert kept.columns == columns
+    assert 1 <= kept.count() <= 12
+    numbered = sharding.with_slots(docs.withColumn("shard", F.lit(0)))
+    assert numbered.columns == [*columns, "shard", "slot"]
+    assert sorted(row["slot"] for row in numbered.collect()) == list(range(12))
