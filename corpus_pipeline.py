@@ -16,9 +16,9 @@ from logtables.sources.envelope import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter; all others are in one of the languages learned."""
+    """Drop documents without a letter, which are in no language. All others stay, whatever was learned."""
     found = language.language_of(spark, F.col("text"), language.fit_languages(docs))
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    return docs.where(found["has_letter"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

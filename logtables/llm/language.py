@@ -199,11 +199,19 @@ class _Labeller:
         return pooled[:, :-1] / np.maximum(pooled[:, -1:], 1)
 
 
+def excerpt(text: Column, chars: int, draw: Column) -> Column:
+    """A text of up to ``chars`` characters whole; of a longer one, as many from a place that ``draw`` picks."""
+    start = F.pmod(draw, F.greatest(F.length(text) - chars + 1, F.lit(1)))
+    return F.substring(text, start.cast("int") + 1, F.lit(chars))
+
+
 def training_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, limit: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """At most ``limit`` labelled documents of up to ``max_chars`` characters, chosen by a hash of the id."""
-    usable = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars))
+    """At most ``limit`` labelled documents, chosen by a hash of id and text; of long ones, ``max_chars`` characters."""
+    usable = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     share = max(1, -(-usable.count() * 10 // (9 * limit)))
-    chosen = usable.where(F.pmod(F.xxhash64(id_col), F.lit(share)) == 0).select(text_col, label_col).limit(limit).toArrow()
+    draw = F.xxhash64(id_col, text_col)
+    text = excerpt(F.col(text_col), max_chars, F.xxhash64(text_col))
+    chosen = usable.where(F.pmod(draw, F.lit(share)) == 0).select(text, label_col).limit(limit).toArrow()
     return chosen[0].to_pylist(), chosen[1].to_pylist()
 
 
@@ -216,24 +224,28 @@ def fit_languages(
 
 
 def language_of(spark: SparkSession, text: Column, network: Network) -> Column:
-    """``struct<lang_pred, score>`` of a text column, from whole texts alone.
+    """``struct<lang_pred, score, has_letter>`` of a text column, from whole texts alone.
 
     ``score`` is the mean probability of the predicted language over the text's letters. Null
-    texts and texts without a letter get ``und`` and 0; of equal languages the first in order wins.
+    texts and texts without a letter get ``und`` and 0, and so do all texts if the network knows no
+    language; ``has_letter`` tells them apart. Of equal languages the first in order wins.
     """
     shared = spark.sparkContext.broadcast(network)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf("struct<lang_pred:string,score:double,has_letter:boolean>")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         labeller = _Labeller(shared.value)
         names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch in batches:
-            found = [labeller.label(texts) for texts in chunks(batch.to_pylist())] if len(names) > 1 else []
+            texts = batch.to_pylist()
+            found = [labeller.label(part) for part in chunks(texts)] if len(names) > 1 else []
             pooled = np.concatenate(found) if found else np.zeros((len(batch), 1))
             score = pooled.max(axis=1)
             best = np.where(score > 0, pooled.argmax(axis=1), len(names) - 1)
+            letters = [LETTERS.search(text or "") is not None for text in texts]
             yield pa.StructArray.from_arrays(
-                [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0), pa.float64())], ["lang_pred", "score"]
+                [pa.array(names[best], pa.string()), pa.array(np.minimum(score, 1.0), pa.float64()), pa.array(letters, pa.bool_())],
+                ["lang_pred", "score", "has_letter"],
             )
 
     return identify(text.cast("string"))
@@ -242,4 +254,4 @@ def language_of(spark: SparkSession, text: Column, network: Network) -> Column:
 def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, lang_pred, score)`` for every document; see ``language_of``."""
     found = language_of(docs.sparkSession, F.col(text_col), network)
-    return docs.select(id_col, found.alias("found")).select(id_col, "found.*")
+    return docs.select(id_col, found.alias("found")).select(id_col, "found.lang_pred", "found.score")

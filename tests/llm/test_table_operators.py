@@ -164,6 +164,12 @@ def test_pipeline_keeps_one_document_of_each_group(spark, data_dir, tables):
     assert {row[0] for row in packed.select("doc_id").collect()} == left
 
 
+def test_language_stage_drops_only_documents_without_a_letter(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "12 34"), (3, None), (4, "漢字")], "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(row["doc_id"] for row in kept.collect()) == [1, 4]
+
+
 def test_rows_without_an_id_are_kept(spark):
     texts = ["one two", "one  two", "longer text here", "longer text  here", None, "alone in the world"]
     ids = [1, None, 2, 2, None, None]

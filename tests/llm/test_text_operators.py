@@ -165,6 +165,14 @@ def test_languages_of_held_out_documents(spark):
         assert (row["lang_pred"] == "und") == (not any(c.isalpha() for c in text or ""))
 
 
+def test_languages_are_learned_from_long_documents_and_without_ids(spark):
+    books = table(spark, ["kato miru " * 1000, "schein berung " * 1000], {0: "xa", 1: "xb"})
+    texts, labels = language.training_sample(books, "doc_id", "text", "lang", 2000, 4000)
+    assert sorted(labels) == ["xa", "xb"] and {len(text) for text in texts} == {4000}
+    nameless = spark.range(3000).selectExpr("CAST(NULL AS bigint) AS doc_id", "concat('word ', id) AS text", "'xa' AS lang")
+    assert len(language.training_sample(nameless, "doc_id", "text", "lang", 2000, 4000)[0]) > 1000
+
+
 def test_empty_tables(spark, model_path):
     empty = table(spark, [])
     network = language.fit_languages(empty)
