@@ -124,7 +124,10 @@ class _File(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    """One partition per archive. Predicates on header columns are tested before payloads are read."""
+    """One partition per archive. Predicates on header columns are tested before payloads are read.
+
+    Files whose name begins with ``_`` are not committed: a task that was lost may have left them.
+    """
 
     def __init__(self, path: str, payloads: bool):
         self._path, self._payloads = path, payloads
@@ -142,7 +145,8 @@ class WarcReader(DataSourceReader):
         system, path = _open(self._path)
         files = system.get_file_info(fs.FileSelector(path)) if system.get_file_info(path).type == fs.FileType.Directory else [system.get_file_info(path)]
         scheme = self._path[: len(self._path) - len(path)] if self._path.endswith(path) else ""
-        return [_File(scheme + x.path) for x in sorted(files, key=lambda x: -(x.size or 0)) if x.path.endswith(".warc.gz")]
+        archives = [x for x in files if x.path.endswith(".warc.gz") and not x.base_name.startswith("_")]
+        return [_File(scheme + x.path) for x in sorted(archives, key=lambda x: -(x.size or 0))]
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
         system, path = _open(partition.path)

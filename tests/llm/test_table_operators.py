@@ -148,6 +148,15 @@ def test_archives_of_other_writers_are_read(spark, scratch):
     assert {row["payload_bytes"] for row in found} == {70_000}
 
 
+def test_archives_that_were_not_committed_are_passed_over(spark, scratch):
+    warc.register(spark)
+    record = warc.pack_record({"WARC-Type": "resource"}, b"page" * 500)
+    for name, content in (("whole.warc.gz", record), ("_left.warc.gz", record + record[:-20])):  # cut off for the test
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(content)
+    assert [bytes(row["payload"]) for row in spark.read.format("warc").load(scratch).collect()] == [b"page" * 500]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_pipeline_keeps_one_document_of_each_group(spark, data_dir, tables):
     folder = os.path.join(data_dir, tables)
