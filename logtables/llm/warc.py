@@ -1,7 +1,8 @@
 """WARC archives as a Spark data source: ``spark.read.format("warc")`` and ``df.write.format("warc")``.
 
-Each record is a gzip member of its own. Its gzip header names the member's length, so a reader can
-pass over records without inflating them, and archives without that note are read all the same.
+Each record is written as a gzip member of its own. Its gzip header names the member's length, so a
+reader can pass over records without inflating them. Archives without that note, with many records in
+a member or without compression are read all the same.
 Call ``register(spark)`` once per session before using the source.
 """
 
@@ -54,39 +55,49 @@ def pack_record(headers: dict[str, str], payload: bytes) -> bytes:
 
 
 class Archive:
-    """Reads one archive record by record: headers first, the payload only on demand."""
+    """Reads one archive record by record: headers first, the payload only on demand.
+
+    A gzip member may hold one record or many. A plain archive is read like a single member.
+    """
 
     def __init__(self, file: BinaryIO):
         self._file = file
-        self._held = b""  # the file from the current member on, as far as it has been read
-        self._inflate: zlib._Decompress | None = None
+        self._held = b""  # read from the file, and not inflated yet
+        self._inflate: zlib._Decompress | None = None  # none for a plain archive
+        self._ended = True  # whether the current member has been inflated to its end
+        self._content = b""  # inflated, and not returned yet
+        self._left = 0  # bytes of the current payload that are still to come
+        self._size = self._full = 0  # the member's noted lengths, compressed and full; no size if it holds more records
+        self._used = 0  # compressed bytes of the member that have been inflated
 
     def next_headers(self) -> dict[str, str] | None:
         """The headers of the next record, or None at the end."""
-        if self._inflate is not None:
-            self._pass_over()
-        if not self._hold(20):
-            return None
-        noted = self._held[3] & 4 and self._held[12:14] == _SKIP
-        self._size = struct.unpack_from("<I", self._held, 16)[0] if noted else 0
-        self._inflate, self._given, self._content = zlib.decompressobj(31), 0, b""
+        self._pass_over()
+        while not self._more_records():
+            if not self._next_member():
+                return None
         while b"\r\n\r\n" not in self._content and self._grow(1 << 12):
             pass
+        if not self._content.startswith(b"WARC/"):
+            raise ValueError("no record begins where the one before it ends")
         head, _, self._content = self._content.partition(b"\r\n\r\n")
         pairs = (line.split(":", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ":" in line)
-        return {name.strip(): value.strip() for name, value in pairs}
-
-    def payload(self, size: int) -> bytes:
-        """The current record's payload of ``size`` bytes."""
-        parts, length = [self._content], len(self._content)
-        while length < size:
-            self._content = b""
-            if not self._grow():
-                break
-            parts.append(self._content)
-            length += len(self._content)
-        self._content = b""
-        return b"".join(parts)[:size]
+        headers = {name.strip(): value.strip() for name, value in pairs}
+        self._left = int(headers.get("Content-Length", 0))
+        if len(head) + self._left + 8 & 0xFFFFFFFF != self._full:
+            self._size = 0
+        return headers
+
+    def payload(self) -> bytes:
+        """The current record's payload."""
+        return b"".join(self._rest())
+
+    def _rest(self) -> Iterator[bytes]:
+        """What is still to come of the current payload, part by part."""
+        while self._left and (self._content or self._grow()):
+            part, self._content = self._content[: self._left], self._content[self._left :]
+            self._left -= len(part)
+            yield part
 
     def _hold(self, size: int) -> bool:
         """Read on until ``size`` bytes are held; false if the file has fewer."""
@@ -97,25 +108,44 @@ class Archive:
             self._held += data
         return True
 
-    def _grow(self, limit: int = 0) -> bool:
-        """Inflate some more of the current record, up to ``limit`` bytes if there is one."""
-        data = self._inflate.unconsumed_tail
-        if self._inflate.eof or not data and not self._hold(self._given + 1):
+    def _grow(self, limit: int = 1 << 20) -> bool:
+        """Inflate up to ``limit`` more bytes of the current member; false at its end."""
+        if self._ended or not self._hold(1):
             return False
-        if not data:
-            data, self._given = self._held[self._given :], len(self._held)
-        self._content += self._inflate.decompress(data, limit)
+        if self._inflate is None:
+            self._content, self._held = self._content + self._held, b""
+            return True
+        before = len(self._held)
+        self._content += self._inflate.decompress(self._held, limit)
+        self._ended = self._inflate.eof
+        self._held = self._inflate.unused_data if self._ended else self._inflate.unconsumed_tail
+        self._used += before - len(self._held)
         return True
 
     def _pass_over(self) -> None:
-        """Go to the next member: by the noted length, or else by inflating this one to its end."""
-        if self._size:
-            self._hold(self._size)
-            self._held = self._held[self._size :]
-            return
-        while self._grow():
-            self._content = b""
-        self._held = self._inflate.unused_data
+        """Leave the current record: by the member's noted length, or else by its payload's length."""
+        if self._size and not self._ended:
+            self._hold(self._size - self._used)
+            self._held, self._content, self._ended = self._held[self._size - self._used :], b"", True
+        for _ in self._rest():
+            pass
+
+    def _more_records(self) -> bool:
+        """Pass over the blank lines after a record; false if the member ends with them."""
+        while not (self._content[:1].strip(b"\r\n")):
+            self._content = self._content.lstrip(b"\r\n")
+            if not self._content and not self._grow(1 << 12):
+                return False
+        return True
+
+    def _next_member(self) -> bool:
+        if not self._hold(20):
+            return False
+        zipped = self._held.startswith(b"\x1f\x8b")
+        noted = zipped and self._held[3] & 4 and self._held[12:14] == _SKIP
+        self._size, self._full = struct.unpack_from("<II", self._held, 16) if noted and self._hold(24) else (0, 0)
+        self._inflate, self._ended, self._used = zlib.decompressobj(31) if zipped else None, False, 0
+        return True
 
 
 class _File(InputPartition):
@@ -126,7 +156,8 @@ class _File(InputPartition):
 class WarcReader(DataSourceReader):
     """One partition per archive. Predicates on header columns are tested before payloads are read.
 
-    Files whose name begins with ``_`` are not committed: a task that was lost may have left them.
+    A folder's archives are the ``.warc.gz`` and ``.warc`` files in it and in its subfolders. Files whose
+    name begins with ``_`` are not committed: a task that was lost may have left them.
     """
 
     def __init__(self, path: str, payloads: bool):
@@ -143,9 +174,12 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = _open(self._path)
-        files = system.get_file_info(fs.FileSelector(path)) if system.get_file_info(path).type == fs.FileType.Directory else [system.get_file_info(path)]
+        archives = [system.get_file_info(path)]
+        if archives[0].type == fs.FileType.Directory:
+            inside = system.get_file_info(fs.FileSelector(path, recursive=True))
+            named = [x for x in inside if x.path.endswith((".warc.gz", ".warc")) and not x.base_name.startswith("_")]
+            archives = [x for x in named if x.type == fs.FileType.File]
         scheme = self._path[: len(self._path) - len(path)] if self._path.endswith(path) else ""
-        archives = [x for x in files if x.path.endswith(".warc.gz") and not x.base_name.startswith("_")]
         return [_File(scheme + x.path) for x in sorted(archives, key=lambda x: -(x.size or 0))]
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
@@ -157,7 +191,7 @@ class WarcReader(DataSourceReader):
                 length = int(headers.get("Content-Length", 0))
                 row["payload_bytes"] = int(row["payload_bytes"] or length)
                 if all(row[column] in values for column, values in self._wanted):
-                    payload = archive.payload(length) if self._payloads else None
+                    payload = archive.payload() if self._payloads else None
                     rows.append(row | {"headers": list(headers.items()), "payload": payload})
                     size += len(payload or b"") + 512
                 if size > _BATCH_BYTES:

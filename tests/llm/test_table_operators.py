@@ -148,6 +148,19 @@ def test_archives_of_other_writers_are_read(spark, scratch):
     assert {row["payload_bytes"] for row in found} == {70_000}
 
 
+def test_every_record_of_plain_nested_and_single_member_archives_is_read(spark, scratch):
+    warc.register(spark)
+    bodies = [b"", b"\r\n\r\n", b"1" * 70_000, b"WARC/1.0\r\n", b"2" * 3_000_000, b"3"]
+    content = b"".join(b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(x) + x + b"\r\n\r\n" for x in bodies)
+    os.makedirs(os.path.join(scratch, "a", "b"))
+    for name, data in (("one.warc.gz", gzip.compress(content)), ("a/plain.warc", content), ("a/b/two.warc.gz", gzip.compress(content) * 2)):
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(data)
+    read = spark.read.format("warc")
+    assert sorted(bytes(row["payload"]) for row in read.load(scratch).collect()) == sorted(bodies * 4)
+    assert read.option("payloads", "false").load(scratch).count() == 4 * len(bodies)
+
+
 def test_archives_that_were_not_committed_are_passed_over(spark, scratch):
     warc.register(spark)
     record = warc.pack_record({"WARC-Type": "resource"}, b"page" * 500)
