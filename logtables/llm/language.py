@@ -23,6 +23,8 @@ UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 #: A longer run of letters is read in pieces of so many bytes.
 RUN_BYTES = 32
+#: Places that each language has in a training sample, however many languages there are.
+LEAST_DOCUMENTS = 50
 
 
 class Direction(NamedTuple):
@@ -206,13 +208,22 @@ def excerpt(text: Column, chars: int, draw: Column) -> Column:
 
 
 def training_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str, limit: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """At most ``limit`` labelled documents, chosen by a hash of id and text; of long ones, ``max_chars`` characters."""
+    """Labelled documents of every language; of long ones, ``max_chars`` characters.
+
+    The languages share ``limit`` documents evenly, but each has room for ``LEAST_DOCUMENTS``. A hash
+    of id and text deals a language's documents to its places, and the smallest hash takes the place.
+    """
     usable = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = max(1, -(-usable.count() * 10 // (9 * limit)))
-    draw = F.xxhash64(id_col, text_col)
-    text = excerpt(F.col(text_col), max_chars, F.xxhash64(text_col))
-    chosen = usable.where(F.pmod(draw, F.lit(share)) == 0).select(text, label_col).limit(limit).toArrow()
-    return chosen[0].to_pylist(), chosen[1].to_pylist()
+    places = max(LEAST_DOCUMENTS, limit // max(1, usable.select(label_col).distinct().count()))
+    drawn = usable.select(
+        F.col(label_col).alias("label"), F.xxhash64(id_col, text_col).alias("draw"),
+        excerpt(F.col(text_col), max_chars, F.xxhash64(text_col)).alias("text"),
+    )
+    # One row per place: a broadcast bounded by the number of languages.
+    taken = drawn.groupBy("label", F.pmod("draw", F.lit(places)).alias("place")).agg(F.min("draw").alias("draw")).drop("place")
+    chosen = drawn.join(F.broadcast(taken), ["label", "draw"], "left_semi").dropDuplicates(["label", "draw"])
+    found = chosen.orderBy("label", "draw").select("text", "label").toArrow()
+    return found[0].to_pylist(), found[1].to_pylist()
 
 
 def fit_languages(

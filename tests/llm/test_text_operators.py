@@ -173,6 +173,15 @@ def test_languages_are_learned_from_long_documents_and_without_ids(spark):
     assert len(language.training_sample(nameless, "doc_id", "text", "lang", 2000, 4000)[0]) > 1000
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('word ', id) AS text", "if(id % 5000 = 7, concat('x', id), 'en') AS lang")
+    texts, labels = language.training_sample(docs, "doc_id", "text", "lang", 2000, 4000)
+    assert set(labels) == {"en", "x7", "x5007", "x10007", "x15007"}
+    assert len(texts) == 404
+    copies = docs.selectExpr("CAST(NULL AS bigint) AS doc_id", "'word' AS text", "'en' AS lang")
+    assert language.training_sample(copies, "doc_id", "text", "lang", 2000, 4000) == (["word"], ["en"])
+
+
 def test_empty_tables(spark, model_path):
     empty = table(spark, [])
     network = language.fit_languages(empty)
