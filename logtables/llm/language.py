@@ -131,6 +131,12 @@ def runs_of(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
+def pieces_of(run: str) -> list[bytes]:
+    """A run of letters in the pieces that the network reads."""
+    octets = run.encode("utf-8", "replace")
+    return [octets[at : at + RUN_BYTES] for at in range(0, len(octets), RUN_BYTES)]
+
+
 def train(texts: list[str], labels: list[str], hidden: int = 16, steps: int = 400, rows: int = 256, seed: int = 7) -> Network:
     """Fit a network on labelled texts with Adam; every language gets the same weight."""
     languages = sorted(set(labels))
@@ -138,8 +144,8 @@ def train(texts: list[str], labels: list[str], hidden: int = 16, steps: int = 40
     by_length: dict[int, list[list[bytes]]] = {}
     for text, label in zip(texts, labels):
         for run in runs_of(text):
-            octets = run.encode("utf-8", "replace")[:RUN_BYTES]
-            by_length.setdefault(len(octets), [[] for _ in languages])[languages.index(label)].append(octets)
+            for piece in pieces_of(run):
+                by_length.setdefault(len(piece), [[] for _ in languages])[languages.index(label)].append(piece)
     if not by_length:
         return network
     rng = np.random.default_rng(seed)
@@ -175,9 +181,7 @@ class _Labeller:
         """Store each run's summed byte probabilities and its number of bytes."""
         pieces: dict[int, tuple[list[int], list[bytes]]] = {}
         for row, run in enumerate(runs):
-            octets = run.encode("utf-8", "replace")
-            for at in range(0, len(octets), RUN_BYTES):
-                piece = octets[at : at + RUN_BYTES]
+            for piece in pieces_of(run):
                 rows, held = pieces.setdefault(len(piece), ([], []))
                 rows.append(row)
                 held.append(piece)

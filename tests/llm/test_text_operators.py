@@ -173,6 +173,14 @@ def test_languages_are_learned_from_long_documents_and_without_ids(spark):
     assert len(language.training_sample(nameless, "doc_id", "text", "lang", 2000, 4000)[0]) > 1000
 
 
+def test_long_runs_are_learned_to_their_end(monkeypatch):
+    seen = set()
+    slopes = language.gradients
+    monkeypatch.setattr(language, "gradients", lambda network, octets, labels: seen.update(octets.ravel().tolist()) or slopes(network, octets, labels))
+    language.train(["a" * 32 + "b" * 32 + "c" * 32, "d" * 32], ["xa", "xb"], steps=50)
+    assert bytes(sorted(seen)) == b"abcd"
+
+
 def test_rare_languages_are_learned(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('word ', id) AS text", "if(id % 5000 = 7, concat('x', id), 'en') AS lang")
     texts, labels = language.training_sample(docs, "doc_id", "text", "lang", 2000, 4000)
