@@ -3,7 +3,8 @@
 The encoder keeps an agenda of adjacent symbol pairs ordered by score, and merges the best pair,
 leftmost first, until no pair forms a piece. No piece holds a space mark after another character,
 and none holds a line feed, so a text can be cut there and each part encoded on its own. A task
-encodes every different part once and has the sentencepiece library confirm it, batch by batch.
+encodes every different part once and has the sentencepiece library confirm it, batch by batch. The
+library also confirms every decoded text.
 """
 
 from __future__ import annotations
@@ -186,6 +187,14 @@ class PieceModel:
         first = next((int(i) for i in ids if i not in self.controls), None)
         return first is not None and self.library.id_to_piece(first)[0] == SPACE
 
+    def decode_confirmed(self, lists: pa.ListArray) -> list[str | None]:
+        """``decode_all``, with every text compared with the library's."""
+        texts = self.decode_all(lists)
+        theirs = iter(self.library.decode([ids for ids in lists.to_pylist() if ids is not None], num_threads=1))
+        if any(text is not None and text != next(theirs) for text in texts):
+            raise ValueError("the sentencepiece library decodes a text differently")
+        return texts
+
     def decode_all(self, lists: pa.ListArray) -> list[str | None]:
         """``decode`` for a whole batch: surfaces are gathered at once and cut into texts."""
         offsets = lists.offsets.to_numpy()
@@ -234,12 +243,17 @@ class _Encoder:
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(merged), np.int32, sizes.sum())])
 
     def _confirm(self, parts: list[str], merged: list[list[int]]) -> None:
-        """Compare with the library, which puts a space mark in front of any text itself."""
-        own = [i for i, part in enumerate(parts) if part[0] == SPACE and len(part) > 1]
-        theirs = self.model.library.encode([parts[i][1:].replace(SPACE, " ") for i in own], num_threads=1)
-        for i, ids in zip(own, theirs):
-            if ids != merged[i]:
-                raise ValueError(f"the sentencepiece library encodes {parts[i]!r} differently")
+        """Compare with the library, which puts a space mark in front of any text itself.
+
+        Parts without a mark in front, and single marks, are given to it behind a part whose ids are known.
+        """
+        library = self.model.library
+        known = {lead: library.encode(lead) for lead in ("", "\n", "a")}
+        leads = ["a" if part[0] == "\n" else "" if part[0] == SPACE and len(part) > 1 else "\n" for part in parts]
+        texts = [lead + (part if lead else part[1:]).replace(SPACE, " ") for lead, part in zip(leads, parts)]
+        for part, lead, ids, theirs in zip(parts, leads, merged, library.encode(texts, num_threads=1)):
+            if theirs != known[lead] + ids:
+                raise ValueError(f"the sentencepiece library encodes {part!r} differently")
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another with an end id after each text, and the number per text."""
@@ -281,7 +295,7 @@ def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:
         model = PieceModel(serialized.value)
         for batch in batches:
             parts = (batch.slice(at, _DECODED_ROWS) for at in range(0, len(batch), _DECODED_ROWS))
-            yield pa.array([text for part in parts for text in model.decode_all(part)], pa.string())
+            yield pa.array([text for part in parts for text in model.decode_confirmed(part)], pa.string())
 
     return decode(ids)
 

@@ -107,6 +107,24 @@ def test_decoding_any_ids_equals_the_library(model_path):
     assert model.decode_all(pa.array([*lists, None], pa.list_(pa.int32()))) == [*map(model.library.decode, lists), None]
 
 
+def test_every_kind_of_part_is_confirmed_by_the_library(model_path):
+    import pyarrow as pa
+
+    model = pieces.PieceModel(open(model_path, "rb").read())
+    encoder = pieces._Encoder(model)
+    parts = ["\n", "\n\n\n", "word", "漢", pieces.SPACE, pieces.SPACE * 3, f"{pieces.SPACE}word"]
+    merged = [model.merge(part) for part in parts]
+    encoder._confirm(parts, merged)
+    for part, ids in zip(parts, merged):
+        with pytest.raises(ValueError):
+            encoder._confirm([part], [[*ids, 300]])
+    lists = pa.array([merged[2], None, merged[6], []], pa.list_(pa.int32()))
+    assert model.decode_confirmed(lists) == ["word", None, "word", ""]
+    model.surfaces[merged[2][0]] = b"other"
+    with pytest.raises(ValueError):
+        model.decode_confirmed(lists)
+
+
 def test_parts_merge_alike_alone_and_together(model_path):
     model = pieces.PieceModel(open(model_path, "rb").read())
     rng = random.Random(7)
