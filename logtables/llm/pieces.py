@@ -190,7 +190,10 @@ class PieceModel:
     def decode_confirmed(self, lists: pa.ListArray) -> list[str | None]:
         """``decode_all``, with every text compared with the library's."""
         texts = self.decode_all(lists)
-        theirs = iter(self.library.decode([ids for ids in lists.to_pylist() if ids is not None], num_threads=1))
+        filled = lists.drop_null()
+        ids = filled.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = (filled.offsets.to_numpy() - filled.offsets[0].as_py()).tolist()
+        theirs = iter(self.library.decode([ids[a:b] for a, b in zip(ends, ends[1:])], num_threads=1))
         if any(text is not None and text != next(theirs) for text in texts):
             raise ValueError("the sentencepiece library decodes a text differently")
         return texts
