@@ -1,5 +1,5 @@
-"""Streaming jobs: each reads its logs as streams, runs to the end of the available input
-with a checkpoint, and returns a batch read of what its sink holds.
+"""Streaming jobs: each reads its logs as streams, with a checkpoint, and returns a batch read of
+what its sink holds.
 
 A job's checkpoint and sink live in a fresh folder under the work root; running a job
 function again on the same folder (see the ``*_into`` functions) resumes from the
@@ -11,40 +11,55 @@ take any streaming DataFrames with the log columns and return the running query
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logtables.functions.keys import long_to_bytes, utf8_bytes
 from logtables.functions.time import floor_time, utc_date
 from logtables.operators import enrichment as en
+from logtables.operators.asof import snapshot_join
 from logtables.operators.changelog import changelog_versions, with_effective_time
+from logtables.operators.offsets import seen_offsets, unseen_records
+from logtables.plans.enrichment import RATED_TOPIC
+from logtables.plans.movies import movie_log
 from logtables.plans.outputs import ACCEPTED, QUARANTINED
 from logtables.session import new_work_dir
 from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
-from logtables.streaming.enrichment import live_join
-from logtables.streaming.sinks import current_rows, read_changelog, run_append, run_changelog
-
+from logtables.streaming.arrivals import hold_back, let_in, read_arrivals
+from logtables.streaming.enrichment import run_live_join
+from logtables.streaming.sinks import TO_THE_END, StoredChanges, read_appended, run_batches, write_batch
 
-TO_THE_END = {"availableNow": True}
 CONTINUOUS = {"processingTime": "0 seconds"}
+COUNT_TOPIC = "streams-wordcount-output"
+RATED_COLUMNS = ["key", "value", "timestamp", "rating_partition", "rating_offset"]
+
+_PAYLOADS = "error string, key binary, value binary, movie_value binary, outcome string"
+#: What the typed enrichment writes. Only rows set aside keep their key and payloads.
+TYPED_ROWS = (
+    "rating_partition int, rating_offset bigint, rating_time timestamp, movie_key bigint, id bigint, title string, "
+    f"release_year int, rating double, version_offset bigint, {_PAYLOADS}"
+)
+#: What the encoded enrichment writes: rated-movie records, or both payloads of a pair set aside.
+ENCODED_ROWS = (
+    "key binary, value binary, timestamp timestamp, rating_partition int, rating_offset bigint, error string, "
+    "movie_value binary, outcome string"
+)
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     return read_log_stream(spark, table_path(base_dir, name), max_files_per_trigger=max_files)
 
 
-def _run_changelog_job(updates: DataFrame, root: str, trigger: dict | None = None) -> None:
-    query = run_changelog(updates, f"{root}/changelog", f"{root}/checkpoint", trigger)
-    query.awaitTermination()
-
-
 def latest_movie_table_stream_into(spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None) -> DataFrame:
     """Run the latest-table stream into ``root``; returns the current table it published."""
     updates = agg.latest_table_updates(_stream(spark, base_dir, "movie_log"))
-    _run_changelog_job(updates, root, trigger)
-    changes = read_changelog(spark, f"{root}/changelog", updates.schema)
-    return current_rows(changes, ["key"], drop_nulls_in="value")
+    table = StoredChanges(spark, f"{root}/changelog", updates.schema, ["key"])
+    run_batches(updates, table.write, f"{root}/checkpoint", trigger, mode="update").awaitTermination()
+    return table.rows().where(F.col("value").isNotNull())
 
 
 def latest_movie_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,25 +75,46 @@ def latest_movie_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_word_count(text_log: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start counting the words of a streaming text log into ``root/changelog``.
+    """Start counting the words of a streaming text log; :func:`published_word_counts` reads the counts.
 
     Without a trigger, micro-batches follow each other until the query is stopped. Started again
     on the same ``root``, it goes on where it stopped.
     """
-    updates = agg.word_count_updates(text_log)
-    return run_changelog(updates, f"{root}/changelog", f"{root}/checkpoint", trigger or CONTINUOUS)
+    return agg.run_totals(text_log, agg.word_counts, ["word"], root, trigger or CONTINUOUS)
+
+
+def published_word_counts(text_log: DataFrame, root: str) -> StoredChanges:
+    """The word counts that :func:`start_word_count` publishes, as a changelog and as a table."""
+    return agg.stored_totals(text_log, agg.word_counts, ["word"], root)
 
 
 def start_rating_enrichment(
-    movie_log: DataFrame, rating_log: DataFrame, root: str, trigger: dict | None = None
+    movie_log: DataFrame, rating_log: DataFrame, root: str, trigger: dict | None = None, typed: bool = False, **join
 ) -> StreamingQuery:
-    """Start enriching streaming ratings with the movie table as it changes, into ``root/sink``.
+    """Start enriching streaming ratings with the movie table as it changes.
 
-    Without a trigger, micro-batches follow each other until the query is stopped. Matched pairs
-    that do not decode are set aside: ``read_quarantined(spark, f"{root}/sink")``.
+    Without a trigger, micro-batches follow each other until the query is stopped. The results are
+    rated-movie records, or ``typed`` columns; :func:`enriched_ratings` reads them. Matched pairs that
+    do not decode are set aside: ``read_quarantined(spark, f"{root}/sink")``. More options go to the
+    live join: ``seed``, ``key_rows``.
     """
-    rows = _outcome(en.rated_movie_records(_live_rows(movie_log, rating_log)))
-    return run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger or CONTINUOUS, partition_by=["outcome"])
+    finish = en.with_rejected_bytes if typed else en.rated_movie_records
+
+    def write(matches: DataFrame, batch_id: int) -> None:
+        _write_enriched(finish(en.typed_rows(en.decode_pairs(matches))), root, batch_id)
+
+    return run_live_join(movie_log, rating_log, root, write, trigger or CONTINUOUS, **join)
+
+
+def _write_enriched(rows: DataFrame, root: str, batch_id: int) -> None:
+    outcome = F.when(F.col("error").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    write_batch(rows.withColumn("outcome", outcome), f"{root}/sink", batch_id, ["outcome"])
+
+
+def enriched_ratings(spark: SparkSession, root: str, typed: bool = False) -> DataFrame:
+    """The rows that an enrichment stream has written to ``root``, without those set aside."""
+    rows = read_appended(spark, f"{root}/sink", TYPED_ROWS if typed else ENCODED_ROWS).where(F.col("outcome") == ACCEPTED)
+    return rows.select(*(en.ENRICHED_COLUMNS if typed else RATED_COLUMNS))
 
 
 def word_count_stream_into(
@@ -87,8 +123,7 @@ def word_count_stream_into(
     """Run the streaming word count into ``root``; returns each word's last published count."""
     lines = _stream(spark, base_dir, "text_log", max_files)
     start_word_count(lines, root, trigger or TO_THE_END).awaitTermination()
-    changes = read_changelog(spark, f"{root}/changelog", agg.word_count_updates(lines).schema)
-    return current_rows(changes, ["word"])
+    return published_word_counts(lines, root).rows()
 
 
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,92 +131,76 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_count_stream_into(spark, base_dir, new_work_dir(spark, "word-count-stream"))
 
 
+def _totals(spark: SparkSession, log: DataFrame, totals: Callable, keys: list[str], name: str) -> DataFrame:
+    root = new_work_dir(spark, name)
+    agg.run_totals(log, totals, keys, root).awaitTermination()
+    return agg.stored_totals(log, totals, keys, root).rows()
+
+
 def word_count_windowed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words counted per UTC hour of event time over the text log read as a stream.
 
     No watermark: a late line still counts in its hour, however late it arrives.
     """
-    root = new_work_dir(spark, "word-count-windowed")
-    updates = agg.windowed_word_count_updates(_stream(spark, base_dir, "text_log"))
-    _run_changelog_job(updates, root)
-    changes = read_changelog(spark, f"{root}/changelog", updates.schema)
-    return current_rows(changes, ["window_start", "word"])
+    keys = ["window_start", "word"]
+    return _totals(spark, _stream(spark, base_dir, "text_log"), agg.windowed_word_counts, keys, "word-count-windowed")
 
 
 def rating_counts_windowed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each movie's valid ratings per ten-minute window of event time, as a stream."""
-    root = new_work_dir(spark, "rating-windows")
-    updates = agg.rating_window_updates(_stream(spark, base_dir, "rating_log"))
-    _run_changelog_job(updates, root)
-    changes = read_changelog(spark, f"{root}/changelog", updates.schema)
-    current = current_rows(changes, ["movie_key", "window_start"])
-    return current.select(
-        "movie_key", "window_start", "ratings", F.try_divide("rating_sum", "scored").alias("mean_rating")
-    )
-
-
-def _live_rows(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
-    return en.typed_rows(en.decode_pairs(live_join(movie_log, rating_log)))
-
-
-def _outcome(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(
-        "outcome", F.when(F.col("error").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
-    )
+    keys = ["movie_key", "window_start"]
+    current = _totals(spark, _stream(spark, base_dir, "rating_log"), agg.rating_windows, keys, "rating-windows")
+    return current.select(*keys, "ratings", F.try_divide("rating_sum", "scored").alias("mean_rating"))
 
 
 def enrich_ratings_stream_into(
-    spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None, typed: bool = False
 ) -> DataFrame:
-    """Run the streaming enrichment into ``root``; returns the rated-movie log it wrote.
+    """Run the streaming enrichment over stored logs into ``root``; returns the rows it wrote.
 
-    Matched records whose payloads do not decode go to the ``outcome=quarantined`` part of
-    the sink. The file sink and checkpoint make every row appear exactly once across
-    micro-batches and restarts.
+    Every row appears exactly once across micro-batches and restarts.
     """
     movies, ratings = [_stream(spark, base_dir, name, max_files) for name in ("movie_log", "rating_log")]
-    start_rating_enrichment(movies, ratings, root, trigger or TO_THE_END).awaitTermination()
-    out = spark.read.parquet(f"{root}/sink")
-    return out.where(F.col("outcome") == ACCEPTED).select(
-        "key", "value", "timestamp", "rating_partition", "rating_offset"
-    )
+    start_rating_enrichment(movies, ratings, root, trigger or TO_THE_END, typed).awaitTermination()
+    return enriched_ratings(spark, root, typed)
 
 
-def enrich_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rating enrichment run continuously, with the movie table kept as keyed state."""
-    return enrich_ratings_stream_into(spark, base_dir, new_work_dir(spark, "enrich-ratings-stream"))
+def replay_into_stream(spark: SparkSession, logs: dict[str, DataFrame], root: str, typed: bool = False) -> DataFrame:
+    """Feed stored movie and rating records to one running enrichment, a ``slice`` at a time.
 
-
-def live_rating_join_into(
-    spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Run the typed live join into ``root``; returns the accepted rows of its sink."""
-    movies, ratings = [_stream(spark, base_dir, name, max_files) for name in ("movie_log", "rating_log")]
-    rows = _outcome(en.with_rejected_bytes(_live_rows(movies, ratings)))
-    query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
-    query.awaitTermination()
-    out = spark.read.parquet(f"{root}/sink")
-    return out.where(F.col("outcome") == ACCEPTED).select(*en.ENRICHED_COLUMNS)
+    Each slice is one micro-batch, so a micro-batch never holds more than one slice of each log. Returns
+    the rows written to ``root``. Run again on the same ``root`` after a stop, it goes on with the slices
+    that still wait.
+    """
+    arrived = f"{root}/arrived"
+    hold_back(logs, arrived)
+    arrivals = read_arrivals(spark, arrived)
+    movies, ratings = [arrivals.where(F.col("log") == name) for name in ("movie_log", "rating_log")]
+    query = start_rating_enrichment(movies, ratings, f"{root}/run", typed=typed)
+    try:
+        for _ in let_in(spark, arrived):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return enriched_ratings(spark, f"{root}/run", typed)
+
+
+def by_processing_week(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Both logs in weekly slices, movie records by their effective time.
+
+    Fed in this order, the live enrichment equals the point-in-time replay.
+    """
+    movies = changelog_versions(read_log(spark, table_path(base_dir, "movie_log")))
+    ratings = read_log(spark, table_path(base_dir, "rating_log"))
+    return {"movie_log": movies.withColumn("slice", _week("valid_from")), "rating_log": ratings.withColumn("slice", _week("timestamp"))}
 
 
-def live_join_by_slice(spark: SparkSession, movie_log: DataFrame, rating_log: DataFrame, root: str) -> DataFrame:
-    """Run the live join into ``root``, one micro-batch per value of the logs' ``slice`` column.
+def enrich_ratings_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rating enrichment run continuously, with the movie table kept as the stream goes on.
 
-    Slices arrive in ascending order, so a micro-batch never holds more than one slice of each log.
-    The driver handles only the slice values, which are dates.
+    The logs arrive week by week while the stream runs, so no micro-batch holds the whole backlog.
     """
-    staged = {}
-    for name, log in {"movie_log": movie_log, "rating_log": rating_log}.items():
-        log.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{root}/staged/{name}")
-        staged[name] = spark.read.schema(log.schema).parquet(f"{root}/staged/{name}")
-        log.limit(0).select(*ENVELOPE_COLUMNS).write.parquet(table_path(f"{root}/arrived", name))
-    slices = staged["movie_log"].select("slice").union(staged["rating_log"].select("slice")).distinct()
-    for (current,) in slices.where("slice IS NOT NULL").orderBy("slice").collect():
-        for name, log in staged.items():
-            arriving = log.where(F.col("slice") == current).select(*ENVELOPE_COLUMNS)
-            arriving.write.mode("append").parquet(table_path(f"{root}/arrived", name))
-        live_rating_join_into(spark, f"{root}/arrived", root)
-    return live_rating_join_into(spark, f"{root}/arrived", root)
+    return replay_into_stream(spark, by_processing_week(spark, base_dir), new_work_dir(spark, "enrich-ratings-stream"))
 
 
 def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,10 +209,7 @@ def live_rating_join(spark: SparkSession, base_dir: str) -> DataFrame:
     The logs are fed week by week, movie records by their effective time, so the result equals the
     point-in-time join and no micro-batch holds more than a week.
     """
-    movies = changelog_versions(read_log(spark, table_path(base_dir, "movie_log"))).withColumn("slice", _week("valid_from"))
-    ratings = read_log(spark, table_path(base_dir, "rating_log")).withColumn("slice", _week("timestamp"))
-    movies = movies.select(*ENVELOPE_COLUMNS, "slice")
-    return live_join_by_slice(spark, movies, ratings, new_work_dir(spark, "live-rating-join"))
+    return replay_into_stream(spark, by_processing_week(spark, base_dir), new_work_dir(spark, "live-rating-join"), typed=True)
 
 
 def live_rating_join_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,8 +219,42 @@ def live_rating_join_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame
     meets the movie table as it stands on arrival, and a backdated movie record changes nothing for
     ratings of earlier days.
     """
-    movies, ratings = [_by_arrival_day(read_log(spark, table_path(base_dir, n))) for n in ("movie_log", "rating_log")]
-    return live_join_by_slice(spark, movies, ratings, new_work_dir(spark, "live-join-by-arrival"))
+    logs = {name: _by_arrival_day(read_log(spark, table_path(base_dir, name))) for name in ("movie_log", "rating_log")}
+    return replay_into_stream(spark, logs, new_work_dir(spark, "live-join-by-arrival"), typed=True)
+
+
+def run_both_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the rating enrichment and the word count side by side, fed while they run.
+
+    Both streams start before any record has arrived. The logs then arrive week by week; when all of
+    them are processed, the streams are stopped. Returns what they published, as ``(topic, key, value)``:
+    every rated movie, and each word's last count.
+    """
+    root = new_work_dir(spark, "both-streams")
+    lines = read_log(spark, table_path(base_dir, "text_log")).withColumn("slice", _week("timestamp"))
+    hold_back(by_processing_week(spark, base_dir) | {"text_log": lines}, f"{root}/arrived")
+    return feed_both_streams(spark, root)
+
+
+def feed_both_streams(spark: SparkSession, root: str, portions: int | None = None) -> DataFrame:
+    """Start both streams on ``root``, let waiting portions in (all, or so many), stop them, and read their topics."""
+    arrivals = read_arrivals(spark, f"{root}/arrived")
+    movies, ratings, text = [arrivals.where(F.col("log") == name) for name in ("movie_log", "rating_log", "text_log")]
+    running = [start_rating_enrichment(movies, ratings, f"{root}/rated"), start_word_count(text, f"{root}/counted")]
+    try:
+        for number, _ in enumerate(let_in(spark, f"{root}/arrived"), 1):
+            for query in running:
+                query.processAllAvailable()
+            if number == portions:
+                break
+    finally:
+        for query in running:
+            query.stop()
+    rated = enriched_ratings(spark, f"{root}/rated").select(F.lit(RATED_TOPIC).alias("topic"), "key", "value")
+    counts = published_word_counts(text, f"{root}/counted").rows()
+    return rated.unionByName(
+        counts.select(F.lit(COUNT_TOPIC).alias("topic"), utf8_bytes("word").alias("key"), long_to_bytes("count").alias("value"))
+    )
 
 
 def _week(time: str) -> Column:
@@ -225,20 +275,18 @@ def snapshot_rating_join_stream_into(
     versions that land after that are not seen, which is what makes this the snapshot
     form of the join; use :func:`live_rating_join` for a table that keeps changing.
     """
-    from logtables.operators.asof import snapshot_join
-    from logtables.plans.movies import movie_log
-
     table = en.movie_table(movie_log(spark, base_dir))
-    ratings = _stream(spark, base_dir, "rating_log", max_files)
-    events = ratings.where(F.col("key").isNotNull() & F.col("value").isNotNull()).dropDuplicates(RECORD_ID)
-    joined = snapshot_join(
-        events.select("key", "value", "partition", "offset", "timestamp"), table, table_columns=en.TABLE_SIDE
-    )
-    rows = _outcome(en.with_rejected_bytes(en.typed_rows(en.decode_pairs(joined))))
-    query = run_append(rows, f"{root}/sink", f"{root}/checkpoint", trigger, partition_by=["outcome"])
-    query.awaitTermination()
-    out = spark.read.parquet(f"{root}/sink")
-    return out.where(F.col("outcome") == ACCEPTED).select(*en.ENRICHED_COLUMNS)
+    offsets = agg.stored_offsets(spark, root)
+    ratings = _stream(spark, base_dir, "rating_log", max_files).where("key IS NOT NULL AND value IS NOT NULL")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        events = unseen_records(batch, offsets.rows(before=batch_id))
+        joined = snapshot_join(events.dropDuplicates(RECORD_ID).drop("topic"), table, table_columns=en.TABLE_SIDE)
+        _write_enriched(en.with_rejected_bytes(en.typed_rows(en.decode_pairs(joined))), root, batch_id)
+        offsets.write(seen_offsets(batch), batch_id)
+
+    run_batches(ratings, enrich, f"{root}/checkpoint", trigger).awaitTermination()
+    return enriched_ratings(spark, root, typed=True)
 
 
 def snapshot_rating_join_stream(spark: SparkSession, base_dir: str) -> DataFrame:

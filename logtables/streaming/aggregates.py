@@ -1,64 +1,55 @@
-"""Streaming aggregates over logs read as streams: word counts, windows and latest tables.
+"""Totals and latest tables over logs read as streams.
 
-Each function takes a streaming envelope DataFrame (see
-:func:`logtables.sources.envelope.read_log_stream`) and returns the streaming aggregate to
-run in update mode. The same functions accept a batch DataFrame, which gives the final
-table directly.
+A total adds up, so a micro-batch is aggregated by itself and its sums are added to the stored ones
+of the same keys (:func:`run_totals`). What a stream remembers is the published table and one bitmap
+for each block of offsets, which tells replayed copies of any age (see
+:mod:`logtables.operators.offsets`). Nothing expires, and no late record is dropped.
 
-Replayed copies are dropped by record id (``dropDuplicates`` on topic, partition and
-offset). Without a watermark that keeps one id per record in the state store; counts
-promise no lateness bound, so neither the dedup state nor the aggregates expire.
+The aggregates take any DataFrame of distinct records with the log columns, so the same functions
+give the whole table in batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logtables.functions.keys import long_from_bytes, valid_long_bytes
 from logtables.functions.protobuf import RATING, decode_payload
 from logtables.functions.time import floor_time
-from logtables.operators.counting import explode_tokens, with_tokens
+from logtables.operators.counting import count_words, explode_tokens, with_tokens
+from logtables.operators.offsets import BLOCK, SEEN_SCHEMA, merged_offsets, seen_offsets, unseen_records
 from logtables.sources.envelope import RECORD_ID
+from logtables.streaming.sinks import StoredChanges, at_once, run_batches
 
 
-def distinct_stream(log: DataFrame) -> DataFrame:
-    """Drop replayed copies: keep the first arrival of each record id, however late a copy comes."""
-    return log.dropDuplicates(RECORD_ID)
+def stored_offsets(spark: SparkSession, root: str) -> StoredChanges:
+    """The offsets that a stream with its files in ``root`` has read."""
+    return StoredChanges(spark, f"{root}/offsets", StructType.fromDDL(SEEN_SCHEMA), BLOCK, merge=merged_offsets)
 
 
-def word_count_updates(text_log: DataFrame) -> DataFrame:
-    """Running count per word over a text log."""
-    records = distinct_stream(text_log.where(F.col("value").isNotNull()))
-    tokens = explode_tokens(with_tokens(records.select(*RECORD_ID, "value")).select("tokens"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def word_counts(text_log: DataFrame) -> DataFrame:
+    """Occurrences per word of a text log."""
+    records = text_log.where(F.col("value").isNotNull())
+    return count_words(explode_tokens(with_tokens(records.select("value")).select("tokens")))
 
 
-def windowed_word_count_updates(text_log: DataFrame, window_seconds: int = 3600) -> DataFrame:
-    """Running count per (window start, word) in tumbling windows of event time."""
-    records = distinct_stream(text_log.where(F.col("value").isNotNull()))
-    tokens = explode_tokens(
-        with_tokens(records.select(*RECORD_ID, "timestamp", "value")).select("timestamp", "tokens")
-    )
+def windowed_word_counts(text_log: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Occurrences per (window start, word) in tumbling windows of event time."""
+    records = text_log.where(F.col("value").isNotNull())
+    tokens = explode_tokens(with_tokens(records.select("timestamp", "value")).select("timestamp", "tokens"))
     return tokens.groupBy(floor_time("timestamp", window_seconds).alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("count")
     )
 
 
-def latest_table_updates(changelog: DataFrame) -> DataFrame:
-    """Per non-null key, its largest-offset record; a delete is published as a null value."""
-    keyed = changelog.where(F.col("key").isNotNull())
-    last = F.max_by(F.struct("value", "partition", "offset", "timestamp"), F.col("offset"))
-    return keyed.groupBy("key").agg(last.alias("_last")).select("key", "_last.*")
-
-
-def rating_window_updates(rating_log: DataFrame, window_seconds: int = 600) -> DataFrame:
+def rating_windows(rating_log: DataFrame, window_seconds: int = 600) -> DataFrame:
     """Per movie and event-time window: valid ratings, and the sum and count of finite ones."""
-    records = distinct_stream(
-        rating_log.where(valid_long_bytes("key") & F.col("value").isNotNull()).select(
-            *RECORD_ID, "key", "value", "timestamp"
-        )
-    )
+    records = rating_log.where(valid_long_bytes("key") & F.col("value").isNotNull())
     d = records.withColumn("m", decode_payload("value", RATING)).where(F.col("m.error").isNull())
     r = F.col("m.rating")
     finite = ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
@@ -69,3 +60,38 @@ def rating_window_updates(rating_log: DataFrame, window_seconds: int = 600) -> D
         F.sum(F.when(finite, r)).alias("rating_sum"),
         F.count(F.when(finite, r)).alias("scored"),
     )
+
+
+def run_totals(
+    log: DataFrame, totals: Callable[[DataFrame], DataFrame], keys: list[str], root: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start keeping ``totals`` of a streaming log: sums per ``keys``, published after every micro-batch.
+
+    ``totals`` maps distinct records to one row per key whose other columns can be added up. The
+    published table is :func:`stored_totals` of the same arguments.
+    """
+    spark = log.sparkSession
+    published, offsets = stored_totals(log, totals, keys, root), stored_offsets(spark, root)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = totals(unseen_records(batch, offsets.rows(before=batch_id)).dropDuplicates(RECORD_ID))
+        before = published.rows(before=batch_id)
+        sums = [c for c in new.columns if c not in keys]
+        known = before.select(*keys, *(F.col(c).alias(f"known_{c}") for c in sums))
+        total = [F.when(F.col(c).isNull(), F.col(f"known_{c}")).otherwise(F.col(c) + F.coalesce(f"known_{c}", F.lit(0))) for c in sums]
+        changed = new.join(known, keys, "left").select(*keys, *(t.alias(c) for t, c in zip(total, sums)))
+        at_once(lambda: published.write(changed, batch_id), lambda: offsets.write(seen_offsets(batch), batch_id))
+
+    return run_batches(log, add, f"{root}/checkpoint", trigger)
+
+
+def stored_totals(log: DataFrame, totals: Callable[[DataFrame], DataFrame], keys: list[str], root: str) -> StoredChanges:
+    """The table that :func:`run_totals` publishes in ``root``."""
+    return StoredChanges(log.sparkSession, f"{root}/changelog", totals(log).schema, keys)
+
+
+def latest_table_updates(changelog: DataFrame) -> DataFrame:
+    """Per non-null key, its largest-offset record; a delete is published as a null value."""
+    keyed = changelog.where(F.col("key").isNotNull())
+    last = F.max_by(F.struct("value", "partition", "offset", "timestamp"), F.col("offset"))
+    return keyed.groupBy("key").agg(last.alias("_last")).select("key", "_last.*")

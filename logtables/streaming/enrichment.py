@@ -1,147 +1,52 @@
 """The live rating enrichment: ratings stream in and meet the movie table as it is now.
 
-Both logs are read as streams, tagged, unioned and grouped by record key. A stateful
-processor keeps, per key, the current movie version (its payload, offset and the key's
-effective time) in the state store:
+Both logs are read as streams. The stream keeps, per key, the current movie version (its payload,
+offset and the key's effective time):
 
 * a movie record newer than the stored version (larger offset) replaces it; a null value
   makes the key absent; replayed older records are ignored;
 * a rating emits one row when the key has a live version and nothing otherwise. It never
   waits, and a later movie update never revises or retracts an output row.
 
-Within a micro-batch, a key's records are processed in the order (effective time, movie
-before rating, partition, offset), the version stored by earlier batches coming first.
-Across micro-batches, records are processed in arrival order. When every record arrives
-in that order, or the whole backlog is one micro-batch, the output equals the
-point-in-time replay of :mod:`logtables.operators.asof`.
+Within a micro-batch, a key's records are processed in the order (effective time, movie before
+rating, partition, offset), the version stored by earlier batches coming first. Across micro-batches,
+records are processed in arrival order. When every record arrives in that order, or the whole backlog
+is one micro-batch, the output equals the point-in-time replay of :mod:`logtables.operators.asof`.
 
-A key's records of one micro-batch are handled together in one pandas frame, so the
-micro-batch size (``maxFilesPerTrigger``, or ``maxOffsetsPerTrigger`` for a broker source)
-bounds the memory of a hot key. Payloads stay bytes here and are decoded after a match.
+**Hot keys.** The ratings of a key that has many of them in a micro-batch are spread over sub-keys,
+and its few movie records are copied to each. So one task matches about ``KEY_ROWS`` ratings of a key,
+whatever the key's share. Payloads stay bytes here and are decoded after a match.
 """
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from logtables.session import ship_by_value
-from logtables.streaming.aggregates import distinct_stream
+from logtables.operators.offsets import seen_offsets, unseen_records
+from logtables.sources.envelope import ENVELOPE_COLUMNS
+from logtables.streaming.aggregates import stored_offsets
+from logtables.streaming.sinks import StoredChanges, at_once, run_batches
 
 MOVIE_SIDE = 0
 RATING_SIDE = 1
+#: Ratings of one key that a task matches at a time, about.
+KEY_ROWS = 200_000
 
-# A null value is a deleted movie.
-STATE_SCHEMA = "offset bigint, eff_us bigint, value binary"
-MATCH_SCHEMA = (
-    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
-    "version_offset bigint, movie_value binary"
-)
-
-_NO_TIME = np.iinfo(np.int64).min
-
-
-def enrich_key_batch(
-    key: bytes, rows: pd.DataFrame, state: tuple | None
-) -> tuple[pd.DataFrame, tuple | None]:
-    """Process one key's records of one micro-batch; returns matches and the new state.
-
-    ``state`` is ``(offset, eff_us, value)`` or None for a key not seen before. Plain numpy on
-    the key's arrays: versions are in (effective time, offset) order, so each rating finds its
-    version by binary search.
-    """
-    side = rows["side"].to_numpy()
-    offsets = rows["offset"].to_numpy(dtype=np.int64)
-    times = rows["ts_us"].to_numpy(dtype=np.int64)
-    partitions = rows["partition"].to_numpy(dtype=np.int32)
-    values = rows["value"].to_numpy(dtype=object)
-    known_offset, known_time = state[:2] if state is not None else (-1, _NO_TIME)
-
-    m = np.flatnonzero((side == MOVIE_SIDE) & (offsets > known_offset))
-    m = m[np.unique(offsets[m], return_index=True)[1]]  # by offset, replayed copies once
-    v_time = np.maximum.accumulate(np.maximum(times[m], known_time))
-    v_offset, v_value = offsets[m], values[m]
-    if len(m):
-        new_state = (int(v_offset[-1]), int(v_time[-1]), v_value[-1])
-    else:
-        new_state = state
-    if state is not None:
-        v_time = np.append(_NO_TIME, v_time)
-        v_offset = np.append(known_offset, v_offset)
-        v_value = np.append(np.array([state[2]], dtype=object), v_value)
-
-    r = np.flatnonzero(side == RATING_SIDE)
-    r = r[np.lexsort((offsets[r], partitions[r], times[r]))]
-    again = np.zeros(len(r), dtype=bool)  # copies of a record have its time, so they are neighbours
-    again[1:] = (offsets[r][1:] == offsets[r][:-1]) & (partitions[r][1:] == partitions[r][:-1])
-    r = r[~again]
-    at = np.searchsorted(v_time, times[r], side="right") - 1
-    live = np.array([value is not None for value in v_value], dtype=bool)
-    hit = at >= 0
-    hit[hit] = live[at[hit]]
-    r, at = r[hit], at[hit]
-    out = pd.DataFrame(
-        {
-            "key": [key] * len(r),
-            "value": values[r],
-            "partition": partitions[r],
-            "offset": offsets[r],
-            "timestamp": pd.to_datetime(times[r], unit="us", utc=True),
-            "version_offset": v_offset[at],
-            "movie_value": v_value[at],
-        }
-    )
-    return out, new_state
-
-
-def _state(row) -> tuple:
-    offset, eff_us, value = row
-    return int(offset), int(eff_us), None if value is None else bytes(value)
-
-
-class LiveEnrichment(StatefulProcessor):
-    """Keeps each key's current movie version and enriches the key's ratings with it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.current = handle.getValueState("current", STATE_SCHEMA)
+# A null value is a deleted movie; eff_us is the largest timestamp of the key's records so far.
+STATE_SCHEMA = "key binary, offset bigint, eff_us bigint, value binary"
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(rows), ignore_index=True)
-        stored = self.current.get()
-        state = _state(stored) if stored is not None else None
-        out, new_state = enrich_key_batch(key[0], frame, state)
-        if new_state is not None and new_state != state:
-            self.current.update(new_state)
-        yield out
+_BEFORE_ALL = -(1 << 63)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        self.current.update(_state((row["offset"], row["eff_us"], row["value"])))
 
-    def close(self) -> None:
-        pass
+def current_versions(movie_log: DataFrame) -> DataFrame:
+    """Each key's current version from movie records: the one with the largest offset.
 
-
-def tag_streams(movie_log: DataFrame, rating_log: DataFrame) -> DataFrame:
-    """Union both logs into one frame of tagged records that can take part in the join."""
-    events = distinct_stream(rating_log.where(F.col("key").isNotNull() & F.col("value").isNotNull()))
-    sides = [(movie_log.where(F.col("key").isNotNull()), MOVIE_SIDE), (events, RATING_SIDE)]
-    movies, ratings = [
-        log.select("key", F.lit(side).alias("side"), "value", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
-        for log, side in sides
-    ]
-    return movies.unionByName(ratings)
-
-
-def initial_state(movie_log: DataFrame) -> DataFrame:
-    """Each key's current version from a stored movie changelog (batch), as seed state.
-
-    A live join started on a backlog can begin from the table as it stands instead of
-    missing ratings until the key's records are replayed. The effective time is the
-    largest timestamp of the key, so later records keep their order.
+    Of a stored changelog, this is the table that a live join can start from (``seed``).
     """
     keyed = movie_log.where(F.col("key").isNotNull())
     last = keyed.groupBy("key").agg(
@@ -151,24 +56,81 @@ def initial_state(movie_log: DataFrame) -> DataFrame:
     return last.select("key", "_last.offset", "eff_us", "_last.value")
 
 
-def live_join(
-    movie_log: DataFrame,
-    rating_log: DataFrame,
-    seed: DataFrame | None = None,
-) -> DataFrame:
-    """Ratings enriched with the current movie version: the rating's key, value, partition,
-    offset and timestamp, and the version's offset and payload.
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """Each key's current version from those of several parts of a changelog."""
+    last = F.max_by(F.struct("value", "offset"), "offset").alias("_last")
+    return versions.groupBy("key").agg(last, F.max("eff_us").alias("eff_us")).select("key", "_last.offset", "eff_us", "_last.value")
+
+
+def match_batch(known: DataFrame, movies: DataFrame, ratings: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
+    """The ratings of a micro-batch that have a live movie version, with its offset and payload.
 
-    ``seed`` (from :func:`initial_state`) starts each key's state from a stored table.
+    ``known`` holds the versions of earlier micro-batches, ``movies`` and ``ratings`` the batch's records,
+    copies included; a rating matches once. All records of a sub-key are put in processing order by windows
+    that share one shuffle.
     """
-    tagged = tag_streams(movie_log, rating_log)
-    return tagged.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=LiveEnrichment(),
-        outputStructType=MATCH_SCHEMA,
-        outputMode="Append",
-        timeMode="None",
-        initialState=seed.groupBy("key") if seed is not None else None,
+    # Keys with more than half of key_rows ratings: a broadcast of at most two rows for each key_rows.
+    asked = ratings.groupBy("key").agg(F.ceil(F.count("*") * 2 / F.lit(key_rows)).cast("int").alias("parts"))
+    hot = F.broadcast(asked.where("parts > 1"))
+    stored = known.select(
+        "key", F.lit(True).alias("stored"), "value", F.lit(None).cast("int").alias("partition"), "offset", F.col("eff_us").alias("time")
     )
+    arrived = movies.where(F.col("key").isNotNull()).select(
+        "key", F.lit(False).alias("stored"), "value", "partition", "offset", F.unix_micros("timestamp").alias("time")
+    )
+    versions = stored.unionByName(arrived).join(asked, "key").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(MOVIE_SIDE).alias("side")
+    )
+    events = ratings.join(hot, "key", "left").select(
+        "key", F.lit(False).alias("stored"), "value", "partition", "offset", F.unix_micros("timestamp").alias("time"), "parts",
+        F.pmod(F.xxhash64("partition", "offset"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"),
+        F.lit(RATING_SIDE).alias("side"),
+    )
+    own = Window.partitionBy("key", "part")
+    read = own.orderBy("side", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    in_turn = own.orderBy("at", "side", "partition", "offset")
+    movie = F.col("side") == MOVIE_SIDE
+    effective = F.max(F.when(movie, F.col("time"))).over(read)
+    at = F.when(F.col("stored"), _BEFORE_ALL).when(movie, effective).otherwise(F.col("time"))
+    known_offset = F.max(F.when(F.col("stored"), F.col("offset"))).over(own)
+    replayed = movie & ~F.col("stored") & (F.col("offset") <= F.col("known_offset"))
+    ordered = versions.unionByName(events).withColumns({"at": at, "known_offset": known_offset})
+    position = F.struct("side", "partition", "offset")
+    ordered = ordered.where(~F.coalesce(replayed, F.lit(False))).withColumns({
+        "version": F.last(F.when(movie, F.struct("value", "offset")), ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)),
+        "copy": F.coalesce(F.lag(position).over(in_turn) == position, F.lit(False)),  # copies have equal times too
+    })
+    return ordered.where(~movie & ~F.col("copy") & F.col("version.value").isNotNull()).select(
+        "key", "value", "partition", "offset", F.timestamp_micros("time").alias("timestamp"),
+        F.col("version.offset").alias("version_offset"), F.col("version.value").alias("movie_value"),
+    )
+
 
+def run_live_join(
+    movie_log: DataFrame, rating_log: DataFrame, root: str, write: Callable[[DataFrame, int], None],
+    trigger: dict | None = None, seed: DataFrame | None = None, key_rows: int = KEY_ROWS,
+) -> StreamingQuery:
+    """Start joining streaming ratings to the movie table as it changes.
 
-ship_by_value(__name__)
+    ``write`` gets the matches of each micro-batch (:func:`match_batch`) and the batch's number; when a
+    batch runs again after a crash, it gets the same matches again. ``seed`` (from
+    :func:`current_versions`) is the table to start from. The stream keeps its files in ``root``.
+    """
+    spark = movie_log.sparkSession
+    table = StoredChanges(spark, f"{root}/movies", StructType.fromDDL(STATE_SCHEMA), ["key"], merge=merged_versions)
+    offsets = stored_offsets(spark, root)
+    sides = {MOVIE_SIDE: movie_log.where("key IS NOT NULL"), RATING_SIDE: rating_log.where("key IS NOT NULL AND value IS NOT NULL")}
+    movies, ratings = [log.select(*ENVELOPE_COLUMNS, F.lit(side).alias("side")) for side, log in sides.items()]
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        movies, ratings = batch.where(F.col("side") == MOVIE_SIDE), batch.where(F.col("side") == RATING_SIDE)
+        known, new = table.rows(before=batch_id), unseen_records(ratings, offsets.rows(before=batch_id))
+        if seed is not None:
+            known = merged_versions(known.unionByName(seed))
+        at_once(
+            lambda: write(match_batch(known, movies, new, key_rows), batch_id),
+            lambda: table.write(current_versions(movies), batch_id),
+            lambda: offsets.write(seen_offsets(ratings), batch_id),
+        )
+
+    return run_batches(movies.unionByName(ratings), enrich, f"{root}/checkpoint", trigger)

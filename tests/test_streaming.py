@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from logtables.operators.enrichment import accepted, point_in_time_ratings
 from logtables.plans import streams, text
-from logtables.sources.envelope import read_log, table_path
-from logtables.streaming.sinks import read_changelog, updates_never_fall
+from logtables.sources.envelope import read_log, read_log_stream, table_path
+from logtables.sources.folders import names_in
+from logtables.streaming.arrivals import hold_back, read_arrivals
+from logtables.streaming.sinks import StoredChanges, updates_never_fall
 from tests.helpers import envelope
 from tests.test_changelog import EVENTS, EXPECTED, TABLE
 
@@ -39,7 +41,7 @@ def test_live_join_equals_replay_in_one_batch(spark, scratch):
     ratings = envelope(spark, "ratings", EVENTS)
     movies.coalesce(1).write.parquet(f"{scratch}/logs/movie_log.parquet")
     ratings.coalesce(1).write.parquet(f"{scratch}/logs/rating_log.parquet")
-    got = streams.live_rating_join_into(spark, f"{scratch}/logs", f"{scratch}/run")
+    got = streams.enrich_ratings_stream_into(spark, f"{scratch}/logs", f"{scratch}/run", typed=True)
     rows = {r.rating_offset: (r.id, r.title, r.release_year, r.rating) for r in got.collect()}
     assert rows == EXPECTED
 
@@ -75,7 +77,7 @@ def test_word_count_stream_over_batches_with_restart(spark, scratch, small):
     final = streams.word_count_stream_into(spark, logs, root, trigger=ONCE, max_files=1)
     expected = {r.word: r["count"] for r in text.word_count_batch(spark, small).collect()}
     assert {r.word: r["count"] for r in final.collect()} == expected
-    changes = read_changelog(spark, f"{root}/changelog", final.schema)
+    changes = streams.published_word_counts(read_log_stream(spark, f"{logs}/text_log.parquet"), root).changes()
     assert changes.select("batch_id").distinct().count() >= 3
     assert updates_never_fall(changes, ["word"], "count").count() == 0
 
@@ -147,7 +149,7 @@ def test_live_join_equals_replay_when_arrival_follows_time(spark, tmp_path):
         for movies_part, ratings_part in _arrival_batches(movie_rows, rating_rows, cuts):
             envelope(spark, "movies", movies_part).coalesce(1).write.mode("append").parquet(f"{logs}/movie_log.parquet")
             envelope(spark, "ratings", ratings_part).coalesce(1).write.mode("append").parquet(f"{logs}/rating_log.parquet")
-        live = streams.live_rating_join_into(spark, logs, f"{run}/out", trigger=ONCE, max_files=1)
+        live = streams.enrich_ratings_stream_into(spark, logs, f"{run}/out", trigger=ONCE, max_files=1, typed=True)
         replay = accepted(point_in_time_ratings(envelope(spark, "movies", movie_rows), envelope(spark, "ratings", rating_rows)))
         cols = ["rating_offset", "id", "title", "release_year", "rating", "version_offset"]
         assert sorted(tuple(r) for r in live.select(*cols).collect()) == sorted(
@@ -185,40 +187,19 @@ def test_windowed_streams_equal_batch(spark, odd):
         assert (mean is None and stream_windows[k][1] is None) or abs(stream_windows[k][1] - mean) < 1e-9
 
 
-def test_word_counts_over_several_batches_equal_the_batch_counts(spark, scratch, small):
-    from logtables.sources.envelope import read_log_stream
-    from logtables.streaming.aggregates import word_count_updates
-    from logtables.streaming.sinks import current_rows, run_changelog
-
-    logs = f"{scratch}/logs"
-    log = read_log(spark, table_path(small, "text_log"))
-    _write_parts(log, f"{logs}/text_log.parquet", 2)
-    updates = word_count_updates(read_log_stream(spark, f"{logs}/text_log.parquet", 1))
-    run_changelog(updates, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
-    got = current_rows(read_changelog(spark, f"{scratch}/out", updates.schema), ["word"])
-    expected = text.word_count_batch(spark, small)
-    assert got.count() == expected.count() and got.subtract(expected).count() == 0
-
-
 def test_seeded_live_join_sees_the_stored_table(spark, scratch, odd):
     """With the state seeded from the stored movie table and no movie records streaming,
     each rating meets the table's final row: the snapshot join."""
-    from logtables.operators import enrichment as en
-    from logtables.sources.envelope import read_log_stream
-    from logtables.streaming.enrichment import initial_state, live_join
-    from logtables.streaming.sinks import run_append
+    from logtables.streaming.enrichment import current_versions
 
     logs = f"{scratch}/logs"
     movies = read_log(spark, table_path(odd, "movie_log"))
     movies.limit(0).write.parquet(f"{logs}/movie_log.parquet")
-    matches = live_join(
-        read_log_stream(spark, f"{logs}/movie_log.parquet"),
-        read_log_stream(spark, table_path(odd, "rating_log")),
-        seed=initial_state(movies),
-    )
-    typed = en.typed_rows(en.decode_pairs(matches)).where(F.col("error").isNull()).select(*en.ENRICHED_COLUMNS)
-    run_append(typed, f"{scratch}/sink", f"{scratch}/ckpt").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/sink").select("rating_partition", "rating_offset", "version_offset")
+    streams.start_rating_enrichment(
+        read_log_stream(spark, f"{logs}/movie_log.parquet"), read_log_stream(spark, table_path(odd, "rating_log")),
+        f"{scratch}/run", ONCE, typed=True, seed=current_versions(movies),
+    ).awaitTermination()
+    got = streams.enriched_ratings(spark, f"{scratch}/run", typed=True).select("rating_partition", "rating_offset", "version_offset")
     from logtables.plans import enrichment
 
     expected = enrichment.snapshot_rating_join(spark, odd).select("rating_partition", "rating_offset", "version_offset")
@@ -227,8 +208,6 @@ def test_seeded_live_join_sees_the_stored_table(spark, scratch, odd):
 
 def test_live_join_in_slices_equals_replay_after_a_crash(spark, scratch):
     """State is carried over three weekly slices, and the last micro-batch runs twice."""
-    from logtables.sources.envelope import ENVELOPE_COLUMNS
-
     week = 7 * 24 * 3600
     movie_rows, rating_rows = _random_logs(5)
     spread = [[(o, k, sec * week // 80, v) for o, k, sec, v in rows] for rows in (movie_rows, rating_rows)]
@@ -237,14 +216,17 @@ def test_live_join_in_slices_equals_replay_after_a_crash(spark, scratch):
     ratings.write.parquet(f"{scratch}/rating_log.parquet")
     effective = streams.changelog_versions(movies).withColumn("slice", streams._week("valid_from"))
     root = f"{scratch}/run"
-    args = effective.select(*ENVELOPE_COLUMNS, "slice"), ratings.withColumn("slice", streams._week("timestamp"))
-    assert args[1].select("slice").distinct().count() >= 3
+    logs = {"movie_log": effective, "rating_log": ratings.withColumn("slice", streams._week("timestamp"))}
+    assert logs["rating_log"].select("slice").distinct().count() >= 3
     columns = ["rating_offset", "version_offset", "title", "rating"]
     expected = sorted(map(tuple, accepted(point_in_time_ratings(movies, ratings)).select(*columns).collect()))
-    got = streams.live_join_by_slice(spark, *args, root)
+    got = streams.replay_into_stream(spark, logs, root, typed=True)
     assert sorted(map(tuple, got.select(*columns).collect())) == expected
-    _undo_last_commit(f"{root}/checkpoint")
-    again = streams.live_rating_join_into(spark, f"{root}/arrived", root)
+    _undo_last_commit(f"{root}/run/checkpoint")
+    arrivals = read_arrivals(spark, f"{root}/arrived")
+    sides = [arrivals.where(F.col("log") == name) for name in logs]
+    streams.start_rating_enrichment(*sides, f"{root}/run", ONCE, typed=True).awaitTermination()
+    again = streams.enriched_ratings(spark, f"{root}/run", typed=True)
     assert sorted(map(tuple, again.select(*columns).collect())) == expected
 
 
@@ -264,9 +246,6 @@ def test_late_rating_meets_the_table_as_it_stands_on_arrival(spark, scratch):
 
 
 def test_word_count_runs_until_stopped_and_goes_on_later(spark, scratch):
-    from logtables.sources.envelope import read_log_stream
-    from logtables.streaming.sinks import current_rows
-
     lines = ["hello kafka streams", "all streams lead to join kafka summit"]
     folder = f"{scratch}/lines"
     for n, line in enumerate(lines):
@@ -275,8 +254,81 @@ def test_word_count_runs_until_stopped_and_goes_on_later(spark, scratch):
         assert query.isActive
         query.processAllAvailable()
         query.stop()
-    counts = current_rows(read_changelog(spark, f"{scratch}/run/changelog", streams.agg.word_count_updates(
-        read_log_stream(spark, folder)).schema), ["word"])
+    counts = streams.published_word_counts(read_log_stream(spark, folder), f"{scratch}/run").rows()
     assert {r.word: r["count"] for r in counts.collect()} == {
         "hello": 1, "kafka": 2, "streams": 2, "all": 1, "lead": 1, "to": 1, "join": 1, "summit": 1,
     }
+
+
+def test_ratings_of_a_hot_key_are_spread_over_sub_keys(spark):
+    """One movie has most ratings. No window holds more than the set number of them, and nothing changes."""
+    from logtables.streaming.enrichment import STATE_SCHEMA, match_batch
+
+    movie_rows, rating_rows = _random_logs(11)
+    hot = rating_rows[0][1]
+    more = [(100 + n, hot, n % 200, rating_rows[0][3] or b"") for n in range(400)]
+    movies, ratings = envelope(spark, "movies", movie_rows), envelope(spark, "ratings", rating_rows + more)
+    ratings = ratings.unionByName(ratings.limit(50)).where("value IS NOT NULL")  # replayed copies
+    known = spark.createDataFrame([], STATE_SCHEMA)
+    plain = match_batch(known, movies, ratings)
+    spread = match_batch(known, movies, ratings, key_rows=40)
+    assert plain.count() > 300 and sorted(map(repr, plain.collect())) == sorted(map(repr, spread.collect()))
+    expected = accepted(point_in_time_ratings(movies, ratings)).select("rating_offset", "version_offset")
+    decoded = streams.en.typed_rows(streams.en.decode_pairs(spread)).where("error IS NULL").select("rating_offset", "version_offset")
+    assert sorted(map(tuple, decoded.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_changes_are_folded_and_survive_a_crash_while_folding(spark, scratch):
+    def table(fold_after=3):
+        return StoredChanges(spark, scratch, spark.range(0).selectExpr("id", "id AS n").schema, ["id"], fold_after)
+
+    def rows(stored, before=None):
+        return {r.id: r.n for r in stored.rows(before).collect()}
+
+    stored, expected = table(), {}
+    for batch in range(12):
+        for _ in range(2 if batch in (5, 6) else 1):  # these run twice, as after a crash before their commit
+            stored.write(spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS n"), batch)
+        expected |= dict.fromkeys(range(batch, batch + 3), batch)
+        assert rows(stored) == expected
+        assert len(stored._parts(None)[1]) <= 3
+        if batch == 7:  # a base that a crash cut short, made for the test: data but no mark of success
+            spark.range(1).selectExpr("id", "99 AS n").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+                f"{scratch}/base/batch_id=7"
+            )
+            stored = table()
+            assert rows(stored) == expected
+    assert len(names_in(spark, f"{scratch}/changes")) < 12
+    assert rows(stored, before=11) == {k: min(v, 10) for k, v in expected.items() if k < 13}
+
+
+def test_copies_of_any_age_are_known_by_their_offsets(spark):
+    from logtables.operators.offsets import merged_offsets, seen_offsets, unseen_records
+
+    offsets = [0, 1, 2, 32_767, 32_768, 32_769, 100_000, 2**40]
+    log = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic string, partition int, offset bigint")
+    parts = [log.where("offset < 32768"), log.where("offset >= 32768 AND partition = 0")]
+    known = merged_offsets(seen_offsets(parts[0]).unionByName(seen_offsets(parts[1])))
+    assert {tuple(r)[1:] for r in unseen_records(log, known).collect()} == {(1, o) for o in offsets if o >= 32_768}
+    dense = seen_offsets(spark.range(100_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset"))
+    assert dense.count() == 5  # blocks, not records
+
+
+def test_both_streams_go_on_after_a_stop(spark, scratch, small):
+    """The streams are stopped after two of the portions, and again started to take the rest."""
+    from logtables.plans import enrichment
+
+    logs = streams.by_processing_week(spark, small)
+    logs["text_log"] = read_log(spark, table_path(small, "text_log")).withColumn("slice", streams._week("timestamp"))
+    hold_back(logs, f"{scratch}/arrived")
+    first = streams.feed_both_streams(spark, scratch, portions=2)
+    assert 0 < first.count()
+    _undo_last_commit(f"{scratch}/rated/checkpoint")
+    _undo_last_commit(f"{scratch}/counted/checkpoint")
+    rows = streams.feed_both_streams(spark, scratch)
+    rated = rows.where("topic = 'rated-movies'").select("key", "value")
+    expected = enrichment.enrich_ratings_replay(spark, small).select("key", "value")
+    assert rated.exceptAll(expected).count() == 0 and expected.exceptAll(rated).count() == 0
+    counts = rows.where("topic != 'rated-movies'").select("key", "value")
+    totals = text.word_count_changelog_log(spark, small)
+    assert counts.exceptAll(totals).count() == 0 and totals.exceptAll(counts).count() == 0
