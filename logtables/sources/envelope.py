@@ -11,8 +11,6 @@ twice as an exact copy; :func:`distinct_records` keeps each record once.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from logtables.sources.folders import is_file
+
 ENVELOPE = StructType(
     [
         StructField("key", BinaryType()),
@@ -54,12 +54,13 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def _stream_path(path: str) -> str:
-    # The file stream source lists a directory or a glob; a single file is turned into a
-    # one-file glob so that a stored log file can also be replayed as a stream.
-    if os.path.isfile(path.removeprefix("file:")):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path under which the file stream source takes a table.
+
+    The source lists a folder or a pattern. A single file becomes a pattern that fits only itself, so a
+    stored table can also be replayed as a stream.
+    """
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
 
 
 def read_log_stream(
@@ -72,7 +73,7 @@ def read_log_stream(
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

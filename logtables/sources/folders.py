@@ -23,6 +23,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(target))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    system, target = _at(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isFile()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write into this folder has finished."""
     system, target = _at(spark, f"{path}/_SUCCESS")
