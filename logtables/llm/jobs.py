@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtables.llm import exact_dedup, language, packing, pieces, sharding, simhash, token_counts, url_filter, vector_dedup, warc
+from logtables.llm import (
+    exact_dedup, filter_audit, language, packing, pieces, sharding, simhash, token_counts, url_filter, vector_dedup, warc, whitening,
+)
 from logtables.session import new_work_dir
 from logtables.sources.envelope import table_path
 
@@ -132,3 +134,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language.fit_languages(docs.where(~held_out))
     found = language.identify_languages(docs, network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from all documents, for each language and order of the filters."""
+    return filter_audit.audit_filters(spark, table_path(folder, "documents"), _table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in the four strongest directions of all, scaled to variance one."""
+    return whitening.whiten_vectors(_table(spark, folder, "embeddings"))
