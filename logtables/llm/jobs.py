@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.llm import (
-    exact_dedup, filter_audit, language, packing, pieces, sharding, simhash, token_counts, url_filter, vector_dedup, warc, whitening,
+    exact_dedup, filter_audit, language, packing, pieces, private_data, sharding, simhash, token_counts, url_filter, vector_dedup, warc, whitening,
 )
 from logtables.session import new_work_dir
 from logtables.sources.envelope import table_path
@@ -136,6 +136,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is known by form, and all spans."""
+    found = private_data.find_private_data(_table(spark, folder, "documents"))
+    kinds = private_data.KINDS
+    by_form = F.filter("spans", lambda span: ~span["learned"])
+
+    def written(spans: Column | str) -> Column:
+        names = F.array(*(F.lit(kind) for kind in kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    held = F.transform(by_form, lambda span: span["kind"])
+    counts = [(F.size(held) - F.size(F.array_remove(held, k))).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(kinds)]
+    return found.select("doc_id", *counts, F.sha2(written(by_form), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from all documents, for each language and order of the filters."""
     return filter_audit.audit_filters(spark, table_path(folder, "documents"), _table(spark, folder, "labels"))
