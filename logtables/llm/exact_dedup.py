@@ -13,8 +13,6 @@ from logtables.llm.tables import stored
 
 #: Characters hashed in the second step.
 PREFIX = 64
-#: Groups of candidates that may be sent to every executor (24 bytes each).
-BROADCAST_GROUPS = 1_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -27,6 +25,18 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("rows").alias("rows")).where("rows > 1")
 
 
+def shared_beginnings(narrow: DataFrame) -> DataFrame:
+    """``(size, start)`` of more than one row: first by length, then by hashed beginning."""
+    begun = stored(narrow.groupBy("size", "start").agg(F.count("*").alias("rows")), "beginnings")
+    lengths = _shared(begun, "size").select("size")
+    return _shared(begun.join(lengths, "size", "left_semi"), "size", "start").select("size", "start")
+
+
+def surviving_texts(sized: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts that may have an equal one."""
+    return sized.join(groups, ["size", "start"], "left_semi")
+
+
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: dict[str, Column] | None = None
 ) -> DataFrame:
@@ -37,9 +47,9 @@ def exact_duplicates(
     all others. Rows are told apart by id alone: those that share one, or have none, are all ``kept``
     if one of them is the row that stays.
 
-    The first pass reads lengths and hashed beginnings. Only rows that share both have their whole
-    text hashed, where it lies: the list of shared pairs is sent to the texts. Should that list be
-    too long to send, every text is hashed instead, with the same result. Texts are never shuffled.
+    The first pass reads lengths and hashed beginnings into a narrow table. Only texts that share both are
+    read again and hashed whole. Spark sends the list of shared beginnings to the texts while it is short;
+    beyond that it moves the texts that may be on it.
     """
     text = normalised(F.col(text_col))
     carried = {name: f"carried{i}" for i, name in enumerate(carry or {})}
@@ -48,21 +58,14 @@ def exact_duplicates(
         F.length(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("points"),
         text.alias("text"), *(carry[name].alias(held) for name, held in carried.items()),
     ).select("*", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("start"))
-    begun = stored(sized.groupBy("size", "start").agg(F.count("*").alias("rows")), "beginnings")
-    lengths = _shared(begun, "size").select("size")
-    groups = _shared(begun.join(lengths, "size", "left_semi"), "size", "start").select("size", "start")
-    whole = F.sha2("text", 256)
-    if groups.count() <= BROADCAST_GROUPS:
-        marked = sized.join(F.broadcast(groups.withColumn("shared", F.lit(True))), ["size", "start"], "left")
-        whole = F.when(F.col("shared"), whole)
-    else:
-        marked = sized
-    hashed = stored(marked.select("id", "points", whole.alias("content"), *carried.values()), "contents")
+    narrow = stored(sized.drop("text"), "beginnings")
+    groups = shared_beginnings(narrow)
+    hashed = stored(surviving_texts(sized, groups).select("id", "points", F.sha2("text", 256).alias("content"), *carried.values()), "contents")
     best = F.max_by("id", F.struct("points", -F.col("id")))
-    kept = hashed.where("content IS NOT NULL").groupBy("content").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = hashed.where("content IS NOT NULL").join(kept, "content").select("id", "keep_id", "group_size", *carried.values())
+    kept = hashed.groupBy("content").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
+    grouped = hashed.join(kept, "content").select("id", "keep_id", "group_size", *carried.values())
     one = F.lit(1).cast("bigint")
-    alone = hashed.where("content IS NULL").select("id", F.col("id").alias("keep_id"), one.alias("group_size"), *carried.values())
+    alone = narrow.join(groups, ["size", "start"], "left_anti").select("id", F.col("id").alias("keep_id"), one.alias("group_size"), *carried.values())
     return grouped.union(alone).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         *(F.col(held).alias(name) for name, held in carried.items()),

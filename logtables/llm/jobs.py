@@ -94,11 +94,14 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack_texts(_table(spark, folder, "documents"))
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack documents by the bytes of their texts; equal texts form a group of duplicates."""
+def pack_texts(docs: DataFrame, apart_col: str | None = None) -> DataFrame:
+    """Pack documents by the bytes of their texts; equal texts form a group of duplicates.
+
+    Documents that differ in ``apart_col``, if given, never share a sequence.
+    """
     text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", "source", F.octet_length(text).alias("size"), F.xxhash64(text).alias("cluster"))
-    return packing.pack_documents(sized, SEQUENCE_BYTES)
+    sized = docs.select("doc_id", "source", *([apart_col] if apart_col else []), F.octet_length(text).alias("size"), F.xxhash64(text).alias("cluster"))
+    return packing.pack_documents(sized, SEQUENCE_BYTES, apart_col=apart_col)
 
 
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:

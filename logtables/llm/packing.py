@@ -103,7 +103,7 @@ def pack_group(sizes: np.ndarray, sources: list, clusters: list, capacity: int)
 
 def pack_documents(
     docs: DataFrame, capacity: int, id_col: str = "doc_id", size_col: str = "size",
-    source_col: str = "source", cluster_col: str = "cluster",
+    source_col: str = "source", cluster_col: str = "cluster", apart_col: str | None = None,
 ) -> DataFrame:
     """``(id_col, piece, bin_id, bin_offset, piece_size)``: where every part of every document goes.
 
@@ -111,16 +111,20 @@ def pack_documents(
     is packed like a small document. Nothing is dropped; a document of size 0 or null gets one
     piece of size 0. Null sources and clusters conflict with nothing. ``bin_id`` is a string, as
     bins are numbered within each group. Repeated rows are packed each, and so are rows without an id.
+    Documents that differ in ``apart_col``, if given, never share a bin.
     """
     size = F.greatest(F.coalesce(F.col(size_col), F.lit(0)).cast("bigint"), F.lit(0).cast("bigint"))
     rows = docs.select(
         F.col(id_col).alias("id"), size.alias("size"),
         F.col(source_col).cast("string").alias("source"), F.col(cluster_col).cast("string").alias("cluster"),
+        (F.col(apart_col).cast("string") if apart_col else F.lit(None).cast("string")).alias("apart"),
     )
     groups = -(-max(docs.count(), 1) // GROUP_ROWS)
     dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id", "size", "cluster", F.lit("pack")), F.lit(groups)))
     id_type = docs.schema[id_col].dataType.simpleString()
 
+    keys = ["pack", "apart"] if apart_col else ["pack"]
+
     def pack(group: pa.Table) -> pa.Table:
         sizes = group["size"].to_numpy()
         order = np.lexsort((np.array(group["id"].to_pylist(), object).astype(str), -(sizes % capacity)))
@@ -131,7 +135,7 @@ def pack_documents(
         whole = np.repeat(np.arange(len(sizes)), full)
         piece = np.arange(len(whole)) - np.repeat(np.cumsum(full) - full, full)
         number = np.concatenate([bins, max(bins, default=-1) + 1 + np.arange(len(whole))]).astype(np.int64)
-        prefix = f"{group['pack'][0].as_py()}-"
+        prefix = "-".join(str(group[name][0].as_py()) for name in keys) + "-"
         return pa.table({
             "id": group["id"].take(pa.array(np.concatenate([packed, whole]).astype(np.int64))),
             "piece": np.concatenate([full[packed], piece]).astype(np.int64),
@@ -141,4 +145,4 @@ def pack_documents(
         })
 
     schema = f"id {id_type}, piece bigint, bin_id string, bin_offset bigint, piece_size bigint"
-    return dealt.groupBy("pack").applyInArrow(pack, schema).withColumnRenamed("id", id_col)
+    return dealt.groupBy(*keys).applyInArrow(pack, schema).withColumnRenamed("id", id_col)

@@ -62,6 +62,7 @@ class Archive:
 
     def __init__(self, file: BinaryIO):
         self._file = file
+        self.fields: dict[str, str] = {}  # the current record's headers by their names in lower case
         self._held = b""  # read from the file, and not inflated yet
         self._inflate: zlib._Decompress | None = None  # none for a plain archive
         self._ended = True  # whether the current member has been inflated to its end
@@ -83,7 +84,8 @@ class Archive:
         head, _, self._content = self._content.partition(b"\r\n\r\n")
         pairs = (line.split(":", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ":" in line)
         headers = {name.strip(): value.strip() for name, value in pairs}
-        self._left = int(headers.get("Content-Length", 0))
+        self.fields = {name.lower(): value for name, value in headers.items()}
+        self._left = int(self.fields.get("content-length", 0))
         if len(head) + self._left + 8 & 0xFFFFFFFF != self._full:
             self._size = 0
         return headers
@@ -168,7 +170,7 @@ class WarcReader(DataSourceReader):
         for wanted in filters:
             if isinstance(wanted, (EqualTo, In)) and wanted.attribute[0] in HEADERS:
                 values = wanted.value if isinstance(wanted, In) else [wanted.value]
-                self._wanted.append((wanted.attribute[0], frozenset(values)))
+                self._wanted.append((wanted.attribute[0], frozenset(values) - {None}))  # nothing equals null
             else:
                 yield wanted
 
@@ -187,8 +189,8 @@ class WarcReader(DataSourceReader):
         with system.open_input_stream(path, compression=None) as file:
             archive, rows, size = Archive(file), [], 0
             while (headers := archive.next_headers()) is not None:
-                row = {column: headers.get(name) for column, name in HEADERS.items()}
-                length = int(headers.get("Content-Length", 0))
+                row = {column: archive.fields.get(name.lower()) for column, name in HEADERS.items()}
+                length = int(archive.fields.get("content-length", 0))
                 row["payload_bytes"] = int(row["payload_bytes"] or length)
                 if all(row[column] in values for column, values in self._wanted):
                     payload = archive.payload() if self._payloads else None

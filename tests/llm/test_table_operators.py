@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -170,6 +171,32 @@ def test_archives_that_were_not_committed_are_passed_over(spark, scratch):
     assert [bytes(row["payload"]) for row in spark.read.format("warc").load(scratch).collect()] == [b"page" * 500]
 
 
+def test_header_names_ignore_case_and_null_equals_nothing(spark, scratch):
+    warc.register(spark)
+    for number, (name, link) in enumerate([("content-length", "warc-refers-to: u\r\n"), ("CONTENT-LENGTH", "")]):
+        with open(os.path.join(scratch, f"{number}.warc"), "w", newline="") as file:
+            file.write(f"WARC/1.0\r\nwarc-type: resource\r\n{link}{name}: 4\r\n\r\nbody\r\n\r\n")
+    read = spark.read.format("warc").load(scratch)
+    assert [(row["record_type"], bytes(row["payload"])) for row in read.collect()] == [("resource", b"body")] * 2
+    assert read.where("refers_to IN ('u', NULL)").count() == 1
+
+
+def test_only_texts_with_a_shared_beginning_are_hashed(spark):
+    """The same rows survive, and the same groups come out, whether Spark may broadcast or not."""
+    beginning = "x" * 70
+    texts = ["one", "two", "four", beginning + "a", beginning + "b", beginning + " a", beginning + "cd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sized = docs.select("doc_id", exact_dedup.normalised(F.col("text")).alias("text"))
+    sized = sized.select("*", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, exact_dedup.PREFIX)).alias("start"))
+    found = []
+    for limit in ("-1", "10MB"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        surviving = exact_dedup.surviving_texts(sized, exact_dedup.shared_beginnings(sized))
+        assert sorted(row["doc_id"] for row in surviving.collect()) == [3, 4, 5]
+        found.append(sorted(map(tuple, exact_dedup.exact_duplicates(docs).collect())))
+    assert found[0] == found[1] == [(n, 5 if n == 3 else n, 2 if n in (3, 5) else 1, n != 3) for n in range(7)]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_pipeline_keeps_one_document_of_each_group(spark, data_dir, tables):
     folder = os.path.join(data_dir, tables)
@@ -178,18 +205,45 @@ def test_pipeline_keeps_one_document_of_each_group(spark, data_dir, tables):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == columns
-        assert kept.exceptAll(docs).count() == 0
+        assert kept.drop("lang").exceptAll(docs.drop("lang")).count() == 0
         docs = kept
-    left = {row[0] for row in docs.select("doc_id").collect()}
-    assert len(left) > 150
-    packed = corpus_pipeline.run(spark, folder)
-    assert {row[0] for row in packed.select("doc_id").collect()} == left
-
-
-def test_language_stage_drops_only_documents_without_a_letter(spark):
-    docs = spark.createDataFrame([(1, "some words"), (2, "12 34"), (3, None), (4, "漢字")], "doc_id bigint, text string")
-    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    left = {row["doc_id"]: row["lang"] for row in docs.select("doc_id", "lang").collect()}
+    assert set(left) == plain_survivors([(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()])
+    packed = corpus_pipeline.run(spark, folder).select("doc_id", "bin_id").collect()
+    assert {row["doc_id"] for row in packed} == set(left)
+    languages: dict = {}
+    for row in packed:
+        languages.setdefault(row["bin_id"], set()).add(left[row["doc_id"]])
+    assert {len(held) for held in languages.values()} == {1} and len(set(left.values())) > 1
+
+
+def plain_survivors(docs: list[tuple]) -> set:
+    """The documents that should be left: with a letter, and one of each group of equal or nearly equal texts."""
+    kept: dict = {}
+    for number, text in docs:
+        if any(c.isalpha() for c in text or ""):
+            same = re.sub("[\x20\x09-\x0d]", "", text)
+            best = kept.get(same)
+            if best is None or (-len(text), number) < (-len(best[1]), best[0]):
+                kept[same] = (number, text)
+    prints = sorted((number, simhash.fingerprint(text.encode())) for number, text in kept.values())
+    root = {number: number for number, _ in prints}
+    for at, (a, one) in enumerate(prints):
+        for b, other in prints[at + 1 :]:
+            if int(one ^ other).bit_count() <= 2 and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {n: low if r == high else r for n, r in root.items()}
+    return {n for n, r in root.items() if n == r}
+
+
+def test_language_stage_names_languages_and_drops_documents_without_a_letter(spark):
+    texts = [(1, "some words", None), (2, "12 34", "xa"), (3, None, "xa"), (4, "漢字", None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.name_languages(spark, docs, "")
     assert sorted(row["doc_id"] for row in kept.collect()) == [1, 4]
+    more = [(10 + n, ("alpha beta gamma " if n % 2 else "ουκ ελαβον πολιν ") * 9, "xa" if n % 2 else "xb") for n in range(40)]
+    named = corpus_pipeline.name_languages(spark, spark.createDataFrame([*more, (99, "πολιν ουκ", None)], docs.schema), "")
+    assert {row["lang"] for row in named.where("doc_id = 99").collect()} == {"xb"}
 
 
 def test_rows_without_an_id_are_kept(spark):
