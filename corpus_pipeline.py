@@ -15,10 +15,14 @@ from logtables.llm.tables import stored
 from logtables.sources.envelope import table_path
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language. All others stay, whatever was learned."""
-    found = language.language_of(spark, F.col("text"), language.fit_languages(docs))
-    return docs.where(found["has_letter"])
+def name_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Set each document's ``lang`` to the language of its text; drop those without a letter, which are in none.
+
+    The given languages only teach the network. If there are none to learn from, every document is ``und`` and stays.
+    """
+    found = docs.select("*", language.language_of(spark, F.col("text"), language.fit_languages(docs)).alias("_found"))
+    named = [F.col("_found.lang_pred").alias(name) if name == "lang" else F.col(f"`{name}`") for name in docs.columns]
+    return found.where("_found.has_letter").select(*named)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in a training sequence."""
-    return jobs.pack_texts(docs)
+    """Place every document in a training sequence, each sequence in one language."""
+    return jobs.pack_texts(docs, apart_col="lang")
 
 
 def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -41,12 +45,12 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
     Rows with the same id stay or go together, and so do all rows without one.
     """
-    ids = kept.select(F.col("doc_id").alias("kept_id")).hint("shuffle_hash")
+    ids = kept.select(F.col("doc_id").alias("kept_id")).hint("merge")
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", name_languages),
     ("exact dedup", drop_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("best-fit packing", pack),
