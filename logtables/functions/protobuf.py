@@ -3,9 +3,8 @@
 Spark's ``from_protobuf`` and ``to_protobuf`` need the spark-protobuf jar and a compiled
 descriptor. These Arrow UDFs take the message schema at run time instead, as a list of
 ``(field name, tag, field type)``, for example built from a table of message fields. They
-work on whole Arrow batches. Where the protobuf runtime is installed, its C parser reads the
-values that parse; a small wire walker in Python names the reason for those that do not,
-and does all the work where the runtime is missing.
+work on whole Arrow batches, column by column (:mod:`logtables.functions.wire`). A small wire
+walker reads the values that this leaves over, and names the reason for those that do not parse.
 
 Decoding follows proto3: an absent field reads as its default (0, 0.0 or ""), unknown fields
 and fields whose wire type does not match are skipped (groups included), and the last
@@ -26,6 +25,7 @@ field is encoded as its default; a null struct gives a null value.
 import struct
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 from pyspark.sql import Column
@@ -43,6 +43,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from logtables.functions.wire import decode_columns, encode_columns
 from logtables.session import ship_by_value
 
 FieldSpec = tuple[str, int, str]
@@ -330,88 +331,27 @@ def _arrow_type(dt: DataType):
     }[type(dt)]
 
 
-_RUNTIME_TYPES = {
-    "int64": 3, "uint64": 4, "int32": 5, "fixed64": 6, "fixed32": 7, "bool": 8, "string": 9,
-    "bytes": 12, "uint32": 13, "sfixed32": 15, "sfixed64": 16, "sint32": 17, "sint64": 18,
-    "double": 1, "float": 2,
-}  # field type -> protobuf descriptor type number
-
-
-def _runtime_class(spec: tuple[FieldSpec, ...]):
-    """The protobuf runtime's message class for a spec; None when the runtime is not
-    installed or the spec has a type it does not take here. Built once per Arrow batch
-    (about a millisecond), so no class is cached in the pickled module state."""
-    try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-
-        if not all(ftype in _RUNTIME_TYPES for _, _, ftype in spec):
-            return None
-        fdp = descriptor_pb2.FileDescriptorProto(name="payload.proto", package="payload", syntax="proto3")
-        message = fdp.message_type.add(name="Payload")
-        for name, tag, ftype in spec:
-            message.field.add(name=name, number=tag, type=_RUNTIME_TYPES[ftype], label=1)
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(fdp)
-        return message_factory.GetMessageClass(pool.FindMessageTypeByName("payload.Payload"))
-    except ImportError:
-        return None
-
-
 def _decode_batch(values: Iterable, spec: Sequence[FieldSpec]):
-    """Decode a batch. The protobuf runtime's parser, where installed, handles values that
-    parse; the wire walker above names the reason for values that do not (the two agree
-    on which values parse, as the tests check)."""
-    spec = tuple(spec)
+    """Decode payloads one by one, and name what is wrong with those that do not decode."""
     by_tag = _tag_index(spec)
-    names = [name for name, _, _ in spec]
-    parse = getattr(_runtime_class(spec), "FromString", None)
-    columns: list[list] = [[] for _ in spec]
-    errors: list = []
-    for v in values:
-        if v is None:
-            for col in columns:
-                col.append(None)
-            errors.append(None)
-            continue
-        decoded = None
-        if parse is not None:
-            try:
-                msg = parse(v)
-                decoded, err = [getattr(msg, n) for n in names], None
-            except Exception:
-                decoded = None
-        if decoded is None:
-            decoded, err = decode_message(v, spec, by_tag)
-        for col, x in zip(columns, decoded):
-            col.append(x)
-        errors.append(err)
+    rows = [([None] * len(spec), None) if v is None else decode_message(v, spec, by_tag) for v in values]
     out_type = message_struct(spec)
-    arrays = [pa.array(col, type=_arrow_type(f.dataType)) for col, f in zip(columns, out_type.fields)]
-    arrays.append(pa.array(errors, type=pa.string()))
-    return pa.StructArray.from_arrays(arrays, names=[f.name for f in out_type.fields])
+    arrays = [pa.array([row[i] for row, _ in rows], type=_arrow_type(f.dataType)) for i, f in enumerate(out_type.fields[:-1])]
+    return pa.StructArray.from_arrays([*arrays, pa.array([error for _, error in rows], pa.string())], names=out_type.names)
 
 
-def _encode_batch(rows: Iterable, spec: Sequence[FieldSpec]):
-    """Encode a batch of rows (dicts). The protobuf runtime's serializer, where installed,
-    writes the same canonical bytes as :func:`encode_message` (the tests check) and is
-    faster; the Python encoder covers the rest."""
-    spec = tuple(spec)
-    names = [name for name, _, _ in spec]
-    cls = _runtime_class(spec)
-    out = []
-    for row in rows:
-        if row is None:
-            out.append(None)
-            continue
-        if cls is not None:
-            try:
-                msg = cls(**{n: row[n] for n in names if row.get(n) is not None})
-                out.append(msg.SerializeToString(deterministic=True))
-                continue
-            except Exception:
-                pass
-        out.append(encode_message([row.get(n) for n in names], spec))
-    return pa.array(out, type=pa.binary())
+def decode_array(values: pa.Array, spec: Sequence[FieldSpec]) -> pa.Array:
+    """Decode an Arrow array of payloads: column by column, and one by one only those that this cannot read."""
+    columns, read = decode_columns(values.cast(pa.binary()), spec)
+    out_type = message_struct(spec)
+    columns = [column.cast(_arrow_type(field.dataType)) for column, field in zip(columns, out_type.fields)]
+    found = pa.StructArray.from_arrays([*columns, pa.nulls(len(values), pa.string())], names=out_type.names)
+    if read.all():
+        return found
+    rest = _decode_batch(values.filter(pa.array(~read)).to_pylist(), spec)
+    order = np.arange(len(values))
+    order[~read] = len(values) + np.arange(len(rest))
+    return pa.concat_arrays([found, rest]).take(pa.array(order))
 
 
 def decode_payload(c: Column | str, spec: Sequence[FieldSpec]) -> Column:
@@ -425,7 +365,7 @@ def decode_payload(c: Column | str, spec: Sequence[FieldSpec]) -> Column:
 
     def decode(values: pa.Array) -> pa.Array:
         coded = values.dictionary_encode(null_encoding="encode")
-        return _decode_batch(coded.dictionary.to_pylist(), spec).take(coded.indices)
+        return decode_array(coded.dictionary, spec).take(coded.indices)
 
     udf = F.arrow_udf(decode, return_type).asNondeterministic()
     return udf(F.col(c) if isinstance(c, str) else c)
@@ -436,7 +376,7 @@ def encode_payload(c: Column | str, spec: Sequence[FieldSpec]) -> Column:
     spec = tuple(spec)
 
     def encode(rows: pa.Array) -> pa.Array:
-        return _encode_batch(rows.to_pylist(), spec)
+        return encode_columns(rows, spec)
 
     udf = F.arrow_udf(encode, BinaryType())
     return udf(F.col(c) if isinstance(c, str) else c)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from logtables.functions import protobuf
 from logtables.functions.protobuf import (
     MOVIE,
     RATED_MOVIE,
@@ -139,44 +141,48 @@ def test_spec_from_field_rows():
     assert spec_from_rows(rows) == RATING
 
 
-def test_runtime_parser_and_walker_agree_on_logs(odd):
-    import os
-
-    import pyarrow.parquet as pq
-
-    from logtables.functions.protobuf import _decode_batch
-
-    for name, spec in (("movie_log", MOVIE), ("rating_log", RATING)):
-        values = pq.read_table(os.path.join(odd, f"{name}.parquet"), columns=["value"]).column("value").to_pylist()
-        batch = _decode_batch(values, spec).to_pylist()
-        for v, got in zip(values, batch):
-            if v is None:
-                continue
-            fields, err = decode_message(v, spec)
-            expected = dict(zip([n for n, _, _ in spec], fields), error=err)
-            for k, x in expected.items():
-                assert got[k] == x or (x != x and got[k] != got[k]), (name, v.hex(), k)
-
-
-def test_runtime_serializer_and_encoder_agree():
-    from logtables.functions.protobuf import _encode_batch
-
-    rng = random.Random(11)
-    names = [n for n, _, _ in RATED_MOVIE]
-    rows = []
-    for _ in range(5000):
-        rows.append(
-            dict(
-                zip(
-                    names,
-                    [
-                        rng.choice([0, 1, -1, 2**63 - 1, -(2**63), rng.randint(-(2**63), 2**63 - 1), None]),
-                        rng.choice(["", "a", "Ünï", None, "x" * 200]),
-                        rng.choice([0, 1988, -5, 2**31 - 1, -(2**31), None]),
-                        rng.choice([0.0, -0.0, 8.2, float("nan"), float("inf"), -1.5, None, 1e-310]),
-                    ],
-                )
-            )
-        )
-    batch = _encode_batch(rows, RATED_MOVIE).to_pylist()
-    assert batch == [encode_message([r[n] for n in names], RATED_MOVIE) for r in rows]
+EVERY_TYPE = tuple((f"f{tag}", tag, name) for tag, name in enumerate(
+    ["int64", "uint64", "sint64", "int32", "uint32", "sint32", "bool", "fixed64", "sfixed64", "double", "string", "bytes", "fixed32", "sfixed32", "float"], 1
+)) + (("far", 5000, "int64"),)
+
+
+def _same(a, b):
+    return a == b or (a != a and b != b)
+
+
+def test_columns_equal_single_payloads_on_random_and_damaged_bytes():
+    """Made up for the test: payloads cut short, with wrong bytes, unknown fields, groups, and fields given twice."""
+    from logtables.functions.protobuf import decode_array
+    from logtables.functions.wire import encode_columns
+
+    rng = random.Random(3)
+    choices = {
+        "string": ["", "a", "Ünï €", "x" * 300], "bytes": [b"", b"\xff\x00"], "bool": [True, False], "double": [0.0, -0.0, 8.25, float("nan"), -1e300],
+        "float": [0.0, 0.5, float("inf")], "uint32": [0, 2**32 - 1], "fixed32": [0, 2**32 - 1],
+    }
+    wide, narrow = [0, 1, -1, 127, 128, 2**63 - 1, -(2**63)], [0, 1, -1, 300, 2**31 - 1, -(2**31)]
+    rows = [
+        {name: rng.choice([None, *choices.get(kind, narrow if "32" in kind else wide)]) for name, _, kind in EVERY_TYPE}
+        for _ in range(1500)
+    ]
+    types = pa.struct([(f.name, protobuf._arrow_type(f.dataType)) for f in protobuf.message_struct(EVERY_TYPE, with_error=False)])
+    encoded = encode_columns(pa.array([*rows, None], types), EVERY_TYPE).to_pylist()
+    assert encoded == [*(encode_message([row[name] for name, _, _ in EVERY_TYPE], EVERY_TYPE) for row in rows), None]
+    values = [None, b""]
+    for value in encoded[:-1]:
+        damaged = bytearray(rng.choice([b"", b"", bytes.fromhex("4b08014c"), bytes.fromhex("98753a")]) + value + rng.choice([b"", value]))
+        if damaged and rng.random() < 0.5:
+            damaged[rng.randrange(len(damaged))] = rng.randrange(256)
+        values.append(bytes(damaged[: rng.choice([len(damaged), len(damaged), rng.randint(0, len(damaged))])]))
+    for spec in (EVERY_TYPE, MOVIE, RATING):
+        for array in (pa.array(values, pa.binary()), pa.array(values, pa.binary())[700:]):
+            for value, got in zip(array.to_pylist(), decode_array(array, spec).to_pylist()):
+                fields, error = ([None] * len(spec), None) if value is None else decode_message(value, spec)
+                assert got["error"] == error, value
+                assert all(_same(got[name], field) for (name, _, _), field in zip(spec, fields)), value
+
+
+def test_valid_payloads_take_no_step_of_their_own(monkeypatch):
+    values = pa.array([encode_message([n, f"title {n}", n % 100], MOVIE) for n in range(5000)])
+    monkeypatch.setattr(protobuf, "decode_message", None)
+    assert protobuf.decode_array(values, MOVIE).field("id").to_pylist() == list(range(5000))
