@@ -59,7 +59,7 @@ def exact_duplicates(
         text.alias("text"), *(carry[name].alias(held) for name, held in carried.items()),
     ).select("*", F.length("text").alias("size"), F.xxhash64(F.substring("text", 1, PREFIX)).alias("start"))
     narrow = stored(sized.drop("text"), "beginnings")
-    groups = shared_beginnings(narrow)
+    groups = stored(shared_beginnings(narrow), "shared")  # so Spark knows its size when it plans the join with the texts
     hashed = stored(surviving_texts(sized, groups).select("id", "points", F.sha2("text", 256).alias("content"), *carried.values()), "contents")
     best = F.max_by("id", F.struct("points", -F.col("id")))
     kept = hashed.groupBy("content").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
