@@ -205,7 +205,9 @@ def append_records(spark: SparkSession, records: DataFrame, path: str) -> None:
     try:
         existing = read_log(spark, path).select(*RECORD_ID)
         existing.limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     new = distinct_records(records.select(*ENVELOPE_COLUMNS))
     if existing is not None:
