@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.functions.keys import long_from_bytes, long_to_bytes, valid_long_bytes
 from logtables.functions.protobuf import MOVIE, RATING, decode_payload
@@ -17,7 +18,7 @@ from logtables.functions.text import is_valid_utf8
 from logtables.functions.time import micros_between, utc_date
 from logtables.operators.audit import prior_max, top_k_per_group
 from logtables.operators.staging import rekey, stage_by_key
-from logtables.plans.outputs import write_with_quarantine
+from logtables.plans.outputs import ACCEPTED, QUARANTINED, write_with_quarantine
 from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
 from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, table_path
@@ -287,6 +288,50 @@ def corrupt_record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def daily_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log and UTC day: records, replayed copies, records with each fault, and clean records.
+
+    A record with several faults counts under each. Text lines may lack a key, and a movie record
+    without a value is a delete, so neither makes a record unclean.
+    """
+    judged = reduce(DataFrame.unionByName, [_with_faults(log(spark, base_dir, name), name) for name in LOGS])
+    late = F.coalesce(F.col("timestamp") < F.col("prior_max"), F.lit(False))
+    faults = [F.col(c) for c in ("undecodable", "wrong_id", "retried", "lacking")]
+    judged = prior_max(judged, ["topic", "partition"], "offset", "timestamp").withColumn("late", late)
+    return judged.groupBy("topic", utc_date("timestamp").alias("day")).agg(
+        F.count("*").alias("records"),
+        F.sum("replayed").alias("replayed"),
+        F.count_if("null_key").alias("null_keys"),
+        F.count_if("null_value").alias("null_values"),
+        F.count_if("undecodable").alias("undecodable"),
+        F.count_if("wrong_id").alias("wrong_ids"),
+        F.count_if("late").alias("late"),
+        F.count_if("retried").alias("retried"),
+        F.count_if(~reduce(Column.__or__, faults, F.col("late"))).alias("clean"),
+    )
+
+
+def _with_faults(records: DataFrame, name: str) -> DataFrame:
+    """Each record of a log once, with its faults as flags and without its payload."""
+    once = records.groupBy(*ENVELOPE_COLUMNS).agg((F.count("*") - 1).alias("replayed"))
+    null_key, null_value = F.col("key").isNull(), F.col("value").isNull()
+    if name in MESSAGES:
+        once = once.withColumn("m", decode_payload("value", MESSAGES[name]))
+        undecodable = F.col("m.error").isNotNull()
+        wrong_id = valid_long_bytes("key") & ~null_value & ~undecodable & (long_from_bytes("key") != F.col("m.id"))
+    else:
+        undecodable, wrong_id = ~is_valid_utf8("value"), F.lit(False)
+    lacking = {"movie_log": null_key, "text_log": null_value}.get(name, null_key | null_value)
+    first_sent = F.min(F.struct("partition", "offset")).over(Window.partitionBy("topic", "key", "value", "timestamp"))
+    return once.select(
+        "topic", "partition", "offset", "timestamp", "replayed",
+        null_key.alias("null_key"), null_value.alias("null_value"), lacking.alias("lacking"),
+        F.coalesce(undecodable & ~null_value, F.lit(False)).alias("undecodable"),
+        F.coalesce(wrong_id, F.lit(False)).alias("wrong_id"),
+        (F.struct("partition", "offset") != first_sent).alias("retried"),
+    )
+
+
 def key_payload_mismatch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose payload id differs from the record key read as a long."""
     parts = []
@@ -331,44 +376,43 @@ def ingest_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def append_new_rows(rows: DataFrame, path: str, keys: list[str], partition_by: str | None = None) -> None:
-    """Append the rows whose keys a stored table does not hold yet.
+def write_rating_table(rows: DataFrame, path: str) -> None:
+    """Add rating records to a stored table, split by ``outcome`` and event date, in one pass.
 
-    A repeated run adds nothing, and what is stored stays. With ``partition_by`` among the keys,
-    only the partitions that occur in ``rows`` are read again.
+    Accepted records and rejected ones, which keep their bytes and the reason, lie in folders of their
+    own. Records that the table already holds are left out, so the same ingest can run again, and a
+    later ingest may hold any part of the log, such as a few late ratings. Only the dates that occur in
+    ``rows`` are read again.
     """
     from pyspark.errors import AnalysisException
 
+    rejected = F.col("error").isNotNull()
+    split = rows.select(
+        *[c for c in rows.columns if c not in ("key", "value")],
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
+    )
+    known = ["event_date", "partition", "offset"]
     try:
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*keys)
-        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
+        stored = rows.sparkSession.read.schema(split.schema).parquet(path).select(*known)
+        split = split.join(stored, known, "left_anti").select(*split.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    if partition_by:  # few files per folder, and no task with all of a large one
-        rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
-    else:
-        rows.write.mode("append").parquet(path)
+    # Few files per folder, and no task with all of a large one.
+    split.hint("rebalance", "outcome", "event_date").write.mode("append").partitionBy("outcome", "event_date").parquet(path)
 
 
-def write_rating_table(rows: DataFrame, table_path_: str, quarantine_path: str) -> None:
-    """Add accepted rows to the table partitioned by event date, and rejects to the quarantine.
+def ingest_rating_log(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Validate and decode the raw rating log into a date-partitioned rating table.
 
-    Records that either already holds are left out, so the same ingest can run again, and a later
-    ingest may hold any part of the log, such as a few late ratings.
+    Rejected records are set aside with their reason: ``read_quarantined(spark, out)``.
     """
-    ok = rows.where(F.col("error").isNull()).drop("error", "key", "value")
-    bad = rows.where(F.col("error").isNotNull()).select(
-        "partition", "offset", "timestamp", "key", "value", F.col("error").alias("reason")
-    )
-    append_new_rows(ok, table_path_, ["event_date", "partition", "offset"], "event_date")
-    append_new_rows(bad, quarantine_path, ["partition", "offset"])
-
-
-def ingest_rating_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate and decode the raw rating log into a date-partitioned rating table."""
-    root = new_work_dir(spark, "ratings-table")
-    write_rating_table(ingest_rows(spark, base_dir), f"{root}/table", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/table").select(
+    path = out or new_work_dir(spark, "ratings-table")
+    rows = ingest_rows(spark, base_dir)
+    write_rating_table(rows, path)
+    schema = StructType([*rows.schema.fields, StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == ACCEPTED).select(
         "partition", "offset", "timestamp", "movie_key", "payload_id", "rating", "event_date"
     )

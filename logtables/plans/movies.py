@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logtables.functions.keys import long_from_bytes, long_to_bytes
 from logtables.functions.protobuf import MOVIE, decode_payload, encode_payload
@@ -22,7 +23,8 @@ from logtables.operators.staging import as_log
 from logtables.plans.sql_fragments import key_as_long
 from logtables.plans.text import text_records
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_table, table_path
+from logtables.sources.buckets import BucketedTable
+from logtables.sources.envelope import ENVELOPE, ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_table, table_path
 
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
@@ -152,25 +154,23 @@ def movie_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_table_upsert_merge(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Maintain a stored latest-movie table by merging the changelog in batches.
 
-    The log is cut into ``batches`` consecutive offset ranges per partition, applied in
-    order; each merge writes a new version of the table, and re-applying a batch leaves
-    it unchanged. Returns the live rows after the last batch.
+    The log is cut into ``batches`` consecutive offset ranges per partition, stored once and
+    applied in order. A merge rewrites only the buckets that hold the batch's keys, and re-applying
+    a batch leaves the table unchanged. Returns the live rows after the last batch.
     """
     log = movie_log(spark, base_dir)
     # One row per topic partition: a broadcast bounded by the partition count.
     bounds = log.groupBy("partition").agg(F.max("offset").alias("_max_offset"))
-    sliced = log.join(F.broadcast(bounds), "partition").withColumn(
-        "_batch", F.floor(F.col("offset") * batches / (F.col("_max_offset") + 1)).cast("int")
-    )
+    part = F.floor(F.col("offset") * batches / (F.col("_max_offset") + 1)).cast("int")
     root = new_work_dir(spark, "movie-table")
-    table: DataFrame | None = None
+    sliced = log.join(F.broadcast(bounds), "partition").where("key IS NOT NULL").select(*TABLE_COLUMNS, part.alias("slice"))
+    sliced.write.partitionBy("slice").parquet(f"{root}/slices")
+    schema = StructType([ENVELOPE[name] for name in TABLE_COLUMNS])
+    slices = spark.read.schema(StructType([*schema.fields, StructField("slice", IntegerType())])).parquet(f"{root}/slices")
+    table = BucketedTable(spark, f"{root}/table", schema, "key")
     for i in range(batches):
-        batch = sliced.where(F.col("_batch") == i).drop("_batch", "_max_offset")
-        merged = cl.merge_changelog_batch(table, batch)
-        path = f"{root}/version={i}"
-        merged.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-    return table.where(F.col("value").isNotNull()).select(*TABLE_COLUMNS)
+        table.update(slices.where(F.col("slice") == i).drop("slice"), cl.merge_changelog_batch)
+    return table.rows().where(F.col("value").isNotNull())
 
 
 def decoded_latest_movies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.protobuf import MOVIE, RATING, decode_message, encode_message
 from logtables.plans import enrichment, logs, movies, payloads, text
+from logtables.plans.outputs import read_quarantined
 from logtables.sources.envelope import read_log, table_path
 from tests.helpers import distinct_records, table_rows
 from tests.test_text import python_tokens
@@ -188,20 +189,20 @@ def test_trending_and_hourly_volume(spark, odd):
 
 def test_a_late_rating_leaves_stored_rows_alone(spark, odd, scratch):
     rows = logs.ingest_rows(spark, odd).checkpoint()
-    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
+    table = f"{scratch}/table"
 
     def stored():
-        return spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()
+        return spark.read.parquet(table).where("outcome = 'accepted'").count(), read_quarantined(spark, table).count()
 
     late = rows.where(F.col("error").isNull()).orderBy("partition", "offset").limit(1).checkpoint()
-    logs.write_rating_table(rows.join(late, ["partition", "offset"], "left_anti").select(*rows.columns), table, quarantine)
+    logs.write_rating_table(rows.join(late, ["partition", "offset"], "left_anti").select(*rows.columns), table)
     before = stored()
     assert before[1] > 0
     for _ in range(2):
-        logs.write_rating_table(late, table, quarantine)
+        logs.write_rating_table(late, table)
         assert stored() == (before[0] + 1, before[1])
-    logs.write_rating_table(rows, table, quarantine)
-    assert stored() == (before[0] + 1, before[1])
+    logs.write_rating_table(rows, table)
+    assert stored() == (before[0] + 1, before[1]) and sum(before) + 1 == rows.count()
 
 
 def test_appending_a_log_twice_adds_nothing(spark, odd, scratch):
