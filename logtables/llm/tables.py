@@ -1,29 +1,15 @@
-"""Storing an intermediate table once, and keeping what a task has learned about repeated tokens."""
+"""Taking texts apart in portions, and keeping what a task has learned about repeated tokens."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from logtables.session import new_work_dir
 
 #: Characters of text that a task takes apart at a time. A longer text is taken alone.
 CHUNK_CHARS = 1 << 20
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This cuts the lineage: later steps read files that survive a lost executor, and Spark knows
-    the table's size when it plans their joins.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def chunks(texts: Sequence[str | bytes | None], limit: int = CHUNK_CHARS) -> Iterator[list]:
     """Consecutive runs of texts of about ``limit`` characters; null becomes empty text."""
     held: list = []

@@ -2,12 +2,15 @@
 
 Each tree cuts the vectors again and again with random hyperplanes. Vectors close to a cut go to
 both sides, so near neighbours rarely lose each other, and what one tree misses another finds.
-Vectors that share a leaf are compared exactly. Trees are fitted on a bounded sample, but every
-vector is sent through every tree.
+Vectors that share a leaf are compared exactly. The trees are fitted on a bounded sample, and every
+vector is sent through every tree. In a large table some leaves hold too many vectors then. Such a leaf
+gets a tree of its own, fitted on its own vectors, again and again until no leaf is too large. So the
+work grows with the table and not with its square.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtables.llm.components import connected_components
-from logtables.llm.tables import stored
+from logtables.operators.components import connected_components
+from logtables.session import ship_by_value, stored
 
 #: Vectors the trees are fitted on, at most.
 SAMPLE_ROWS = 20_000
 #: Vectors compared at a time. Larger leaves are compared block against block.
 BLOCK_ROWS = 1024
+#: Leaves with more vectors are cut again, where their vectors lie far enough apart.
+LEAF_LIMIT = 4096
+#: Vectors of one leaf that a task sends through the leaf's own tree at a time, about.
+PART_ROWS = 50_000
 
 
 class Forest(NamedTuple):
@@ -119,6 +126,49 @@ def compare(ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, blocks: np
         tied = lowest
 
 
+def cut_again(placed: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Cut the leaves that hold more than ``LEAF_LIMIT`` vectors by trees fitted on their own vectors.
+
+    ``placed`` has ``node``, ``vector`` and ``leaves``. No task gets more of a leaf than the sample its tree
+    is fitted on, or a part of it to be sent through the tree. A tree travels only to the parts of its
+    leaf. Leaves of vectors too close together to be cut stay as they are, so this ends when a
+    pass no longer makes the large leaves clearly smaller.
+    """
+    before = float("inf")
+    while True:
+        sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count("*").alias("rows"))
+        large = stored(sizes.where(F.col("rows") > LEAF_LIMIT), "large-leaves")
+        held = large.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        if held == 0 or held > 0.9 * before:
+            return placed
+        before = held
+        members = placed.select("node", "vector", F.explode("leaves").alias("leaf")).join(large, "leaf")
+        chosen = F.pmod(F.xxhash64("node", F.lit("sample")), F.col("rows")) < SAMPLE_ROWS
+
+        def fit(group: pa.Table) -> pa.Table:
+            known = unit_rows(group["vector"].combine_chunks(), width)
+            leaf, rows = group["leaf"][0].as_py(), group["rows"][0].as_py()
+            tree = fit_forest(known, rows, threshold, trees=1, seed=leaf % (1 << 32))
+            return pa.table({"leaf": [leaf], "rows": [rows], "tree": [pickle.dumps(tuple(tree))]})
+
+        def send(group: pa.Table, trees: pa.Table) -> pa.Table:
+            tree = Forest(*pickle.loads(trees["tree"][0].as_py()))
+            row, found = tree.leaves(unit_rows(group["vector"].combine_chunks(), width))
+            return pa.table({"node": group["node"].to_numpy()[row], "leaf": group["leaf"].to_numpy()[row], "within": found})
+
+        parts = F.ceil(F.col("rows") / PART_ROWS).cast("int")
+        trees = members.where(chosen).select("leaf", "rows", "vector").groupBy("leaf").applyInArrow(fit, "leaf bigint, rows bigint, tree binary")
+        trees = stored(trees, "leaf-trees").select("leaf", "tree", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+        dealt = members.select("node", "vector", "leaf", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
+        sent = dealt.groupBy("leaf", "part").cogroup(trees.groupBy("leaf", "part")).applyInArrow(send, "node bigint, leaf bigint, within bigint")
+        # Two leaves that get the same number by chance are compared as one, which changes no result.
+        new = sent.groupBy("node").agg(
+            F.collect_set("leaf").alias("old"), F.collect_set(F.xxhash64("leaf", "within")).alias("new")
+        )
+        leaves = F.array_sort(F.array_distinct(F.concat(F.array_except("leaves", "old"), "new")))
+        placed = stored(placed.join(new, "node", "left").withColumn("leaves", F.coalesce(leaves, "leaves")).drop("old", "new"), "leaves")
+
+
 def near_duplicate_vectors(
     rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95, trees: int = 4
 ) -> DataFrame:
@@ -142,17 +192,18 @@ def near_duplicate_vectors(
     count, width = nodes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     sample = nodes.sample(min(1.0, SAMPLE_ROWS / max(count, 1)), seed=5).select("vector").limit(SAMPLE_ROWS).toArrow()
     known = unit_rows(sample["vector"].combine_chunks(), width) if count else np.zeros((0, width))
-    forest = rows.sparkSession.sparkContext.broadcast(fit_forest(known, count, threshold, trees))
+    forest = rows.sparkSession.sparkContext.broadcast(tuple(fit_forest(known, count, threshold, trees)))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trees = Forest(*forest.value)
         for batch in batches:
-            row, leaf = forest.value.leaves(unit_rows(batch, width))
+            row, leaf = trees.leaves(unit_rows(batch, width))
             order = np.lexsort((leaf, row))
             ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(batch)))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf[order], pa.int32()))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf[order], pa.int64()))
 
-    placed = stored(nodes.withColumn("leaves", leaves("vector")), "leaves")
+    placed = cut_again(stored(nodes.withColumn("leaves", leaves("vector")), "leaves"), width, threshold)
     sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count("*").alias("rows"))
     blocks = sizes.select("leaf", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
     members = placed.select("*", F.explode("leaves").alias("leaf")).join(F.broadcast(blocks), "leaf")
@@ -194,3 +245,6 @@ def near_duplicate_vectors(
     return linked.union(rest).select(
         F.col("id").alias(id_col), "n_links", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     )
+
+
+ship_by_value(__name__)

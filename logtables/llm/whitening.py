@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtables.llm.tables import stored
-from logtables.session import ship_by_value
+from logtables.session import ship_by_value, stored
 
 #: Steps to which an entry is rounded down, for each unit.
 STEPS = 256

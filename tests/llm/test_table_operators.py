@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logtables.llm import exact_dedup, packing, sharding, simhash, url_filter, vector_dedup, warc
-from logtables.llm.components import connected_components
+from logtables.operators.components import connected_components
 
 
 def test_components_of_chains_and_stars(spark):
@@ -98,6 +98,16 @@ def test_packing_takes_the_tightest_compatible_bin():
         assert packing.pack_group(np.array(sizes, int), sources, clusters, capacity)[1] == offsets
 
 
+def _components(linked: np.ndarray) -> np.ndarray:
+    """The smallest row reachable from each."""
+    lowest = np.arange(len(linked))
+    while True:
+        lower = np.minimum(lowest, np.where(linked, lowest[None], len(linked)).min(axis=1))
+        if (lower == lowest).all():
+            return lowest
+        lowest = lower
+
+
 def test_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 64)
     rng = np.random.default_rng(3)
@@ -118,9 +128,41 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert found["n_links"].sum() >= 0.98 * links.sum()
     assert (found["component_id"][-len(odd) :] == found["vec_id"][-len(odd) :]).all()
     assert found["kept"].sum() < 420
+    assert found["component_id"].tolist()[: len(exact)] == _components(linked).tolist()
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
 
 
+def test_large_leaves_are_cut_again(spark, monkeypatch):
+    """Made-up vectors, far more than the trees are fitted on: 1,500 pairs, one dense group and strangers."""
+    monkeypatch.setattr(vector_dedup, "SAMPLE_ROWS", 100)
+    monkeypatch.setattr(vector_dedup, "LEAF_LIMIT", 600)
+    monkeypatch.setattr(vector_dedup, "PART_ROWS", 400)
+    largest = []
+    cut_again = vector_dedup.cut_again
+
+    def watched(placed, *more):
+        done = cut_again(placed, *more)
+        for table in (placed, done):
+            largest.append(table.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().agg(F.max("count")).first()[0])
+        return done
+
+    monkeypatch.setattr(vector_dedup, "cut_again", watched)
+    rng = np.random.default_rng(4)
+    base = rng.standard_normal((6000, 64))
+    apart = base[:1500] + 0.3 * rng.standard_normal((1500, 64))
+    dense = base[0] + 0.05 * rng.standard_normal((100, 64))
+    vectors = np.concatenate([base, apart, dense]).astype(np.float32)
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<float>"))
+    found = found.toPandas().sort_values("vec_id")
+    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = exact @ exact.T >= 0.95
+    links = linked.sum(axis=1) - 1
+    assert largest[0] > 1000 and largest[1] < 0.7 * largest[0]
+    assert (found["n_links"].to_numpy() <= links).all() and found["n_links"].sum() >= 0.95 * links.sum()
+    whole = found["n_links"].to_numpy() == links
+    assert whole.mean() > 0.95 and (found["component_id"].to_numpy() == _components(linked))[whole].mean() > 0.98
+
+
 def test_archives_round_trip(spark, scratch):
     warc.register(spark)
     long = "long 漢 " * 300
