@@ -263,7 +263,8 @@ def language_of(spark: SparkSession, text: Column, network: Network) -> Column:
                 ["lang_pred", "score", "has_letter"],
             )
 
-    return identify(text.cast("string"))
+    # So marked, it is not run a second time for a filter on its result.
+    return identify.asNondeterministic()(text.cast("string"))
 
 
 def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

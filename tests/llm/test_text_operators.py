@@ -217,3 +217,11 @@ def test_empty_tables(spark, model_path):
     assert language.identify_languages(empty, network).count() == 0
     assert language.identify_languages(table(spark, ["word"]), network).first()["lang_pred"] == "und"
     assert empty.select(pieces.encode_pieces(spark, F.col("text"), model_path)).count() == 0
+
+
+def test_a_filter_on_the_language_labels_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "4711")], "doc_id bigint, text string")
+    network = language.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    found = docs.select("*", language.language_of(spark, F.col("text"), network).alias("found")).where("found.has_letter")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and [r.doc_id for r in found.collect()] == [1]
