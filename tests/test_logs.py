@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from logtables.functions.protobuf import MOVIE, RATING, decode_message, encode_message
 from logtables.plans import enrichment, logs, movies, payloads, text
 from logtables.plans.outputs import read_quarantined
+from logtables.sources import envelope as source
 from logtables.sources.envelope import read_log, table_path
-from tests.helpers import distinct_records, table_rows
+from tests.helpers import distinct_records, envelope, long_key, rows_of, table_rows
 from tests.test_text import python_tokens
 
 
@@ -210,3 +211,14 @@ def test_appending_a_log_twice_adds_nothing(spark, odd, scratch):
     for _ in range(2):
         logs.append_records(spark, source, f"{scratch}/copy")
     assert read_log(spark, f"{scratch}/copy").count() == len(_records(odd, "rating_log"))
+
+
+def test_a_larger_log_is_freed_of_copies_by_more_tasks(spark, scratch, monkeypatch):
+    log = envelope(spark, "t", [(n, long_key(n % 7), n, b"value") for n in range(2000)])
+    path = f"{scratch}/log"
+    log.union(log.where("offset % 3 = 0")).write.parquet(path)
+    monkeypatch.setattr(source, "BYTES_A_TASK", 500)
+    records = source.distinct_records(read_log(spark, path))
+    assert records.rdd.getNumPartitions() > 20
+    assert rows_of(records) == rows_of(log)
+    assert source.tasks_for(log) is None
