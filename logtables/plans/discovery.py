@@ -6,7 +6,7 @@ count each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtables.functions.keys import long_from_bytes, long_to_bytes
@@ -61,18 +61,46 @@ def title_suggestions(spark: SparkSession, base_dir: str, top: int = 5, longest:
     return best.join(movies, "movie_key").select("typed", "rank", "movie_key", "title", "ratings")
 
 
+def _chart_candidates(hourly: DataFrame, top: int) -> DataFrame:
+    """Each movie's ratings in the 24 hours before every full hour, if they may be among the ``top``.
+
+    An hour with ratings serves the charts up to the movie's next such hour, so each movie is counted
+    once for a chart. If ``top`` movies reach a number within one hour, no movie with fewer ratings in
+    the 24 hours is in the charts that cover this hour, and it is left out before anything is sorted.
+    """
+    by_movie = Window.partitionBy("movie_key").orderBy(F.unix_seconds("hour"))
+    recent = F.collect_list(F.struct("hour", "n")).over(by_movie.rangeBetween(-3600 * (CHART_HOURS - 1), 0))
+    until_next = (F.unix_seconds(F.lead("hour").over(by_movie)) - F.unix_seconds("hour")) / 3600
+    served = F.least(F.lit(CHART_HOURS), until_next.cast("int"))
+    counts = hourly.select("movie_key", "hour", recent.alias("recent"), served.alias("served"))
+    counts = counts.select("movie_key", "recent", _later_hours("hour", F.col("served")).alias("chart_time"))
+    covered = F.filter("recent", lambda x: x["hour"] >= F.col("chart_time") - F.expr(f"INTERVAL {CHART_HOURS} HOURS"))
+    ratings = F.aggregate(covered, F.lit(0).cast("long"), lambda total, x: total + x["n"])
+
+    reached = F.sum("movies").over(Window.partitionBy("hour").orderBy(F.desc("n")))
+    enough = hourly.groupBy("hour", "n").agg(F.count("*").alias("movies")).withColumn("movies", reached).where(F.col("movies") >= top)
+    enough = enough.groupBy("hour").agg(F.max("n").alias("n")).select(_later_hours("hour", F.lit(CHART_HOURS)).alias("chart_time"), "n")
+    # One row for each hour of the log.
+    least = F.broadcast(enough.groupBy("chart_time").agg(F.max("n").alias("least")))
+    counts = counts.select("chart_time", "movie_key", ratings.alias("ratings")).join(least, "chart_time", "left")
+    return counts.where(F.col("ratings") >= F.coalesce("least", F.lit(0))).drop("least")
+
+
+def _later_hours(hour: str, count: F.Column) -> F.Column:
+    """A row for each of the ``count`` full hours after ``hour``."""
+    return F.explode(F.transform(F.sequence(F.lit(1), count), lambda n: F.timestamp_seconds(F.unix_seconds(hour) + 3600 * n)))
+
+
 def hourly_movie_chart(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """For every full hour, the movies rated most often in the 24 hours before it.
 
-    Ratings are first counted per movie and hour; each count then goes to the 24 charts that cover
-    its hour. Ties go to the smaller movie key. ``previous_rank`` is the movie's rank an hour
-    earlier, and ``title`` the one it had at the time of the chart.
+    Ratings are first counted per movie and hour. Ties go to the smaller movie key. ``previous_rank``
+    is the movie's rank an hour earlier, and ``title`` the one it had at the time of the chart.
     """
     hourly = valid_ratings(spark, base_dir).groupBy("movie_key", utc_hour("timestamp").alias("hour")).agg(F.count("*").alias("n"))
-    hours = [F.col("hour") + F.expr(f"INTERVAL {n} HOURS") for n in range(1, CHART_HOURS + 1)]
-    counts = hourly.select("movie_key", "n", F.explode(F.array(*hours)).alias("chart_time"))
-    counts = counts.groupBy("chart_time", "movie_key").agg(F.sum("n").alias("ratings"))
+    hourly = stored(hourly, "hourly-ratings")
     order = [F.desc("ratings"), F.asc("movie_key")]
+    counts = _chart_candidates(hourly, top)
     chart = stored(top_k_per_group(counts, ["chart_time"], order, top, spread_by=["movie_key"]), "movie-chart")
 
     earlier = chart.select(

@@ -10,7 +10,7 @@ import pytest
 from logtables.functions.protobuf import MOVIE, RATING, decode_message, encode_message
 from logtables.plans import discovery, logs
 from logtables.sources.envelope import read_log, table_path
-from tests.helpers import distinct_records, envelope, long_key, rows_of, table_rows
+from tests.helpers import at, distinct_records, envelope, long_key, rows_of, table_rows
 from tests.test_text import python_tokens
 
 HOUR = 3600
@@ -146,3 +146,13 @@ def test_daily_quality_agrees_with_the_reports_on_each_fault(spark, odd):
         assert {c: got[day][c] for c in got[day].asDict() if c not in ("topic", "day")} == {
             c: counts[c] for c in got[day].asDict() if c not in ("topic", "day")
         }
+
+
+def test_movies_out_of_reach_are_left_out_of_a_chart_before_ranking(spark):
+    # Made-up counts: in hour 0, movies 1 and 2 have five ratings each; movie 3 gathers five over two hours.
+    counts = [(1, 0, 5), (2, 0, 5), (3, 0, 2), (3, 20, 3), (4, 0, 1), (5, 30, 1)]
+    hourly = spark.createDataFrame([(movie, at(hour * HOUR), n) for movie, hour, n in counts], "movie_key bigint, hour timestamp, n bigint")
+    got = {(r.chart_time, r.movie_key): r.ratings for r in discovery._chart_candidates(hourly, top=2).collect()}
+    expected = {(h, movie): 5 for h in range(1, 25) for movie in (1, 2)} | {(h, 3): 5 for h in range(21, 25)}
+    expected |= {(h, 3): 3 for h in range(25, 45)} | {(h, 5): 1 for h in range(31, 55)}
+    assert got == {(at(h * HOUR).replace(tzinfo=None), movie): n for (h, movie), n in expected.items()}
