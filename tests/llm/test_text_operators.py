@@ -77,9 +77,12 @@ def test_exact_duplicates_equal_plain_version(spark):
         assert (found[i]["keep_id"], found[i]["group_size"], found[i]["kept"]) == (keep, len(group), i == keep)
 
 
-def test_exact_duplicates_without_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "BROADCAST_GROUPS", 0)
-    found = exact_dedup.exact_duplicates(table(spark, ["a", "a ", "b"])).orderBy("doc_id").collect()
+def test_exact_duplicates_without_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = exact_dedup.exact_duplicates(table(spark, ["a", "a ", "b"])).orderBy("doc_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert [(row["keep_id"], row["group_size"]) for row in found] == [(1, 2), (1, 2), (2, 1)]
 
 
