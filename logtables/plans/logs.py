@@ -21,7 +21,7 @@ from logtables.operators.staging import rekey, stage_by_key
 from logtables.plans.outputs import ACCEPTED, QUARANTINED, write_with_quarantine
 from logtables.plans.sql_fragments import key_as_long
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, table_path
+from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, copies_together, distinct_records, read_log, table_path
 
 LOGS = ("movie_log", "rating_log", "text_log")
 KEYED_LOGS = ("movie_log", "rating_log")
@@ -313,7 +313,7 @@ def daily_log_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _with_faults(records: DataFrame, name: str) -> DataFrame:
     """Each record of a log once, with its faults as flags and without its payload."""
-    once = records.groupBy(*ENVELOPE_COLUMNS).agg((F.count("*") - 1).alias("replayed"))
+    once = copies_together(records).groupBy(*ENVELOPE_COLUMNS).agg((F.count("*") - 1).alias("replayed"))
     null_key, null_value = F.col("key").isNull(), F.col("value").isNull()
     if name in MESSAGES:
         once = once.withColumn("m", decode_payload("value", MESSAGES[name]))

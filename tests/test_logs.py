@@ -222,3 +222,12 @@ def test_a_larger_log_is_freed_of_copies_by_more_tasks(spark, scratch, monkeypat
     assert records.rdd.getNumPartitions() > 20
     assert rows_of(records) == rows_of(log)
     assert source.tasks_for(log) is None
+
+
+def test_the_quality_report_takes_a_larger_log_in_more_tasks(spark, scratch, monkeypatch):
+    path = f"{scratch}/log"
+    envelope(spark, "t", [(n, long_key(n), n, b"") for n in range(2000)]).write.parquet(path)
+    monkeypatch.setattr(source, "BYTES_A_TASK", 500)
+    judged = logs._with_faults(read_log(spark, path), "rating_log")
+    assert "REPARTITION_BY_NUM" in judged._jdf.queryExecution().toString()
+    assert judged.where("replayed = 0").count() == 2000
