@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtables.sources.envelope import RECORD_ID, tasks_for
+
 BLOCK = ["topic", "partition", "block"]
 SEEN_SCHEMA = "topic string, partition int, block bigint, seen binary"
 
@@ -36,3 +38,13 @@ def unseen_records(records: DataFrame, known: DataFrame) -> DataFrame:
     seen = F.coalesce(F.getbit(octet, (at % 8).cast("int")) == 1, F.lit(False))
     placed = records.withColumn("block", F.bitmap_bucket_number("offset"))
     return placed.join(known.select(*BLOCK, "seen"), BLOCK, "left").where(~seen).select(*records.columns)
+
+
+def new_records(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Each record once that no bitmap of ``known`` has.
+
+    Copies meet in tasks whose number follows the size of ``records``, so a stream may also take a
+    whole stored log as one micro-batch.
+    """
+    new, tasks = unseen_records(records, known), tasks_for(records)
+    return (new.repartition(tasks, *RECORD_ID) if tasks else new).dropDuplicates(RECORD_ID)

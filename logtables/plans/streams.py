@@ -22,12 +22,12 @@ from logtables.functions.time import floor_time, utc_date
 from logtables.operators import enrichment as en
 from logtables.operators.asof import snapshot_join
 from logtables.operators.changelog import changelog_versions, with_effective_time
-from logtables.operators.offsets import seen_offsets, unseen_records
+from logtables.operators.offsets import new_records, seen_offsets
 from logtables.plans.enrichment import RATED_TOPIC
 from logtables.plans.movies import movie_log
 from logtables.plans.outputs import ACCEPTED, QUARANTINED
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE_COLUMNS, RECORD_ID, distinct_records, read_log, read_log_stream, table_path
+from logtables.sources.envelope import ENVELOPE_COLUMNS, distinct_records, read_log, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
 from logtables.streaming.arrivals import hold_back, let_in, read_arrivals
 from logtables.streaming.enrichment import run_live_join
@@ -280,8 +280,8 @@ def snapshot_rating_join_stream_into(
     ratings = _stream(spark, base_dir, "rating_log", max_files).where("key IS NOT NULL AND value IS NOT NULL")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        events = unseen_records(batch, offsets.rows(before=batch_id))
-        joined = snapshot_join(events.dropDuplicates(RECORD_ID).drop("topic"), table, table_columns=en.TABLE_SIDE)
+        events = new_records(batch, offsets.rows(before=batch_id))
+        joined = snapshot_join(events.drop("topic"), table, table_columns=en.TABLE_SIDE)
         _write_enriched(en.with_rejected_bytes(en.typed_rows(en.decode_pairs(joined))), root, batch_id)
         offsets.write(seen_offsets(batch), batch_id)
 

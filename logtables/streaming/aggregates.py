@@ -22,8 +22,7 @@ from logtables.functions.keys import long_from_bytes, valid_long_bytes
 from logtables.functions.protobuf import RATING, decode_payload
 from logtables.functions.time import floor_time
 from logtables.operators.counting import count_words, explode_tokens, with_tokens
-from logtables.operators.offsets import BLOCK, SEEN_SCHEMA, merged_offsets, seen_offsets, unseen_records
-from logtables.sources.envelope import RECORD_ID
+from logtables.operators.offsets import BLOCK, SEEN_SCHEMA, merged_offsets, new_records, seen_offsets
 from logtables.streaming.sinks import StoredChanges, at_once, run_batches
 
 
@@ -74,7 +73,7 @@ def run_totals(
     published, offsets = stored_totals(log, totals, keys, root), stored_offsets(spark, root)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        new = totals(unseen_records(batch, offsets.rows(before=batch_id)).dropDuplicates(RECORD_ID))
+        new = totals(new_records(batch, offsets.rows(before=batch_id)))
         before = published.rows(before=batch_id)
         sums = [c for c in new.columns if c not in keys]
         known = before.select(*keys, *(F.col(c).alias(f"known_{c}") for c in sums))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from logtables.operators.enrichment import accepted, point_in_time_ratings
+from logtables.operators.offsets import SEEN_SCHEMA, new_records
 from logtables.plans import streams, text
+from logtables.sources import envelope as source
 from logtables.sources.envelope import read_log, read_log_stream, table_path
 from logtables.sources.folders import names_in
 from logtables.streaming.arrivals import hold_back, read_arrivals
@@ -314,6 +316,15 @@ def test_copies_of_any_age_are_known_by_their_offsets(spark):
     assert dense.count() == 5  # blocks, not records
 
 
+def test_a_larger_micro_batch_is_freed_of_copies_by_more_tasks(spark, scratch, monkeypatch):
+    log = envelope(spark, "t", [(n, b"k", n, b"value") for n in range(2000)])
+    log.union(log.where("offset % 3 = 0")).write.parquet(f"{scratch}/log")
+    monkeypatch.setattr(source, "BYTES_A_TASK", 500)
+    records = new_records(read_log(spark, f"{scratch}/log"), spark.createDataFrame([], SEEN_SCHEMA))
+    assert records.rdd.getNumPartitions() > 20
+    assert sorted(r.offset for r in records.collect()) == list(range(2000))
+
+
 def test_both_streams_go_on_after_a_stop(spark, scratch, small):
     """The streams are stopped after two of the portions, and again started to take the rest."""
     from logtables.plans import enrichment
