@@ -13,6 +13,9 @@ rating, partition, offset), the version stored by earlier batches coming first.
 records are processed in arrival order. When every record arrives in that order, or the whole backlog
 is one micro-batch, the output equals the point-in-time replay of :mod:`logtables.operators.asof`.
 
+**Large micro-batches.** A stream may get a whole stored log at once, or much of it. Its records are dealt
+to tasks whose number follows their size.
+
 **Hot keys.** The ratings of a key that has many of them in a micro-batch are spread over sub-keys,
 and its few movie records are copied to each. So one task matches about ``KEY_ROWS`` ratings of a key,
 whatever the key's share. Payloads stay bytes here and are decoded after a match.
@@ -28,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logtables.operators.offsets import seen_offsets, unseen_records
-from logtables.sources.envelope import ENVELOPE_COLUMNS
+from logtables.sources.envelope import ENVELOPE_COLUMNS, more_tasks_for
 from logtables.streaming.aggregates import stored_offsets
 from logtables.streaming.sinks import StoredChanges, at_once, run_batches
 
@@ -62,12 +65,14 @@ def merged_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("key").agg(last, F.max("eff_us").alias("eff_us")).select("key", "_last.offset", "eff_us", "_last.value")
 
 
-def match_batch(known: DataFrame, movies: DataFrame, ratings: DataFrame, key_rows: int = KEY_ROWS) -> DataFrame:
+def match_batch(
+    known: DataFrame, movies: DataFrame, ratings: DataFrame, key_rows: int = KEY_ROWS, tasks: int | None = None
+) -> DataFrame:
     """The ratings of a micro-batch that have a live movie version, with its offset and payload.
 
     ``known`` holds the versions of earlier micro-batches, ``movies`` and ``ratings`` the batch's records,
     copies included; a rating matches once. All records of a sub-key are put in processing order by windows
-    that share one shuffle.
+    that share one shuffle, to ``tasks`` tasks if given.
     """
     # Keys with more than half of key_rows ratings: a broadcast of at most two rows for each key_rows.
     asked = ratings.groupBy("key").agg(F.ceil(F.count("*") * 2 / F.lit(key_rows)).cast("int").alias("parts"))
@@ -86,6 +91,9 @@ def match_batch(known: DataFrame, movies: DataFrame, ratings: DataFrame, key_row
         F.pmod(F.xxhash64("partition", "offset"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"),
         F.lit(RATING_SIDE).alias("side"),
     )
+    records = versions.unionByName(events)
+    if tasks:
+        records = records.repartition(tasks, "key", "part")
     own = Window.partitionBy("key", "part")
     read = own.orderBy("side", "offset").rowsBetween(Window.unboundedPreceding, 0)
     in_turn = own.orderBy("at", "side", "partition", "offset")
@@ -94,7 +102,7 @@ def match_batch(known: DataFrame, movies: DataFrame, ratings: DataFrame, key_row
     at = F.when(F.col("stored"), _BEFORE_ALL).when(movie, effective).otherwise(F.col("time"))
     known_offset = F.max(F.when(F.col("stored"), F.col("offset"))).over(own)
     replayed = movie & ~F.col("stored") & (F.col("offset") <= F.col("known_offset"))
-    ordered = versions.unionByName(events).withColumns({"at": at, "known_offset": known_offset})
+    ordered = records.withColumns({"at": at, "known_offset": known_offset})
     position = F.struct("side", "partition", "offset")
     ordered = ordered.where(~F.coalesce(replayed, F.lit(False))).withColumns({
         "version": F.last(F.when(movie, F.struct("value", "offset")), ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)),
@@ -128,7 +136,7 @@ def run_live_join(
         if seed is not None:
             known = merged_versions(known.unionByName(seed))
         at_once(
-            lambda: write(match_batch(known, movies, new, key_rows), batch_id),
+            lambda: write(match_batch(known, movies, new, key_rows, more_tasks_for(batch)), batch_id),
             lambda: table.write(current_versions(movies), batch_id),
             lambda: offsets.write(seen_offsets(ratings), batch_id),
         )

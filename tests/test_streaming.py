@@ -325,6 +325,29 @@ def test_a_larger_micro_batch_is_freed_of_copies_by_more_tasks(spark, scratch, m
     assert sorted(r.offset for r in records.collect()) == list(range(2000))
 
 
+def test_a_larger_micro_batch_is_matched_by_more_tasks(spark, scratch, monkeypatch):
+    from logtables.streaming import enrichment as live
+
+    logs = [envelope(spark, name, rows) for name, rows in zip(("movies", "ratings"), _random_logs(3))]
+    for log, name in zip(logs, ("movie_log", "rating_log")):
+        log.write.parquet(f"{scratch}/{name}.parquet")
+    tasks = []
+    match = live.match_batch
+
+    def counted(*args):
+        matched = match(*args)
+        tasks.append(matched.rdd.getNumPartitions())
+        return matched
+
+    monkeypatch.setattr(live, "match_batch", counted)
+    monkeypatch.setattr(source, "BYTES_A_TASK", 500)
+    got = streams.enrich_ratings_stream_into(spark, scratch, f"{scratch}/run", ONCE, typed=True)
+    assert min(tasks) > 20
+    columns = ["rating_offset", "version_offset"]
+    expected = accepted(point_in_time_ratings(*logs)).select(*columns)
+    assert sorted(map(tuple, got.select(*columns).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_both_streams_go_on_after_a_stop(spark, scratch, small):
     """The streams are stopped after two of the portions, and again started to take the rest."""
     from logtables.plans import enrichment
