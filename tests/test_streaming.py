@@ -304,6 +304,13 @@ def test_changes_are_folded_and_survive_a_crash_while_folding(spark, scratch):
     assert rows(stored, before=11) == {k: min(v, 10) for k, v in expected.items() if k < 13}
 
 
+def test_a_table_without_changes_costs_no_tasks(spark, scratch):
+    schema = spark.range(0).selectExpr("id", "'a' AS name").schema
+    rows = StoredChanges(spark, scratch, schema, ["id"]).rows()
+    assert rows.columns == ["id", "name"] and rows.count() == 0
+    assert "LogicalRDD" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_copies_of_any_age_are_known_by_their_offsets(spark):
     from logtables.operators.offsets import merged_offsets, seen_offsets, unseen_records
 
