@@ -117,3 +117,12 @@ def test_schema_drift_names_undeclared_and_retyped_fields(spark, small, scratch)
         ("Movie", 1, 0, "id", "declared", 2), ("Movie", 2, 2, "title", "declared", 1),
         ("Movie", 3, 2, "release_year", "retyped", 1), ("Movie", 4, 0, None, "undeclared", 1),
     ]
+
+
+def test_both_payloads_of_a_pair_take_one_python_step(spark):
+    """Each step has a Python worker of its own for every core."""
+    from logtables.operators.enrichment import decode_pairs
+
+    pairs = spark.range(3).selectExpr("CAST(NULL AS binary) AS value", "CAST('' AS binary) AS movie_value")
+    plan = decode_pairs(pairs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
