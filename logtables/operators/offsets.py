@@ -23,6 +23,11 @@ def seen_offsets(records: DataFrame) -> DataFrame:
     )
 
 
+def offset_blocks(records: DataFrame) -> DataFrame:
+    """The blocks of offsets that ``records`` touch."""
+    return records.select("topic", "partition", F.bitmap_bucket_number("offset").alias("block")).distinct()
+
+
 def merged_offsets(bitmaps: DataFrame) -> DataFrame:
     """Bitmaps of several readings of a log as one for each block."""
     return bitmaps.groupBy(*BLOCK).agg(F.bitmap_or_agg("seen").alias("seen"))

@@ -21,15 +21,15 @@ from logtables.functions.keys import long_to_bytes, utf8_bytes
 from logtables.functions.time import floor_time, utc_date
 from logtables.operators import enrichment as en
 from logtables.operators.asof import snapshot_join
-from logtables.operators.changelog import changelog_versions, with_effective_time
+from logtables.operators.changelog import changelog_versions
 from logtables.operators.offsets import new_records, seen_offsets
 from logtables.plans.enrichment import RATED_TOPIC
 from logtables.plans.movies import movie_log
 from logtables.plans.outputs import ACCEPTED, QUARANTINED
 from logtables.session import new_work_dir
-from logtables.sources.envelope import ENVELOPE_COLUMNS, distinct_records, read_log, read_log_stream, table_path
+from logtables.sources.envelope import read_log, read_log_stream, table_path
 from logtables.streaming import aggregates as agg
-from logtables.streaming.arrivals import hold_back, let_in, read_arrivals
+from logtables.streaming.arrivals import by_arrival_day, hold_back, let_in, read_arrivals
 from logtables.streaming.enrichment import run_live_join
 from logtables.streaming.sinks import TO_THE_END, StoredChanges, read_appended, run_batches, write_batch
 
@@ -219,7 +219,7 @@ def live_rating_join_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame
     meets the movie table as it stands on arrival, and a backdated movie record changes nothing for
     ratings of earlier days.
     """
-    logs = {name: _by_arrival_day(read_log(spark, table_path(base_dir, name))) for name in ("movie_log", "rating_log")}
+    logs = {name: by_arrival_day(read_log(spark, table_path(base_dir, name))) for name in ("movie_log", "rating_log")}
     return replay_into_stream(spark, logs, new_work_dir(spark, "live-join-by-arrival"), typed=True)
 
 
@@ -261,11 +261,6 @@ def _week(time: str) -> Column:
     return utc_date(floor_time(time, 7 * 24 * 3600))
 
 
-def _by_arrival_day(log: DataFrame) -> DataFrame:
-    running = with_effective_time(distinct_records(log), key="partition")
-    return running.select(*ENVELOPE_COLUMNS, utc_date("valid_from").alias("slice"))
-
-
 def snapshot_rating_join_stream_into(
     spark: SparkSession, base_dir: str, root: str, trigger: dict | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from logtables.functions.time import utc_date
+from logtables.operators.changelog import OFFSET_BLOCK
 from logtables.sources.envelope import ENVELOPE, ENVELOPE_COLUMNS
 from logtables.sources.folders import make_folder, names_in, rename
 
@@ -20,6 +22,24 @@ _WAITING = "_waiting"
 _SCHEMA = StructType([*ENVELOPE.fields, StructField("log", StringType())])
 
 
+def by_arrival_day(log: DataFrame) -> DataFrame:
+    """The log's records with the UTC date on which each arrives as ``slice``.
+
+    That is the latest date among its topic partition's records up to its offset. It changes at few offsets:
+    these are found first, for each block of offsets, and sent to all tasks. So the records need no shuffle.
+    """
+    source, block = ["topic", "partition"], F.floor(F.col("offset") / F.lit(OFFSET_BLOCK))
+    records = log.select(*ENVELOPE_COLUMNS, block.alias("block"))
+    starts = records.groupBy(*source, "block", utc_date("timestamp").alias("day")).agg(F.min("offset").alias("start"))
+    in_turn = Window.partitionBy(*source).orderBy("start", F.desc("day"))
+    spans = starts.select(
+        *source, "block", "start", F.max("day").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)).alias("slice"),
+        F.lead("start").over(Window.partitionBy(*source, "block").orderBy("start", F.desc("day"))).alias("end"),
+    )
+    within = (F.col("offset") >= F.col("start")) & (F.col("end").isNull() | (F.col("offset") < F.col("end")))
+    return records.join(F.broadcast(spans), [*source, "block"]).where(within).select(*ENVELOPE_COLUMNS, "slice")
+
+
 def hold_back(logs: dict[str, DataFrame], folder: str) -> None:
     """Write logs, named and with a ``slice`` column, to wait in ``folder``. Records without a slice stay out."""
     named = [log.select(*ENVELOPE_COLUMNS, F.lit(name).alias("log"), "slice") for name, log in logs.items()]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from logtables.operators.offsets import seen_offsets, unseen_records
+from logtables.operators.offsets import offset_blocks, seen_offsets, unseen_records
 from logtables.sources.envelope import ENVELOPE_COLUMNS, more_tasks_for
 from logtables.streaming.aggregates import stored_offsets
 from logtables.streaming.sinks import StoredChanges, at_once, run_batches
@@ -71,49 +71,52 @@ def match_batch(
     """The ratings of a micro-batch that have a live movie version, with its offset and payload.
 
     ``known`` holds the versions of earlier micro-batches, ``movies`` and ``ratings`` the batch's records,
-    copies included; a rating matches once. All records of a sub-key are put in processing order by windows
-    that share one shuffle, to ``tasks`` tasks if given.
+    copies included; a rating matches once. The few movie records get their times first, so that all records
+    of a sub-key are sorted only once, into processing order, by ``tasks`` tasks if given.
     """
     # Keys with more than half of key_rows ratings: a broadcast of at most two rows for each key_rows.
     asked = ratings.groupBy("key").agg(F.ceil(F.count("*") * 2 / F.lit(key_rows)).cast("int").alias("parts"))
     hot = F.broadcast(asked.where("parts > 1"))
-    stored = known.select(
-        "key", F.lit(True).alias("stored"), "value", F.lit(None).cast("int").alias("partition"), "offset", F.col("eff_us").alias("time")
-    )
+    stored = known.select("key", F.lit(True).alias("stored"), "value", F.lit(None).cast("int").alias("partition"), "offset", "eff_us")
     arrived = movies.where(F.col("key").isNotNull()).select(
-        "key", F.lit(False).alias("stored"), "value", "partition", "offset", F.unix_micros("timestamp").alias("time")
+        "key", F.lit(False).alias("stored"), "value", "partition", "offset", F.unix_micros("timestamp").alias("eff_us")
     )
-    versions = stored.unionByName(arrived).join(asked, "key").select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(MOVIE_SIDE).alias("side")
+    versions = _in_effect(stored.unionByName(arrived).join(asked, "key")).select(
+        "key", "value", "partition", "offset", "at",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(MOVIE_SIDE).alias("side"),
     )
     events = ratings.join(hot, "key", "left").select(
-        "key", F.lit(False).alias("stored"), "value", "partition", "offset", F.unix_micros("timestamp").alias("time"), "parts",
+        "key", "value", "partition", "offset", F.unix_micros("timestamp").alias("at"),
         F.pmod(F.xxhash64("partition", "offset"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"),
         F.lit(RATING_SIDE).alias("side"),
     )
     records = versions.unionByName(events)
     if tasks:
         records = records.repartition(tasks, "key", "part")
-    own = Window.partitionBy("key", "part")
-    read = own.orderBy("side", "offset").rowsBetween(Window.unboundedPreceding, 0)
-    in_turn = own.orderBy("at", "side", "partition", "offset")
+    in_turn = Window.partitionBy("key", "part").orderBy("at", "side", "partition", "offset")
     movie = F.col("side") == MOVIE_SIDE
-    effective = F.max(F.when(movie, F.col("time"))).over(read)
-    at = F.when(F.col("stored"), _BEFORE_ALL).when(movie, effective).otherwise(F.col("time"))
-    known_offset = F.max(F.when(F.col("stored"), F.col("offset"))).over(own)
-    replayed = movie & ~F.col("stored") & (F.col("offset") <= F.col("known_offset"))
-    ordered = records.withColumns({"at": at, "known_offset": known_offset})
     position = F.struct("side", "partition", "offset")
-    ordered = ordered.where(~F.coalesce(replayed, F.lit(False))).withColumns({
+    ordered = records.withColumns({
         "version": F.last(F.when(movie, F.struct("value", "offset")), ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)),
         "copy": F.coalesce(F.lag(position).over(in_turn) == position, F.lit(False)),  # copies have equal times too
     })
     return ordered.where(~movie & ~F.col("copy") & F.col("version.value").isNotNull()).select(
-        "key", "value", "partition", "offset", F.timestamp_micros("time").alias("timestamp"),
+        "key", "value", "partition", "offset", F.timestamp_micros("at").alias("timestamp"),
         F.col("version.offset").alias("version_offset"), F.col("version.value").alias("movie_value"),
     )
 
 
+def _in_effect(versions: DataFrame) -> DataFrame:
+    """Movie versions with ``at``, from when they count: stored ones from the start, replayed older ones never."""
+    own = Window.partitionBy("key")
+    read = own.orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    timed = versions.withColumns({
+        "at": F.when(F.col("stored"), _BEFORE_ALL).otherwise(F.max("eff_us").over(read)),
+        "known_offset": F.max(F.when(F.col("stored"), F.col("offset"))).over(own),
+    })
+    return timed.where(F.col("stored") | F.col("known_offset").isNull() | (F.col("offset") > F.col("known_offset")))
+
+
 def run_live_join(
     movie_log: DataFrame, rating_log: DataFrame, root: str, write: Callable[[DataFrame, int], None],
     trigger: dict | None = None, seed: DataFrame | None = None, key_rows: int = KEY_ROWS,
@@ -132,7 +135,8 @@ def run_live_join(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         movies, ratings = batch.where(F.col("side") == MOVIE_SIDE), batch.where(F.col("side") == RATING_SIDE)
-        known, new = table.rows(before=batch_id), unseen_records(ratings, offsets.rows(before=batch_id))
+        read_before = offsets.rows(before=batch_id, of=offset_blocks(ratings))
+        known, new = table.rows(before=batch_id), unseen_records(ratings, read_before)
         if seed is not None:
             known = merged_versions(known.unionByName(seed))
         at_once(

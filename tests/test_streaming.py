@@ -247,6 +247,35 @@ def test_late_rating_meets_the_table_as_it_stands_on_arrival(spark, scratch):
     assert {r.rating_offset: r.title for r in got} == {1: "old", 2: "new", 3: "new"}
 
 
+def test_records_keep_their_places_when_their_arrival_days_are_found(spark, scratch, monkeypatch):
+    """Late and repeated records, in blocks of a few offsets. No record moves to another task."""
+    import random
+
+    from logtables.streaming import arrivals
+
+    rng, day = random.Random(7), 24 * 3600
+    rows = [(offset, b"k", max(0, offset * day // 9 + rng.randint(-3 * day, day)), b"v") for offset in range(0, 90, 3)]
+    envelope(spark, "t", rows + rows[5:12]).repartition(3).write.parquet(f"{scratch}/log")
+    monkeypatch.setattr(arrivals, "OFFSET_BLOCK", 8)
+    log = read_log(spark, f"{scratch}/log")
+    got = arrivals.by_arrival_day(log)
+    expected, latest = {}, 0
+    for offset, date in log.select("offset", F.expr("unix_micros(timestamp) DIV 86400000000")).orderBy("offset").collect():
+        expected[offset] = latest = max(latest, date)
+    found = got.select("offset", F.unix_date("slice")).collect()
+    assert len(found) == len(rows) + 7 and {tuple(r) for r in found} == set(expected.items())
+    assert got.rdd.getNumPartitions() == log.rdd.getNumPartitions()
+
+
+def test_only_the_keys_asked_for_are_merged(spark, scratch):
+    stored = StoredChanges(spark, scratch, spark.range(0).selectExpr("id", "id AS n").schema, ["id"])
+    for batch, ids in enumerate([(0, 4), (2, 6), (5, 9)]):
+        stored.write(spark.range(*ids).selectExpr("id", f"{batch} AS n"), batch)
+    asked = spark.range(4, 9)
+    assert {tuple(r) for r in stored.rows(of=asked).select("id", "n").collect()} == {(4, 1), (5, 2), (6, 2), (7, 2), (8, 2)}
+    assert {tuple(r) for r in stored.rows(before=2, of=asked).select("id", "n").collect()} == {(4, 1), (5, 1)}
+
+
 def test_word_count_runs_until_stopped_and_goes_on_later(spark, scratch):
     lines = ["hello kafka streams", "all streams lead to join kafka summit"]
     folder = f"{scratch}/lines"
