resume_enrichment_after_stop: a finished micro-batch is not worked out again after a restart

Symptom: A live join that stopped after its writes but before Spark's commit matched, decoded and wrote the whole micro-batch a second time when it was restarted.
Evidence: The event log showed the same stages twice. With sf0.1 logs (the profiler) the query read 7,311,836 rows, shuffled 32 MB and took 2,821 CPU seconds a GB.
Fix: An empty folder in the checkpoint marks the last micro-batch whose writes have all ended. A restarted live join passes over that one; a micro-batch that was cut short still runs again in full.
Effect: at 1 GB of input CPU 1964 -> 1226 s, shuffle 2.41 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 7.97 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8832 -> 5235 s, shuffle 14.37 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 86.58 -> 48.27 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2016 -> 1227 s, shuffle 2.41 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 7.97 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from logtables.operators.offsets import offset_blocks, seen_offsets, unseen_records
 from logtables.sources.envelope import ENVELOPE_COLUMNS, more_tasks_for
 from logtables.streaming.aggregates import stored_offsets
-from logtables.streaming.sinks import StoredChanges, at_once, run_batches
+from logtables.streaming.sinks import StoredChanges, at_once, finished_once, run_batches
 
 MOVIE_SIDE = 0
 RATING_SIDE = 1
@@ -124,7 +124,7 @@ def run_live_join(
     """Start joining streaming ratings to the movie table as it changes.
 
     ``write`` gets the matches of each micro-batch (:func:`match_batch`) and the batch's number; when a
-    batch runs again after a crash, it gets the same matches again. ``seed`` (from
+    batch runs again after a crash cut it short, it gets the same matches again. ``seed`` (from
     :func:`current_versions`) is the table to start from. The stream keeps its files in ``root``.
     """
     spark = movie_log.sparkSession
@@ -145,4 +145,5 @@ def run_live_join(
             lambda: offsets.write(seen_offsets(ratings), batch_id),
         )
 
-    return run_batches(movies.unionByName(ratings), enrich, f"{root}/checkpoint", trigger)
+    checkpoint = f"{root}/checkpoint"
+    return run_batches(movies.unionByName(ratings), finished_once(spark, enrich, checkpoint), checkpoint, trigger)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logtables.sources.folders import is_complete, names_in, remove
+from logtables.sources.folders import is_complete, make_folder, names_in, remove
 
 BATCH_COLUMN = "batch_id"
 TO_THE_END = {"availableNow": True}
@@ -142,6 +142,27 @@ def at_once(*writes: Callable[[], None]) -> None:
             done.result()
 
 
+def finished_once(spark: SparkSession, process: Callable[[DataFrame, int], None], checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """``process`` for :func:`run_batches`, without a micro-batch that it finished before a restart.
+
+    A query that stops after its writes but before Spark's commit gets the same micro-batch again. An empty
+    folder marks the last finished one. It lies in the checkpoint, so a new checkpoint starts from nothing.
+    """
+    marks, own = f"{checkpoint}/finished", []
+
+    def process_once(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in names_in(spark, marks):
+            return
+        process(batch, batch_id)
+        own.append(f"{marks}/{batch_id}")
+        make_folder(spark, own[-1])
+        for earlier in own[:-1]:
+            remove(spark, earlier)
+            own.remove(earlier)
+
+    return process_once
+
+
 def run_batches(
     stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None,
     mode: str = "append",

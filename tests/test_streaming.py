@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtables.operators.enrichment import accepted, point_in_time_ratings
@@ -232,6 +234,32 @@ def test_live_join_in_slices_equals_replay_after_a_crash(spark, scratch):
     assert sorted(map(tuple, again.select(*columns).collect())) == expected
 
 
+def test_a_restart_repeats_only_an_unfinished_micro_batch(spark, scratch, monkeypatch):
+    """The first run fails after its matches are written, the second stops just before its commit."""
+    from logtables.streaming import enrichment as live
+
+    logs = [envelope(spark, name, rows) for name, rows in zip(("movies", "ratings"), _random_logs(3))]
+    for log, name in zip(logs, ("movie_log", "rating_log")):
+        log.write.parquet(f"{scratch}/{name}.parquet")
+    root, columns, matched = f"{scratch}/run", ["rating_offset", "version_offset", "title", "rating"], []
+    match, write = live.match_batch, streams._write_enriched
+    monkeypatch.setattr(live, "match_batch", lambda *args: matched.append(1) or match(*args))
+
+    def write_and_fail(*args):
+        write(*args)
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(streams, "_write_enriched", write_and_fail)
+    with pytest.raises(StreamingQueryException):
+        streams.enrich_ratings_stream_into(spark, scratch, root, ONCE, typed=True)
+    monkeypatch.setattr(streams, "_write_enriched", write)
+    expected = sorted(map(tuple, accepted(point_in_time_ratings(*logs)).select(*columns).collect()))
+    for _ in range(2):
+        got = streams.enrich_ratings_stream_into(spark, scratch, root, ONCE, typed=True)
+        assert len(matched) == 2 and sorted(map(tuple, got.select(*columns).collect())) == expected
+        _undo_last_commit(f"{root}/checkpoint")
+
+
 def test_late_rating_meets_the_table_as_it_stands_on_arrival(spark, scratch):
     from logtables.functions.protobuf import MOVIE, RATING, encode_message
     from tests.helpers import long_key
